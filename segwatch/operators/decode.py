@@ -24,8 +24,14 @@ def distinct_messages(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) -
     return messages.dropDuplicates(id_columns)
 
 
+def is_json_object(text) -> F.Column:
+    """True when the text is a JSON object. (``from_json`` alone cannot tell:
+    it returns a struct of nulls for malformed text.)"""
+    return F.json_object_keys(text).isNotNull()
+
+
 def parsed_payload(value_col: str = "value"):
-    """The payload struct, or null when the value is not a JSON object."""
+    """The payload struct; all fields null when the value is not a JSON object."""
     return F.from_json(F.col(value_col).cast("string"), DETECTION)
 
 
@@ -69,7 +75,7 @@ def rejection_reason(messages: DataFrame, sensors: tuple[str, ...] = ("A", "B"))
     d = parsed_payload()
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
-        .when(d.isNull(), F.lit("not_json"))
+        .when(~is_json_object(F.col("value").cast("string")), F.lit("not_json"))
         .when(d["plate"].isNull(), F.lit("no_plate"))
         .when(~F.coalesce(d["radar_id"].isin(*sensors), F.lit(False)), F.lit("bad_sensor"))
         .when(event_time(d["ts_ms"]).isNull(), F.lit("bad_time"))

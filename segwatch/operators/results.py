@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from segwatch.config import COMPLIANCE_TARGET_PCT, DEFAULT_SEGMENT
 from segwatch.functions.speed import compliance_pct, mean_of_tenths, tenths
-from segwatch.operators.decode import distinct_messages
+from segwatch.operators.decode import distinct_messages, is_json_object
+
+is_json_object_text = is_json_object
 from segwatch.schemas import VEHICLE, VIOLATION, WINDOW_COUNT
 
 RESULT_TOPICS = {"all_vehicles": VEHICLE, "violations": VIOLATION, "traffic_stats": WINDOW_COUNT}
@@ -49,9 +51,8 @@ def decode_topic(replayed: DataFrame, topic: str, schema: T.StructType | None =
     schema = schema or RESULT_TOPICS[topic]
     d = F.from_json(F.col("value"), schema).alias("d")
     return (
-        replayed.where(F.col("topic") == topic)
+        replayed.where((F.col("topic") == topic) & is_json_object(F.col("value")))
         .select("partition", "offset", "received_at", d)
-        .where(F.col("d").isNotNull())
         .select("partition", "offset", "received_at", *[F.col(f"d.{f.name}").alias(f.name) for f in schema.fields])
     )
 
@@ -61,10 +62,6 @@ def route(replayed: DataFrame) -> dict[str, DataFrame]:
     return {t: decode_topic(replayed, t) for t in RESULT_TOPICS}
 
 
-def is_json_object(value: Column) -> Column:
-    return F.from_json(value, "_ string").isNotNull()
-
-
 def dashboard_figures(pairs: DataFrame) -> DataFrame:
     """One row: pairs, violations, compliance_pct, mean_speed_kmh, max_speed_kmh.
 

@@ -26,7 +26,7 @@ from segwatch.operators.results import (
     alert_flags,
     dashboard_figures,
     decode_topic,
-    is_json_object,
+    is_json_object_text,
     merge_window_updates,
     one_decimal_text,
     replay,
@@ -246,7 +246,7 @@ def daily_result_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages received per result topic whose value is a JSON object, uncapped."""
     replayed = replay(result_messages(spark, base_dir))
-    return replayed.where(is_json_object(F.col("value"))).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    return replayed.where(is_json_object_text(F.col("value"))).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def violation_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
