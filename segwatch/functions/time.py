@@ -18,7 +18,6 @@ MS_PER_DAY = 86_400_000
 MIN_EVENT_MS = -62_135_596_800_000
 MAX_EVENT_MS = 253_402_300_799_999
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -39,7 +38,8 @@ def to_millis(ts) -> Column:
 def utc_text(ms) -> Column:
     """'yyyy-MM-dd HH:mm:ss' in UTC, plus '.' and the milliseconds without
     trailing zeros when they are not zero ('2024-01-01 00:00:02.12')."""
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH_NTZ).cast("string")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", _col(ms), epoch).cast("string")
 
 
 def utc_day(ms) -> Column:

@@ -15,21 +15,29 @@ from segwatch.schemas import VEHICLE, VIOLATION, WINDOW_COUNT
 
 RESULT_TOPICS = {"all_vehicles": VEHICLE, "violations": VIOLATION, "traffic_stats": WINDOW_COUNT}
 
-# Newest first: exit time, entry time, plate (nulls last), then message position.
-NEWEST_PAIRS_FIRST = [
-    F.col("ts_ms_b").desc_nulls_last(),
-    F.col("ts_ms_a").desc_nulls_last(),
-    F.col("plate").desc_nulls_last(),
-    F.col("partition").desc(),
-    F.col("offset").desc(),
-]
-OLDEST_PAIRS_FIRST = [F.col("ts_ms_b").asc(), F.col("ts_ms_a").asc(), F.col("plate").asc()]
-NEWEST_UPDATES_FIRST = [
-    F.col("window_start").desc_nulls_last(),
-    F.col("vehicles_at_a").desc_nulls_last(),
-    F.col("partition").desc(),
-    F.col("offset").desc(),
-]
+def newest_pairs_first() -> list:
+    """Exit time, entry time, plate (nulls last), then message position, descending."""
+    return [
+        F.col("ts_ms_b").desc_nulls_last(),
+        F.col("ts_ms_a").desc_nulls_last(),
+        F.col("plate").desc_nulls_last(),
+        F.col("partition").desc(),
+        F.col("offset").desc(),
+    ]
+
+
+def oldest_pairs_first() -> list:
+    return [F.col("ts_ms_b").asc(), F.col("ts_ms_a").asc(), F.col("plate").asc()]
+
+
+def newest_updates_first() -> list:
+    """Window start, then count (nulls last), then message position, descending."""
+    return [
+        F.col("window_start").desc_nulls_last(),
+        F.col("vehicles_at_a").desc_nulls_last(),
+        F.col("partition").desc(),
+        F.col("offset").desc(),
+    ]
 
 
 def replay(messages: DataFrame, topics=tuple(RESULT_TOPICS)) -> DataFrame:

@@ -19,9 +19,9 @@ from segwatch.functions.speed import assessed_columns, half_up_div, mean_of_tent
 from segwatch.functions.time import utc_day
 from segwatch.operators.results import (
     FIGURE_COLUMNS,
-    NEWEST_PAIRS_FIRST,
-    NEWEST_UPDATES_FIRST,
-    OLDEST_PAIRS_FIRST,
+    newest_pairs_first,
+    newest_updates_first,
+    oldest_pairs_first,
     RESULT_TOPICS,
     alert_flags,
     dashboard_figures,
@@ -91,22 +91,22 @@ def newest(df: DataFrame, order: list, n: int) -> DataFrame:
 
 def retain_latest_pairs(spark: SparkSession, base_dir: str, n: int = RETAINED_PAIRS) -> DataFrame:
     """The newest archived pairs, as the dashboard retains them."""
-    return newest(vehicle_results(spark, base_dir), NEWEST_PAIRS_FIRST, n)
+    return newest(vehicle_results(spark, base_dir), newest_pairs_first(), n)
 
 
 def recent_vehicles(spark: SparkSession, base_dir: str, n: int = LISTED_ROWS) -> DataFrame:
     """The newest pairs for the dashboard list (labels in ``VEHICLE_LABELS``)."""
-    return newest(vehicle_results(spark, base_dir), NEWEST_PAIRS_FIRST, n).select(*VEHICLE_LABELS)
+    return newest(vehicle_results(spark, base_dir), newest_pairs_first(), n).select(*VEHICLE_LABELS)
 
 
 def recent_violations(spark: SparkSession, base_dir: str, n: int = LISTED_ROWS) -> DataFrame:
     """The newest archived violations for the dashboard list (labels in ``VIOLATION_LABELS``)."""
-    return newest(violation_results(spark, base_dir), NEWEST_PAIRS_FIRST, n).select(*VIOLATION_LABELS)
+    return newest(violation_results(spark, base_dir), newest_pairs_first(), n).select(*VIOLATION_LABELS)
 
 
 def recent_windows(spark: SparkSession, base_dir: str, n: int = LISTED_ROWS) -> DataFrame:
     """The newest window-count updates, unmerged (labels in ``WINDOW_LABELS``)."""
-    return newest(window_updates(spark, base_dir), NEWEST_UPDATES_FIRST, n).select(*WINDOW_LABELS)
+    return newest(window_updates(spark, base_dir), newest_updates_first(), n).select(*WINDOW_LABELS)
 
 
 def window_labels(spark: SparkSession, base_dir: str, n: int = SHORT_WINDOW_LIST) -> DataFrame:
@@ -116,7 +116,7 @@ def window_labels(spark: SparkSession, base_dir: str, n: int = SHORT_WINDOW_LIST
     def tail(c):
         return F.coalesce(F.substring(F.col(c), -8, 8), dash)
 
-    return newest(window_updates(spark, base_dir), NEWEST_UPDATES_FIRST, n).select(
+    return newest(window_updates(spark, base_dir), newest_updates_first(), n).select(
         F.concat(tail("window_start"), F.lit(" → "), tail("window_end")).alias("label"),
         F.coalesce(F.col("vehicles_at_a").cast("string"), dash).alias("vehicles"),
     )
@@ -136,7 +136,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, n: int = RETAINED_PAIR
     """Replay the result topics, decode each with its own schema, and compute the
     figures over the ``n`` newest pairs."""
     pairs = decode_topic(replay(result_messages(spark, base_dir)), "all_vehicles")
-    return dashboard_figures(newest(pairs, NEWEST_PAIRS_FIRST, n))
+    return dashboard_figures(newest(pairs, newest_pairs_first(), n))
 
 
 def kpi_reference_tails(
@@ -147,7 +147,7 @@ def kpi_reference_tails(
     replayed = replay(result_messages(spark, base_dir))
     pairs = decode_topic(replayed, "all_vehicles")
     viol = decode_topic(replayed, "violations")
-    tail = newest(pairs, NEWEST_PAIRS_FIRST, pairs_cap)
+    tail = newest(pairs, newest_pairs_first(), pairs_cap)
     none = F.lit(None).cast("double")
     rows = (
         pairs.select(F.lit(1).alias("is_pair"), F.lit(0).alias("is_violation"), none.alias("tail_speed"))
@@ -251,7 +251,7 @@ def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def violation_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every archived violation, oldest first, in the export's column order."""
-    return violation_results(spark, base_dir).orderBy(*OLDEST_PAIRS_FIRST).select(*VIOLATION_LABELS)
+    return violation_results(spark, base_dir).orderBy(*oldest_pairs_first()).select(*VIOLATION_LABELS)
 
 
 def violation_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
