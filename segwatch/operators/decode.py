@@ -41,7 +41,9 @@ def decode_detections(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     Output: the ``keep`` columns, then plate, radar_id, ts_ms, event_time.
     ``event_time`` is null when ``ts_ms`` is null or outside years 1 to 9999.
     """
-    d = parsed_payload().alias("d")
+    # The payload is parsed once into a generated column: a filter on a plain
+    # projection would be pushed back into the parse and parse every value twice.
+    d = F.explode(F.array(parsed_payload())).alias("d")
     return (
         messages.select(*keep, d)
         .where(F.col("d.plate").isNotNull())
@@ -55,13 +57,25 @@ def decode_detections(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     )
 
 
+def spread_by_id(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) -> DataFrame:
+    """Hash-partition by message id when the input has fewer partitions than
+    the cluster has cores (a few large unsplittable files), so that decoding
+    runs on every core; the later de-duplication by id then needs no further
+    shuffle. Inputs that already split finely are left as they are."""
+    target = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < target:
+        return messages.repartition(target, *id_columns)
+    return messages
+
+
 def detections(messages: DataFrame) -> DataFrame:
     """The detections table of an archived topic: distinct messages, decoded.
 
-    Decoding runs before the de-duplicating shuffle so that only the small
-    decoded columns cross the network, never the raw payloads.
+    Decoding runs before the de-duplicating shuffle (unless the input is too
+    coarse to decode in parallel) so that only the small decoded columns cross
+    the network, never the raw payloads.
     """
-    decoded = decode_detections(messages, keep=("topic", "partition", "offset", "timestamp"))
+    decoded = decode_detections(spread_by_id(messages), keep=("topic", "partition", "offset", "timestamp"))
     return distinct_messages(decoded).drop("topic")
 
 
