@@ -99,6 +99,12 @@ def traffic_volume_forecast(
     forecast_entries, observed_hours (how many past hours back the estimate).
     """
     hourly = hourly_entry_counts(detection_table(spark, base_dir), segment)
+    return forecast_hourly(hourly, days, history_weeks)
+
+
+def forecast_hourly(hourly: DataFrame, days: int = 7, history_weeks: int | None = 8) -> DataFrame:
+    """Forecast (hour_start, hour_ms, forecast_entries, observed_hours) for the
+    ``days`` after the last hour of ``hourly`` (hour_ms, entries)."""
     profile = seasonal_profile(hourly, history_weeks)
     last = hourly.agg(F.max("hour_ms").alias("hi"))
     future = last.select(
