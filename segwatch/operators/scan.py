@@ -1,11 +1,16 @@
-"""Ordered scans (running max, previous value) that stay parallel.
+"""Ordered scans (running max, running sum and minimum, previous value) that stay parallel.
 
-A window partitioned only by sensor would put every row of a sensor into one
-task. These scans split each group into chunks that follow the sort order
-(for example one minute of arrival time), scan inside each chunk with a
-window partitioned by (group, chunk), and carry the result of all earlier
-chunks in from a small per-chunk table. The chunk table has one row per
-chunk, so its size follows the time span, not the data volume.
+A window partitioned only by sensor or plate would put every row of that key
+into one task. These scans split each group into chunks that follow the sort
+order, scan inside each chunk with a window partitioned by (group, chunk),
+and carry the result of all earlier chunks in from a per-chunk table.
+
+``balanced_chunks`` makes the chunks: it counts rows per (group, coarse time
+bucket) and cuts every busy bucket into sub-buckets of equal time width, each
+expected to hold about ``max_rows`` rows. The cut depends only on the data,
+not on row order or partitioning, so every use of a chunk id agrees, and a
+burst of rows (a backlog flushed at once, a very frequent plate) is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -67,3 +72,66 @@ def previous_value(
         .withColumn(out_col, F.coalesce("_local_prev", "_carry_prev"))
         .drop("_chunk", "_local_prev", "_carry_prev")
     )
+
+
+def balanced_chunks(
+    df: DataFrame,
+    group_cols: list[str],
+    time_ms: Column,
+    coarse_ms: int,
+    max_rows: int = 1_000_000,
+    out_col: str = "_chunk",
+) -> DataFrame:
+    """Add ``out_col``: the start (ms) of the row's chunk. Chunks never decrease
+    with ``time_ms``; a coarse bucket holding n rows is cut into about
+    n / max_rows sub-buckets of equal width (at least 1 ms)."""
+    rows = df.withColumn("_t", time_ms).withColumn("_coarse", F.floor(F.col("_t") / coarse_ms))
+    sizes = rows.groupBy(*group_cols, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    width = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(coarse_ms).cast("long") * F.lit(max_rows).cast("long") / F.col("_n")))
+    sizes = sizes.select(*group_cols, "_coarse", width.cast("long").alias("_width"))
+    offset = F.col("_t") - F.col("_coarse") * coarse_ms
+    return (
+        rows.join(sizes, [*group_cols, "_coarse"])
+        .withColumn(out_col, (F.col("_coarse") * coarse_ms + F.floor(offset / F.col("_width")) * F.col("_width")).cast("long"))
+        .drop("_t", "_coarse", "_width")
+    )
+
+
+def running_sum_and_min(
+    df: DataFrame,
+    group_cols: list[str],
+    chunk_col: str,
+    order_cols: list[str],
+    step_col: str,
+) -> DataFrame:
+    """Add ``s`` (running sum of ``step_col`` through the row), ``min_before``
+    (smallest running sum strictly before the row; null for the first) and
+    ``min_through`` (smallest running sum through the row), per group in
+    ``order_cols`` order. ``chunk_col`` must not decrease along the order."""
+    w = Window.partitionBy(*group_cols, chunk_col).orderBy(*order_cols)
+    through = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_s", F.sum(step_col).over(through))
+    local = local.withColumn("_min_before", F.min("_s").over(before)).withColumn("_min_through", F.min("_s").over(through))
+    # Per chunk: total of steps and smallest running sum inside it.
+    totals = df.groupBy(*group_cols, chunk_col).agg(F.sum(step_col).alias("_total"))
+    mins = local.groupBy(*group_cols, chunk_col).agg(F.min("_s").alias("_chunk_min"))
+    earlier = Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        totals.join(mins, [*group_cols, chunk_col])
+        .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+        .withColumn("_shifted_min", F.col("_offset") + F.col("_chunk_min"))
+        # Smallest running sum in earlier chunks: min over them of (their offset + their own minimum).
+        .withColumn("_carry_min", F.min("_shifted_min").over(earlier))
+        .select(*group_cols, chunk_col, "_offset", "_carry_min")
+    )
+    s = F.col("_offset") + F.col("_s")
+    return (
+        local.join(carry, [*group_cols, chunk_col])
+        .withColumn("s", s)
+        .withColumn("min_before", F.least(F.col("_carry_min"), F.col("_offset") + F.col("_min_before")))
+        .withColumn(
+            "min_through", F.least(F.coalesce(F.col("_carry_min"), s), F.col("_offset") + F.col("_min_through"))
+        )
+        .drop("_s", "_min_before", "_min_through", "_offset", "_carry_min")
+    )

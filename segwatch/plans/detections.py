@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segwatch.config import DEFAULT_SEGMENT, Segment
 from segwatch.functions.time import MS_PER_SECOND, to_millis, utc_day, utc_hour_of_day
 from segwatch.operators.decode import detections, distinct_messages, rejection_reason, spread_by_id
-from segwatch.operators.scan import exclusive_running_max, previous_value
+from segwatch.operators.scan import balanced_chunks, exclusive_running_max, previous_value
 from segwatch.operators.sketches import frequent_items
 from segwatch.sources.tables import radar_messages
 
@@ -154,20 +154,23 @@ def arrival_lag_profile(spark: SparkSession, base_dir: str, segment: Segment = D
     )
 
 
-def late_detection_flags(dets: DataFrame, chunk_ms: int = 60 * MS_PER_SECOND, late_after_ms: int = LATE_AFTER_MS):
+def late_detection_flags(dets: DataFrame, late_after_ms: int = LATE_AFTER_MS, max_chunk_rows: int = 1_000_000):
     """Entry/exit detections with ``behind_ms``: how far the event time lies
     behind the newest event time of the same sensor among messages that
     arrived strictly earlier (order: timestamp, partition, offset), and
-    ``late`` when that exceeds ``late_after_ms``."""
-    arrival_chunk = F.floor(to_millis("timestamp") / chunk_ms)
+    ``late`` when that exceeds ``late_after_ms``.
+
+    Arrival time is cut into balanced chunks (minutes, split further when
+    busy), so a backlog delivered in one burst is spread over many tasks."""
+    chunked = balanced_chunks(dets, ["radar_id"], to_millis("timestamp"), 60 * MS_PER_SECOND, max_chunk_rows)
     scanned = exclusive_running_max(
-        dets,
+        chunked,
         group_cols=["radar_id"],
-        chunk=arrival_chunk,
+        chunk=F.col("_chunk"),
         order_cols=["timestamp", "partition", "offset"],
         value_col="ts_ms",
         out_col="_newest_before",
-    )
+    ).drop("_chunk")
     behind = F.col("_newest_before") - F.col("ts_ms")
     return (
         scanned.withColumn("behind_ms", behind)
