@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from segwatch.config import DEFAULT_SEGMENT, Segment
 from segwatch.functions.speed import assessed_columns, elapsed_hours
-from segwatch.operators.decode import detections
-from segwatch.operators.pairing import pair_detections, sensor_side
+from segwatch.operators.decode import decode_detections, spread_by_id
+from segwatch.operators.pairing import pair_detections, pair_messages, sensor_side
 from segwatch.schemas import PAIR_COLUMNS, VIOLATION_COLUMNS
 
 
@@ -45,6 +45,14 @@ def assessed_pairs_from_detections(
     return assess(pair_detections(entries, exits, segment), segment, keep=keep)
 
 
-def assessed_pairs_from_messages(messages: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
-    """Detection topic -> assessed pairs, over the whole history."""
-    return assessed_pairs_from_detections(detections(messages), segment)
+def assessed_pairs_from_messages(
+    messages: DataFrame, segment: Segment = DEFAULT_SEGMENT, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Detection topic -> assessed pairs, over the whole history.
+
+    Decoding happens before any shuffle (or after spreading a coarse input by
+    message id); copies are dropped inside the join's own partitioning, so the
+    detections cross the network once."""
+    decoded = decode_detections(spread_by_id(messages), keep=("topic", "partition", "offset", "timestamp"))
+    keep = tuple(f"{c}_{s}" for s in ("a", "b") for c in extra)
+    return assess(pair_messages(decoded, segment, extra), segment, keep=keep)

@@ -116,3 +116,90 @@ def stream_pair_detections(entries: DataFrame, exits: DataFrame, segment: Segmen
     left = [F.col(f"e.{c}") for c in entries.columns]
     right = [F.col(f"x.{c}") for c in exits.columns if c != "plate"]
     return e.join(x, cond, "inner").select(*left, *right)
+
+
+def pair_messages(
+    decoded: DataFrame,
+    segment: Segment = DEFAULT_SEGMENT,
+    extra: tuple[str, ...] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """All pairs of a decoded message table that may still hold verbatim copies
+    (same topic, partition and offset), with one scan and one shuffle.
+
+    Entries and exits are keyed in one frame and partitioned once by (plate,
+    bucket, salt). Copies have equal content and therefore equal keys, so they
+    are dropped inside each partition by an aggregation on the keys and the
+    message id; the side (entry or exit) is an aggregate value there, so the
+    two sides split off only after the shared shuffle and the join runs on the
+    same partitioning. ``decoded`` needs topic, partition, offset, plate,
+    radar_id, ts_ms, event_time and the ``extra`` columns (fixed-width types).
+    Output: plate, ts_ms_a, event_time_a, extra_a..., ts_ms_b, event_time_b, extra_b...
+    """
+    n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = segment.max_transit_ms
+    salts = max(1, segment.hot_plate_salts)
+    ids = ["topic", "partition", "offset"]
+    values = [c for c in extra if c not in ids]
+    is_entry = F.col("radar_id") == F.lit(segment.entry_sensor)
+    rows = decoded.where(
+        F.col("radar_id").isin(segment.entry_sensor, segment.exit_sensor) & F.col("event_time").isNotNull()
+    ).select(
+        "plate",
+        *ids,
+        F.when(is_entry, F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+        F.col("ts_ms").alias("_ts"),
+        F.col("event_time").alias("_event_time"),
+        *values,
+    )
+    bucket = F.floor(F.col("_ts") / w)
+    own_salt = F.pmod(F.xxhash64(F.col("_ts")), F.lit(salts))
+    all_salts = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    keyed = rows.withColumn(
+        "_bucket", F.explode(F.when(F.col("_side") == 0, F.array(bucket)).otherwise(F.array(bucket, bucket - 1)))
+    ).withColumn(
+        "_salt",
+        F.explode(
+            F.when(
+                _is_hot(F.col("plate"), segment),
+                F.when(F.col("_side") == 0, F.array(own_salt)).otherwise(all_salts),
+            ).otherwise(F.array(F.lit(0).cast("long")))
+        ),
+    )
+    keys = ["plate", "_bucket", "_salt"]
+    distinct = (
+        keyed.repartition(n, *keys)
+        .groupBy(*keys, *ids)
+        .agg(
+            F.max("_side").alias("_side"),
+            F.max("_ts").alias("_ts"),
+            F.max("_event_time").alias("_event_time"),
+            *[F.max(c).alias(c) for c in values],
+        )
+    )
+
+    def side(code: int, suffix: str) -> DataFrame:
+        return distinct.where(F.col("_side") == code).select(
+            *keys,
+            F.col("_ts").alias(f"ts_ms_{suffix}"),
+            F.col("_event_time").alias(f"event_time_{suffix}"),
+            *[F.col(c).alias(f"{c}_{suffix}") for c in extra],
+        )
+
+    e = side(0, "a").alias("e")
+    x = side(1, "b").alias("x")
+    cond = (
+        (F.col("e.plate") == F.col("x.plate"))
+        & (F.col("e._bucket") == F.col("x._bucket"))
+        & (F.col("e._salt") == F.col("x._salt"))
+        & transit_condition(segment)
+    )
+    return e.join(x, cond, "inner").select(
+        F.col("e.plate"),
+        F.col("e.ts_ms_a"),
+        F.col("e.event_time_a"),
+        *[F.col(f"e.{c}_a") for c in extra],
+        F.col("x.ts_ms_b"),
+        F.col("x.event_time_b"),
+        *[F.col(f"x.{c}_b") for c in extra],
+    )

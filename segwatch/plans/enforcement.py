@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from segwatch.config import DEFAULT_SEGMENT, Segment
 from segwatch.functions.speed import compliance_pct, mean_of_tenths, tenths
 from segwatch.functions.time import utc_day, utc_hour_of_day
-from segwatch.operators.enforcement import assess, assessed_pairs_from_detections, entries_and_exits, violations
+from segwatch.operators.enforcement import (
+    assess,
+    assessed_pairs_from_detections,
+    assessed_pairs_from_messages,
+    entries_and_exits,
+    violations,
+)
 from segwatch.operators.matching import lifo_matches
 from segwatch.operators.pairing import pair_detections
 from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
@@ -21,7 +27,8 @@ MAX_TARIFF_ROWS = 10_000
 
 
 def assessed(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT, extra=()) -> DataFrame:
-    return assessed_pairs_from_detections(detection_table(spark, base_dir), segment, extra)
+    """Assessed pairs of the archived detection topic (``extra`` detection columns carried as _a / _b)."""
+    return assessed_pairs_from_messages(radar_messages(spark, base_dir), segment, extra)
 
 
 def assess_pairs(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
