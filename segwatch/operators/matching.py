@@ -16,10 +16,9 @@ with window functions instead of a sequential loop:
   are more than ``W`` away. The r-th residual exit takes the r-th unmatched
   entry from the top of the previous chunk's stack, when within ``W``.
 
-The running depth is a chunked scan over balanced pieces of each chunk (see
-``operators.scan``), so a plate with a very large share of the rows is
-spread over many tasks; the bracket pairing itself is partitioned by (plate,
-chunk, depth level).
+Windows are partitioned by (plate, chunk) for the depth and by (plate,
+chunk, depth level) for the pairing, so the work spreads over plates and
+time.
 """
 
 from __future__ import annotations
@@ -27,10 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segwatch.operators.scan import balanced_chunks, running_sum_and_min
 
 
-def lifo_matches(entries: DataFrame, exits: DataFrame, max_transit_ms: int, max_chunk_rows: int = 1_000_000) -> DataFrame:
+def lifo_matches(entries: DataFrame, exits: DataFrame, max_transit_ms: int) -> DataFrame:
     """entries (plate, ts_ms_a) and exits (plate, ts_ms_b), each without
     repeated (plate, time) -> matched (plate, ts_ms_a, ts_ms_b)."""
     w = max_transit_ms
@@ -40,11 +38,13 @@ def lifo_matches(entries: DataFrame, exits: DataFrame, max_transit_ms: int, max_
     events = events.withColumn("chunk", F.floor(F.col("t") / w))
     # Exits sort before entries at the same time: an entry cannot serve an exit of the same millisecond.
     order = [F.col("t"), F.col("step")]
-    pieces = balanced_chunks(events, ["plate", "chunk"], F.col("t"), w, max_chunk_rows, "piece")
-    scanned = running_sum_and_min(pieces, ["plate", "chunk"], "piece", ["t", "step"], "step").drop("piece")
-    prev_min = F.least(F.lit(0), F.coalesce(F.col("min_before"), F.lit(0)))
-    run_min = F.least(F.lit(0), F.col("min_through"))
-    events = scanned.withColumn(
+    in_chunk = Window.partitionBy("plate", "chunk").orderBy(*order)
+    events = events.withColumn("s", F.sum("step").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    prev_min = F.least(
+        F.lit(0), F.coalesce(F.min("s").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    run_min = F.least(F.lit(0), F.min("s").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    events = events.withColumn(
         "level",
         # entries: depth after the push; exits: depth before the pop (0 = stack empty).
         F.when(F.col("step") == 1, F.col("s") - run_min).otherwise(F.col("s") + 1 - prev_min),

@@ -96,42 +96,3 @@ def balanced_chunks(
         .drop("_t", "_coarse", "_width")
     )
 
-
-def running_sum_and_min(
-    df: DataFrame,
-    group_cols: list[str],
-    chunk_col: str,
-    order_cols: list[str],
-    step_col: str,
-) -> DataFrame:
-    """Add ``s`` (running sum of ``step_col`` through the row), ``min_before``
-    (smallest running sum strictly before the row; null for the first) and
-    ``min_through`` (smallest running sum through the row), per group in
-    ``order_cols`` order. ``chunk_col`` must not decrease along the order."""
-    w = Window.partitionBy(*group_cols, chunk_col).orderBy(*order_cols)
-    through = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumn("_s", F.sum(step_col).over(through))
-    local = local.withColumn("_min_before", F.min("_s").over(before)).withColumn("_min_through", F.min("_s").over(through))
-    # Per chunk: total of steps and smallest running sum inside it.
-    totals = df.groupBy(*group_cols, chunk_col).agg(F.sum(step_col).alias("_total"))
-    mins = local.groupBy(*group_cols, chunk_col).agg(F.min("_s").alias("_chunk_min"))
-    earlier = Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        totals.join(mins, [*group_cols, chunk_col])
-        .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
-        .withColumn("_shifted_min", F.col("_offset") + F.col("_chunk_min"))
-        # Smallest running sum in earlier chunks: min over them of (their offset + their own minimum).
-        .withColumn("_carry_min", F.min("_shifted_min").over(earlier))
-        .select(*group_cols, chunk_col, "_offset", "_carry_min")
-    )
-    s = F.col("_offset") + F.col("_s")
-    return (
-        local.join(carry, [*group_cols, chunk_col])
-        .withColumn("s", s)
-        .withColumn("min_before", F.least(F.col("_carry_min"), F.col("_offset") + F.col("_min_before")))
-        .withColumn(
-            "min_through", F.least(F.coalesce(F.col("_carry_min"), s), F.col("_offset") + F.col("_min_through"))
-        )
-        .drop("_s", "_min_before", "_min_through", "_offset", "_carry_min")
-    )

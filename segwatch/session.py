@@ -33,3 +33,4 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     return root.rstrip("/")
+

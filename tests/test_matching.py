@@ -25,13 +25,13 @@ def sequential(entries, exits, w):
     return Counter(out)
 
 
-def _case(spark, seed, plates, n, span, w, max_chunk_rows=1_000_000):
+def _case(spark, seed, plates, n, span, w):
     rng = random.Random(seed)
     entries = {(rng.choice(plates), rng.randrange(span)) for _ in range(n)}
     exits = {(rng.choice(plates), rng.randrange(span)) for _ in range(n)}
     e = spark.createDataFrame(sorted(entries), "plate string, ts_ms_a long").repartition(3)
     x = spark.createDataFrame(sorted(exits), "plate string, ts_ms_b long").repartition(4)
-    got = Counter(tuple(r) for r in lifo_matches(e, x, w, max_chunk_rows).collect())
+    got = Counter(tuple(r) for r in lifo_matches(e, x, w).collect())
     return got, sequential(entries, exits, w)
 
 
@@ -58,6 +58,6 @@ def test_each_time_used_once(spark):
     assert len(entries) == len(set(entries)) and len(exits) == len(set(exits))
 
 
-def test_busy_chunks_split_into_pieces(spark):
-    got, want = _case(spark, 21, ["", "Q"], 600, 1000, 200, max_chunk_rows=15)
+def test_dense_unreadable_plate(spark):
+    got, want = _case(spark, 21, ["", "Q"], 600, 1000, 200)
     assert got == want

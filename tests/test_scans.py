@@ -50,22 +50,3 @@ def test_balanced_chunks_follow_order_and_split_busy_buckets(spark):
     assert a.groupby("_chunk").size().max() <= 100 and a["_chunk"].nunique() >= 10
     assert got[got.g == "B"]["_chunk"].nunique() == 1
 
-
-def test_running_sum_and_min_across_chunks(spark):
-    from segwatch.operators.scan import balanced_chunks, running_sum_and_min
-
-    rng = np.random.default_rng(13)
-    n = 3000
-    pdf = pd.DataFrame({"g": rng.choice(["A", "B", "C"], n), "t": np.arange(n), "step": rng.choice([1, -1], n)})
-    chunked = balanced_chunks(spark.createDataFrame(pdf).repartition(5), ["g"], F.col("t"), 10_000, 37)
-    got = running_sum_and_min(chunked, ["g"], "_chunk", ["t"], "step").toPandas()
-    want = pdf.sort_values(["g", "t"]).copy()
-    want["s"] = want.groupby("g")["step"].cumsum()
-    want["min_through"] = want.groupby("g")["s"].cummin()
-    want["min_before"] = want.groupby("g")["min_through"].shift(1)
-    merged = got.merge(want, on=["g", "t"], suffixes=("", "_want"))
-    assert len(merged) == n
-    assert (merged["s"] == merged["s_want"]).all()
-    assert (merged["min_through"] == merged["min_through_want"]).all()
-    both_null = merged["min_before"].isna() & merged["min_before_want"].isna()
-    assert (both_null | (merged["min_before"] == merged["min_before_want"])).all()
