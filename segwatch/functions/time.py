@@ -38,13 +38,16 @@ def to_millis(ts) -> Column:
 def utc_text(ms) -> Column:
     """'yyyy-MM-dd HH:mm:ss' in UTC, plus '.' and the milliseconds without
     trailing zeros when they are not zero ('2024-01-01 00:00:02.12')."""
+    ms = _col(ms)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", _col(ms), epoch).cast("string")
+    return F.when(ms.between(MIN_EVENT_MS, MAX_EVENT_MS), F.timestamp_add("MILLISECOND", ms, epoch).cast("string"))
 
 
 def utc_day(ms) -> Column:
-    """UTC calendar date of a millisecond value."""
-    return F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).cast("int"))
+    """UTC calendar date of a millisecond value; null outside years 1 to 9999.
+    (Safe wherever the optimizer chooses to evaluate it.)"""
+    ms = _col(ms)
+    return F.when(ms.between(MIN_EVENT_MS, MAX_EVENT_MS), F.date_from_unix_date(F.floor(ms / MS_PER_DAY).try_cast("int")))
 
 
 def utc_hour_of_day(ms) -> Column:

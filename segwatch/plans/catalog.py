@@ -17,6 +17,7 @@ JOBS = {
     "sensor_gaps": detections.sensor_gaps,
     "approx_distinct_plates_daily": detections.approx_distinct_plates_daily,
     "approx_frequent_plates": detections.approx_frequent_plates,
+    "exit_only_plates_daily": detections.exit_only_plates_daily,
     # pairing, assessment and fines
     "assess_pairs": enforcement.assess_pairs,
     "violation_list": enforcement.violation_list,
@@ -37,6 +38,7 @@ JOBS = {
     "unmatched_exits": enforcement.unmatched_exits,
     "ambiguous_entries": enforcement.ambiguous_entries,
     "late_pairs_backfill": enforcement.late_pairs_backfill,
+    "monthly_fine_revenue": enforcement.monthly_fine_revenue,
     # traffic volume
     "window_counts": traffic.window_counts,
     "encode_window_messages": traffic.encode_window_messages,

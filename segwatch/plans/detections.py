@@ -246,3 +246,20 @@ def approx_frequent_plates(
     return frequent_items(dets, "plate", min_share, error_share).select(
         F.col("item").alias("plate"), F.col("estimate").alias("detections_estimate")
     )
+
+
+def exit_only_plates_daily(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+    """Plates seen at the exit sensor on a UTC day without any entry detection
+    that day, which points at blind spots of the entry sensor. The unreadable
+    plate is left out (it says nothing about a vehicle).
+
+    Columns: day, plate, exits (exit detections of the plate that day).
+    Both sides are aggregated to one row per (day, plate) before the anti-join.
+    """
+    dets = paired_sensor_detections(detection_table(spark, base_dir), segment).where(F.col("plate") != "")
+    day = utc_day("ts_ms").alias("day")
+    exits = (
+        dets.where(F.col("radar_id") == segment.exit_sensor).groupBy(day, "plate").agg(F.count(F.lit(1)).alias("exits"))
+    )
+    entries = dets.where(F.col("radar_id") == segment.entry_sensor).select(day, "plate").distinct()
+    return exits.join(entries, ["day", "plate"], "left_anti").select("day", "plate", "exits")

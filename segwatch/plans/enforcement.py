@@ -270,3 +270,17 @@ def late_pairs_backfill(spark: SparkSession, base_dir: str, segment: Segment = D
     dets = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment))
     pairs = assessed_pairs_from_detections(dets, segment, extra=("late",))
     return pairs.where(F.col("late_a") | F.col("late_b")).select(*PAIR_COLUMNS)
+
+
+def monthly_fine_revenue(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+    """Fines issued per UTC calendar month of entry and fine amount, for budget reporting.
+
+    Columns: month (first day of the month), fine_eur, violations, total_eur.
+    """
+    viol = violation_list(spark, base_dir, segment)
+    month = F.trunc(utc_day("ts_ms_a"), "month")
+    return (
+        viol.groupBy(month.alias("month"), "fine_eur")
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .select("month", "fine_eur", "violations", (F.col("violations") * F.col("fine_eur")).alias("total_eur"))
+    )
