@@ -9,8 +9,6 @@ from pyspark.sql import types as T
 from segwatch.config import COMPLIANCE_TARGET_PCT, DEFAULT_SEGMENT
 from segwatch.functions.speed import compliance_pct, mean_of_tenths, tenths
 from segwatch.operators.decode import distinct_messages, is_json_object
-
-is_json_object_text = is_json_object
 from segwatch.schemas import VEHICLE, VIOLATION, WINDOW_COUNT
 
 RESULT_TOPICS = {"all_vehicles": VEHICLE, "violations": VIOLATION, "traffic_stats": WINDOW_COUNT}
@@ -82,7 +80,8 @@ def dashboard_figures(pairs: DataFrame) -> DataFrame:
 FIGURE_COLUMNS = ["pairs", "violations", "compliance_pct", "mean_speed_kmh", "max_speed_kmh"]
 
 
-def summarize_pairs(grouped, pairs_cap: Column | None = None) -> DataFrame:
+def summarize_pairs(grouped) -> DataFrame:
+    """pairs, violations, compliance_pct, mean_speed_kmh, max_speed_kmh and fines_eur per group."""
     moving = F.col("avg_speed_kmh").isNotNull() & (F.col("avg_speed_kmh") != 0)
     agg = grouped.agg(
         F.count(F.lit(1)).alias("pairs"),

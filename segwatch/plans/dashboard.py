@@ -22,16 +22,15 @@ from segwatch.operators.results import (
     newest_pairs_first,
     newest_updates_first,
     oldest_pairs_first,
-    RESULT_TOPICS,
     alert_flags,
     dashboard_figures,
     decode_topic,
-    is_json_object_text,
     merge_window_updates,
     one_decimal_text,
     replay,
     summarize_pairs,
 )
+from segwatch.operators.decode import is_json_object
 from segwatch.sources.tables import result_messages
 
 # Display labels of the dashboard tables and of the CSV export.
@@ -246,7 +245,7 @@ def daily_result_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages received per result topic whose value is a JSON object, uncapped."""
     replayed = replay(result_messages(spark, base_dir))
-    return replayed.where(is_json_object_text(F.col("value"))).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    return replayed.where(is_json_object(F.col("value"))).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def violation_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ still match them, and emits each pair once, in append mode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segwatch.config import DEFAULT_SEGMENT, Segment, StreamSettings
 from segwatch.operators.decode import decode_detections
 from segwatch.operators.enforcement import assess, violations
 from segwatch.operators.pairing import sensor_side, stream_pair_detections
-from segwatch.schemas import PAIR_COLUMNS, VIOLATION_COLUMNS
+from segwatch.schemas import PAIR_COLUMNS, VEHICLE, VIOLATION_COLUMNS
 from segwatch.sources.topics import encode_for_topic
 from segwatch.streaming.sinks import TopicSink, with_trigger
 
@@ -70,3 +71,26 @@ def start_violation_stream(
     out = violation_messages(assessed_pair_stream(messages, segment, settings.join_lateness))
     writer = sink.writer(out, checkpoint, "append").queryName(f"{sink.topic}_stream")
     return with_trigger(writer, settings.violations_trigger, available_now).start()
+
+
+def violations_from_pair_messages(pair_messages: DataFrame) -> DataFrame:
+    """violations messages from a stream of all_vehicles messages (key, value):
+    the flagged pairs, re-encoded without the flag. Reading the published pairs
+    avoids a second stream-stream join and its state."""
+    d = F.from_json(F.col("value").cast("string"), VEHICLE).alias("d")
+    pairs = pair_messages.select(d).select("d.*")
+    return violation_messages(pairs)
+
+
+def start_violations_from_pairs(
+    pair_messages: DataFrame,
+    sink: TopicSink,
+    checkpoint: str,
+    settings: StreamSettings = StreamSettings(),
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Publish violations derived from the all_vehicles stream (own checkpoint)."""
+    writer = sink.writer(violations_from_pair_messages(pair_messages), checkpoint, "append").queryName(
+        f"{sink.topic}_from_pairs"
+    )
+    return with_trigger(writer, settings.violations_trigger, available_now).start()

@@ -98,3 +98,21 @@ def test_window_table_upsert_is_idempotent(spark, scratch):
     table.upsert(b, 1)
     table.upsert(a, 0)
     assert {r.window_start: r.vehicles_at_a for r in table.read().collect()} == {"w1": 2, "w2": 4}
+
+
+def test_violations_derived_from_published_pairs(spark, scratch):
+    from segwatch.operators.enforcement import violations
+    from segwatch.schemas import VIOLATION, VIOLATION_COLUMNS
+    from segwatch.streaming.pairs import start_violations_from_pairs
+
+    feed = f"{scratch}/feed"
+    pairs_sink = TopicSink("all_vehicles", folder=f"{scratch}/pairs")
+    viol_sink = TopicSink("violations", folder=f"{scratch}/violations")
+    msgs = golden_messages(spark)
+    land(msgs, feed)
+    start_vehicle_stream(file_stream(spark, feed, 1), pairs_sink, f"{scratch}/ckpt_pairs", available_now=True).awaitTermination()
+    published = spark.readStream.schema("key string, value string").parquet(pairs_sink.folder)
+    start_violations_from_pairs(published, viol_sink, f"{scratch}/ckpt_viol", available_now=True).awaitTermination()
+    got = Counter(tuple(r) for r in decoded(spark, viol_sink.folder, VIOLATION).collect())
+    want = Counter(tuple(r) for r in violations(assessed_pairs_from_messages(msgs)).select(*VIOLATION_COLUMNS).collect())
+    assert got == want and sum(got.values()) == 5
