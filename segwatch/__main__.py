@@ -6,6 +6,7 @@
     python -m segwatch serve --servers broker:9092 --checkpoint /shared/checkpoints
     python -m segwatch serve --source-folder /landing/radar --output /data/live --checkpoint /shared/checkpoints
     python -m segwatch dashboard --servers broker:9092 --folder /data/dashboard --checkpoint /shared/checkpoints/dashboard
+    python -m segwatch ingest --servers broker:9092 --table /data/detections --quarantine /data/quarantine --checkpoint /shared/checkpoints
 """
 
 from __future__ import annotations
@@ -35,6 +36,14 @@ def main(argv: list[str] | None = None) -> None:
     serve.add_argument("--checkpoint", required=True, help="shared checkpoint root")
     serve.add_argument("--starting-offsets", default="latest")
     serve.add_argument("--available-now", action="store_true", help="drain what is available, then stop")
+    ingest = sub.add_parser("ingest", help="append decoded detections and rejected messages from the live topic")
+    ingest.add_argument("--servers", help="Kafka bootstrap servers")
+    ingest.add_argument("--source-folder", help="read detection messages landed as Parquet files instead of Kafka")
+    ingest.add_argument("--table", required=True, help="detections table folder")
+    ingest.add_argument("--quarantine", required=True, help="quarantine table folder")
+    ingest.add_argument("--checkpoint", required=True, help="shared checkpoint root")
+    ingest.add_argument("--starting-offsets", default="earliest")
+    ingest.add_argument("--available-now", action="store_true")
     dash = sub.add_parser("dashboard", help="keep the dashboard figures current from the result topics")
     dash.add_argument("--servers", help="Kafka bootstrap servers")
     dash.add_argument("--source-folder")
@@ -74,6 +83,22 @@ def main(argv: list[str] | None = None) -> None:
 
         layout = ServiceLayout(checkpoint_root=args.checkpoint, output_root=args.output, servers=None if args.output else args.servers)
         run_service(spark, source, layout, available_now=args.available_now)
+    elif args.command == "ingest":
+        from segwatch.sources.topics import file_stream, kafka_stream
+        from segwatch.streaming.ingest import start_detection_ingest, start_quarantine
+
+        def source():
+            if args.servers and not args.source_folder:
+                return kafka_stream(spark, args.servers, "radar_events", args.starting_offsets)
+            return file_stream(spark, args.source_folder)
+
+        root = args.checkpoint.rstrip("/")
+        queries = [
+            start_detection_ingest(source(), args.table, f"{root}/detection_ingest", available_now=args.available_now),
+            start_quarantine(source(), args.quarantine, f"{root}/quarantine", available_now=args.available_now),
+        ]
+        for q in queries:
+            q.awaitTermination()
     elif args.command == "dashboard":
         from segwatch.sources.topics import file_stream, kafka_stream
         from segwatch.streaming.dashboard import start_dashboard_feed

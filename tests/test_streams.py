@@ -116,3 +116,26 @@ def test_violations_derived_from_published_pairs(spark, scratch):
     got = Counter(tuple(r) for r in decoded(spark, viol_sink.folder, VIOLATION).collect())
     want = Counter(tuple(r) for r in violations(assessed_pairs_from_messages(msgs)).select(*VIOLATION_COLUMNS).collect())
     assert got == want and sum(got.values()) == 5
+
+
+def test_ingest_and_quarantine_append_once_across_restarts(spark, scratch):
+    from segwatch.operators.decode import decode_detections, rejection_reason
+    from segwatch.streaming.ingest import start_detection_ingest, start_quarantine
+
+    feed = f"{scratch}/feed"
+    first = golden_messages(spark)
+    # Made-up broken payloads: a status line, a truncated object and an unknown sensor.
+    broken = messages(spark, ["sensor rebooting", '{"plate":"Z","radar_id":"A"', detection("Z", "C", T0)], start_offset=100)
+    for batch in (first, broken):
+        land(batch, feed)
+        for start in (start_detection_ingest, start_quarantine):
+            start(file_stream(spark, feed, 1), f"{scratch}/{start.__name__}", f"{scratch}/ckpt_{start.__name__}", available_now=True).awaitTermination()
+    # A restart with nothing new must not add rows.
+    start_detection_ingest(file_stream(spark, feed, 1), f"{scratch}/start_detection_ingest", f"{scratch}/ckpt_start_detection_ingest", available_now=True).awaitTermination()
+    table = spark.read.parquet(f"{scratch}/start_detection_ingest")
+    want = decode_detections(first.unionByName(broken))
+    assert table.count() == want.count() == 27
+    assert table.select("offset").distinct().count() == 27
+    quarantine = {(r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/start_quarantine").collect()}
+    expected = {(r.offset, r.reason) for r in rejection_reason(first.unionByName(broken), ("A", "B")).where("reason is not null").collect()}
+    assert quarantine == expected and (100, "not_json") in quarantine and (102, "bad_sensor") in quarantine
