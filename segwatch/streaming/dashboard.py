@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from segwatch.config import RETAINED_PAIRS
+from segwatch.operators.decode import is_json_object
 from segwatch.operators.results import FIGURE_COLUMNS, dashboard_figures, decode_topic, newest_pairs_first
 from segwatch.schemas import VEHICLE
 
@@ -104,3 +105,44 @@ def latest_figures(spark: SparkSession, folder: str) -> DataFrame:
     snaps = spark.read.parquet(f"{folder.rstrip('/')}/snapshots")
     newest = snaps.agg(F.max("batch_id").alias("batch_id"))
     return snaps.join(newest, "batch_id").select(*FIGURE_COLUMNS, "last_pair_at", "status")
+
+
+class TotalsWriter:
+    """foreachBatch body for complete-mode totals: each batch holds the full
+    current table, written to its own folder (a replay overwrites it)."""
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def __call__(self, totals: DataFrame, batch_id: int) -> None:
+        totals.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+
+def start_running_totals(
+    messages: DataFrame, folder: str, checkpoint: str, trigger: str | None = "2 seconds", available_now: bool = False
+) -> StreamingQuery:
+    """Messages received per result topic whose value is a JSON object,
+    uncapped, kept current in complete mode (state: one count per topic)."""
+    totals = (
+        messages.where(is_json_object(F.col("value").cast("string")))
+        .groupBy("topic")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(TotalsWriter(folder))
+        .queryName("running_totals")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals after the newest batch: topic, messages."""
+    snaps = spark.read.parquet(folder.rstrip("/"))
+    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
+    return snaps.join(newest, "batch_id").select("topic", "messages")

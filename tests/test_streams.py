@@ -139,3 +139,19 @@ def test_ingest_and_quarantine_append_once_across_restarts(spark, scratch):
     quarantine = {(r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/start_quarantine").collect()}
     expected = {(r.offset, r.reason) for r in rejection_reason(first.unionByName(broken), ("A", "B")).where("reason is not null").collect()}
     assert quarantine == expected and (100, "not_json") in quarantine and (102, "bad_sensor") in quarantine
+
+
+def test_running_totals_stream_matches_batch(spark, scratch, data_root):
+    from segwatch.plans.dashboard import running_totals
+    from segwatch.sources.tables import result_messages
+    from segwatch.streaming.dashboard import latest_totals, start_running_totals
+
+    base = f"{data_root}/sf0.001"
+    feed = f"{scratch}/feed"
+    msgs = result_messages(spark, base).distinct()
+    for part in msgs.randomSplit([1.0, 1.0, 1.0], seed=7):
+        land(part, feed)
+    start_running_totals(file_stream(spark, feed, 1), f"{scratch}/totals", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = {r.topic: r.messages for r in latest_totals(spark, f"{scratch}/totals").collect()}
+    want = {r.topic: r.messages for r in running_totals(spark, base).collect()}
+    assert got == want
