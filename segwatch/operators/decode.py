@@ -86,12 +86,16 @@ def rejection_reason(messages: DataFrame, sensors: tuple[str, ...] = ("A", "B"))
     object), no_plate, bad_sensor (radar_id not exactly A or B), bad_time
     (no usable event time).
     """
-    d = parsed_payload()
+    # Parsed once into a generated column, so a filter on the reason is not
+    # pushed back into the parse (see decode_detections).
+    parsed = F.struct(parsed_payload().alias("p"), is_json_object(F.col("value").cast("string")).alias("obj"))
+    g = messages.withColumn("_g", F.explode(F.array(parsed)))
+    d = F.col("_g.p")
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
-        .when(~is_json_object(F.col("value").cast("string")), F.lit("not_json"))
+        .when(~F.col("_g.obj"), F.lit("not_json"))
         .when(d["plate"].isNull(), F.lit("no_plate"))
         .when(~F.coalesce(d["radar_id"].isin(*sensors), F.lit(False)), F.lit("bad_sensor"))
         .when(event_time(d["ts_ms"]).isNull(), F.lit("bad_time"))
     )
-    return messages.withColumn("reason", reason)
+    return g.withColumn("reason", reason).drop("_g")
