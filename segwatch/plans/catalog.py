@@ -59,7 +59,7 @@ JOBS = {
     "kpi_summary": dashboard.kpi_summary,
     "kpi_alerts": dashboard.kpi_alerts,
     "dashboard_refresh": dashboard.dashboard_refresh,
-    "kpi_reference_tails": dashboard.kpi_reference_tails,
+    "kpi_independent_tails": dashboard.kpi_independent_tails,
     "feed_status": dashboard.feed_status,
     "display_measures": dashboard.display_measures,
     "result_audit": dashboard.result_audit,

@@ -138,7 +138,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, n: int = RETAINED_PAIR
     return dashboard_figures(newest(pairs, newest_pairs_first(), n))
 
 
-def kpi_reference_tails(
+def kpi_independent_tails(
     spark: SparkSession, base_dir: str, pairs_cap: int = RETAINED_PAIRS, violations_cap: int = RETAINED_VIOLATIONS
 ) -> DataFrame:
     """The original dashboard's figures: pairs and violations capped independently
