@@ -115,6 +115,10 @@ def stream_pair_detections(entries: DataFrame, exits: DataFrame, segment: Segmen
     )
     left = [F.col(f"e.{c}") for c in entries.columns]
     right = [F.col(f"x.{c}") for c in exits.columns if c != "plate"]
+    if how == "left_anti":
+        return e.join(x, cond, "left_anti").select(
+            "plate", "ts_ms_a", "event_time_a", *[F.col(f"{c}_a") for c in extra]
+        )
     return e.join(x, cond, "inner").select(*left, *right)
 
 
@@ -123,6 +127,8 @@ def pair_messages(
     segment: Segment = DEFAULT_SEGMENT,
     extra: tuple[str, ...] = (),
     partitions: int | None = None,
+    how: str = "inner",
+    ids: tuple[str, ...] = ("topic", "partition", "offset"),
 ) -> DataFrame:
     """All pairs of a decoded message table that may still hold verbatim copies
     (same topic, partition and offset), with one scan and one shuffle.
@@ -133,13 +139,16 @@ def pair_messages(
     message id; the side (entry or exit) is an aggregate value there, so the
     two sides split off only after the shared shuffle and the join runs on the
     same partitioning. ``decoded`` needs topic, partition, offset, plate,
-    radar_id, ts_ms, event_time and the ``extra`` columns (fixed-width types).
+    radar_id, ts_ms, event_time and the ``extra`` columns (fixed-width types);
+    ``ids`` names the message id columns.
     Output: plate, ts_ms_a, event_time_a, extra_a..., ts_ms_b, event_time_b, extra_b...
+    With ``how="left_anti"``: the entries no exit follows (plate, ts_ms_a,
+    event_time_a, extra_a...).
     """
     n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = segment.max_transit_ms
     salts = max(1, segment.hot_plate_salts)
-    ids = ["topic", "partition", "offset"]
+    ids = list(ids)
     values = [c for c in extra if c not in ids]
     is_entry = F.col("radar_id") == F.lit(segment.entry_sensor)
     rows = decoded.where(
@@ -194,6 +203,10 @@ def pair_messages(
         & (F.col("e._salt") == F.col("x._salt"))
         & transit_condition(segment)
     )
+    if how == "left_anti":
+        return e.join(x, cond, "left_anti").select(
+            "plate", "ts_ms_a", "event_time_a", *[F.col(f"{c}_a") for c in extra]
+        )
     return e.join(x, cond, "inner").select(
         F.col("e.plate"),
         F.col("e.ts_ms_a"),

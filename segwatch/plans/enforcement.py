@@ -10,13 +10,13 @@ from segwatch.functions.speed import compliance_pct, mean_of_tenths, tenths
 from segwatch.functions.time import utc_day, utc_hour_of_day
 from segwatch.operators.enforcement import (
     assess,
-    assessed_pairs_from_detections,
     assessed_pairs_from_messages,
     entries_and_exits,
     violations,
 )
 from segwatch.operators.matching import lifo_matches
-from segwatch.operators.pairing import pair_detections
+from segwatch.operators.decode import decode_detections, spread_by_id
+from segwatch.operators.pairing import pair_detections, pair_messages
 from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
 from segwatch.schemas import PAIR_COLUMNS, VIOLATION_COLUMNS
 from segwatch.sources.tables import fine_bands, radar_messages
@@ -222,9 +222,11 @@ def approx_speed_quantiles(
 
 
 def unmatched_entries(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
-    """Entry messages that no exit of the same plate follows within the longest transit."""
-    entries, exits = entries_and_exits(detection_table(spark, base_dir), segment, ("partition", "offset"))
-    return pair_detections(entries, exits, segment, how="left_anti").select(
+    """Entry messages that no exit of the same plate follows within the longest transit.
+
+    An anti-join on the same keyed layout as the pair join: one shuffle of the detections."""
+    decoded = decode_detections(spread_by_id(radar_messages(spark, base_dir)), keep=("topic", "partition", "offset"))
+    return pair_messages(decoded, segment, extra=("partition", "offset"), how="left_anti").select(
         F.col("partition_a").alias("partition"), F.col("offset_a").alias("offset"), "plate", "ts_ms_a"
     )
 
@@ -268,7 +270,7 @@ def late_pairs_backfill(spark: SparkSession, base_dir: str, segment: Segment = D
     """Assessed pairs whose entry or exit arrived more than 15 minutes behind its
     sensor's newest event time, which a watermarked stream may have dropped."""
     dets = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment))
-    pairs = assessed_pairs_from_detections(dets, segment, extra=("late",))
+    pairs = assess(pair_messages(dets, segment, extra=("late",), ids=("partition", "offset")), segment, keep=("late_a", "late_b"))
     return pairs.where(F.col("late_a") | F.col("late_b")).select(*PAIR_COLUMNS)
 
 
