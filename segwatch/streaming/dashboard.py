@@ -4,8 +4,7 @@ State between batches is small and bounded: the newest ``retain`` pairs and
 the latest pair timestamp. Each batch merges its decoded pairs into that
 state (top-n of the union, ties broken by message position, so the outcome
 does not depend on how messages were split into batches), writes the new
-state into a folder of its own (a replayed batch overwrites its earlier
-attempt), and writes one snapshot row of figures.
+state and one snapshot row of figures into a ring of folders of fixed size.
 """
 
 from __future__ import annotations
@@ -23,8 +22,18 @@ from segwatch.schemas import VEHICLE
 STATE_COLUMNS = ["partition", "offset", "received_at"] + [f.name for f in VEHICLE.fields]
 
 
+SLOTS = 3
+
+
 class DashboardFeed:
-    """foreachBatch body keeping the dashboard figures current."""
+    """foreachBatch body keeping the dashboard figures current.
+
+    State and snapshots live in a ring of ``SLOTS`` folders, each holding the
+    id of the batch that wrote it, so the folder count stays fixed however
+    long the stream runs. A batch reads the newest state of an earlier batch
+    (at most ``retain`` rows plus one header row) before it writes its own
+    slot; a replayed batch rewrites the same slot with the same content.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, retain: int = RETAINED_PAIRS, pairs_topic: str = "all_vehicles"):
         self.spark = spark
@@ -33,15 +42,18 @@ class DashboardFeed:
         self.topic = pairs_topic
 
     def _state_before(self, batch_id: int):
-        """The state written by the newest earlier batch, read from its own folder."""
+        """Rows of the newest state written by an earlier batch, or None."""
         try:
-            held = self.spark.read.parquet(f"{self.folder}/state").select("batch_id").distinct().collect()
+            stored = self.spark.read.parquet(f"{self.folder}/state")
         except AnalysisException:
             return None
-        earlier = [r[0] for r in held if r[0] < batch_id]
-        if not earlier:
+        earlier = stored.where(F.col("held_batch") < batch_id)
+        newest = earlier.agg(F.max("held_batch")).first()[0]
+        if newest is None:
             return None
-        return self.spark.read.parquet(f"{self.folder}/state/batch_id={max(earlier)}")
+        # Bounded by ``retain``: taken in full before any slot is overwritten.
+        rows = earlier.where(F.col("held_batch") == newest).drop("slot").collect()
+        return self.spark.createDataFrame(rows, earlier.drop("slot").schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         replayed = batch.select(
@@ -66,14 +78,17 @@ class DashboardFeed:
             kept.unionByName(header)
             .withColumn("last_pair_at", F.lit(last_pair_at).cast("timestamp"))
             .withColumn("seen", F.lit(seen))
+            .withColumn("held_batch", F.lit(batch_id).cast("long"))
         )
-        state.write.mode("overwrite").parquet(f"{self.folder}/state/batch_id={batch_id}")
+        slot = batch_id % SLOTS
+        state.write.mode("overwrite").parquet(f"{self.folder}/state/slot={slot}")
         figures = dashboard_figures(kept).select(
             *FIGURE_COLUMNS,
             F.lit(last_pair_at).cast("timestamp").alias("last_pair_at"),
             F.lit("LIVE" if seen else "WAITING").alias("status"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        figures.write.mode("overwrite").parquet(f"{self.folder}/snapshots/batch_id={batch_id}")
+        figures.write.mode("overwrite").parquet(f"{self.folder}/snapshots/slot={slot}")
         kept.unpersist()
 
 

@@ -155,3 +155,24 @@ def test_running_totals_stream_matches_batch(spark, scratch, data_root):
     got = {r.topic: r.messages for r in latest_totals(spark, f"{scratch}/totals").collect()}
     want = {r.topic: r.messages for r in running_totals(spark, base).collect()}
     assert got == want
+
+
+def test_dashboard_feed_ignores_batch_boundaries(spark, scratch, data_root):
+    from segwatch.plans.dashboard import dashboard_refresh, feed_status
+    from segwatch.sources.tables import result_messages
+    from segwatch.streaming.dashboard import latest_figures, start_dashboard_feed
+
+    base = f"{data_root}/odd"
+    msgs = result_messages(spark, base).distinct()
+    results = []
+    for name, weights in (("one", [1.0]), ("five", [1.0] * 5)):
+        feed = f"{scratch}/{name}/feed"
+        for part in msgs.randomSplit(weights, seed=3):
+            land(part, feed)
+        start_dashboard_feed(
+            file_stream(spark, feed, 1), f"{scratch}/{name}/dash", f"{scratch}/{name}/ckpt", retain=50, available_now=True
+        ).awaitTermination()
+        results.append(latest_figures(spark, f"{scratch}/{name}/dash").first().asDict())
+    assert results[0] == results[1]
+    want = {**dashboard_refresh(spark, base, n=50).first().asDict(), **feed_status(spark, base).first().asDict()}
+    assert results[0] == want
