@@ -31,3 +31,9 @@ def result_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def fine_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fine tariff (band, excess_above_kmh, fine_eur)."""
     return read_table(spark, base_dir, FINE_BANDS)
+
+
+def read_detections(spark: SparkSession, path: str) -> DataFrame:
+    """A detections table written by ``write_detections`` or the ingest stream
+    (partitioned by day; filters on ``day`` prune folders)."""
+    return spark.read.parquet(path)

@@ -69,3 +69,17 @@ def test_forecast_job_shape(spark, data_root):
     assert len(rows) == 48
     assert all(r.forecast_entries >= 0 for r in rows)
     assert [r.hour_ms for r in rows] == sorted(r.hour_ms for r in rows) or len({r.hour_ms for r in rows}) == 48
+
+
+def test_written_detections_table_round_trip(spark, data_root, scratch):
+    from segwatch.operators.enforcement import assessed_pairs_from_detections
+    from segwatch.plans.detections import write_detections
+    from segwatch.sources.tables import read_detections
+
+    base = f"{data_root}/odd"
+    dets = detection_table(spark, base)
+    write_detections(dets, f"{scratch}/detections")
+    table = read_detections(spark, f"{scratch}/detections")
+    cols = ["partition", "offset", "plate", "radar_id", "ts_ms", "event_time"]
+    assert _rows(table, cols) == _rows(dets, cols)
+    assert _rows(assessed_pairs_from_detections(table), PAIR_COLUMNS) == _rows(assess_pairs(spark, base), PAIR_COLUMNS)
