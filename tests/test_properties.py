@@ -53,3 +53,22 @@ def test_fines_never_fall_as_speed_rises(spark, gaps):
     assert len(rows) == len(gaps)
     for (s1, f1, e1), (s2, f2, e2) in zip(by_speed, by_speed[1:]):
         assert f1 <= f2 and e1 <= e2
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from segwatch.plans.traffic import daily_peak_windows, window_counts as window_job
+
+    base = f"{data_root}/odd"
+    jobs = [
+        lambda: assessed_pairs_from_messages(radar_messages(spark, base)).select(*PAIR_COLUMNS),
+        lambda: window_job(spark, base),
+        lambda: daily_peak_windows(spark, base),
+    ]
+    utc = [Counter(tuple(r) for r in job().collect()) for job in jobs]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        shifted = [Counter(tuple(r) for r in job().collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == shifted
