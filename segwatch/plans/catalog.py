@@ -18,6 +18,7 @@ JOBS = {
     "approx_distinct_plates_daily": detections.approx_distinct_plates_daily,
     "approx_frequent_plates": detections.approx_frequent_plates,
     "exit_only_plates_daily": detections.exit_only_plates_daily,
+    "sensor_clock_skew": detections.sensor_clock_skew,
     # pairing, assessment and fines
     "assess_pairs": enforcement.assess_pairs,
     "violation_list": enforcement.violation_list,

@@ -263,3 +263,23 @@ def exit_only_plates_daily(spark: SparkSession, base_dir: str, segment: Segment
     )
     entries = dets.where(F.col("radar_id") == segment.entry_sensor).select(day, "plate").distinct()
     return exits.join(entries, ["day", "plate"], "left_anti").select("day", "plate", "exits")
+
+
+def sensor_clock_skew(spark: SparkSession, base_dir: str, accuracy: int = 10_000, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+    """Per UTC day of event time and sensor: the median and 95th percentile of
+    (message timestamp - event time) in milliseconds, from bounded-memory
+    quantile summaries. A median drifting away from a few hundred
+    milliseconds points at a sensor clock going wrong rather than at late
+    delivery, which shows in the upper percentile.
+
+    Columns: day, radar_id, messages, median_lag_ms, p95_lag_ms.
+    """
+    dets = paired_sensor_detections(detection_table(spark, base_dir), segment)
+    lag = (to_millis("timestamp") - F.col("ts_ms")).alias("lag_ms")
+    q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
+    return (
+        dets.select(utc_day("ts_ms").alias("day"), "radar_id", lag)
+        .groupBy("day", "radar_id")
+        .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
+        .select("day", "radar_id", "messages", F.col("q")[0].alias("median_lag_ms"), F.col("q")[1].alias("p95_lag_ms"))
+    )

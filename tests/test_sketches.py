@@ -73,3 +73,22 @@ def test_speed_quantiles_within_rank_error(spark, data_root):
             slack = max(1, 0.01 * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= slack, (r.day, q)
+
+
+def test_clock_skew_quantiles_within_rank_error(spark, data_root):
+    from segwatch.plans.detections import paired_sensor_detections, sensor_clock_skew
+
+    base = f"{data_root}/sf0.001"
+    dets = paired_sensor_detections(detection_table(spark, base))
+    lags = {}
+    for r in dets.select(utc_day("ts_ms").alias("day"), "radar_id", (F.unix_millis("timestamp") - F.col("ts_ms")).alias("lag")).collect():
+        lags.setdefault((r.day, r.radar_id), []).append(r.lag)
+    rows = sensor_clock_skew(spark, base).collect()
+    assert {(r.day, r.radar_id) for r in rows} == set(lags)
+    for r in rows:
+        values = sorted(lags[(r.day, r.radar_id)])
+        assert r.messages == len(values)
+        for q, est in ((0.5, r.median_lag_ms), (0.95, r.p95_lag_ms)):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
