@@ -138,3 +138,25 @@ def test_segment_parameters_are_used(spark):
     rows = assessed_pairs_from_messages(golden_messages(spark), seg).where(F.col("plate") == "V03").collect()
     assert rows[0].avg_speed_kmh == 360.0 and rows[0].excess_kmh == 160.0 and rows[0].fine_eur == 1500
     assert DEFAULT_SEGMENT.max_transit_ms == 1_800_000
+
+
+def test_tariff_table_lookup(spark):
+    from segwatch.plans.enforcement import apply_tariff
+
+    # A made-up tariff: above 10 km/h -> 50, above 60 km/h -> 200.
+    bands = spark.createDataFrame([(1, 10.0, 50), (2, 60.0, 200)], "band int, excess_above_kmh double, fine_eur int")
+    viol = spark.createDataFrame(
+        [("P", 1, 2, 5.0), ("P", 1, 3, 10.0), ("P", 1, 4, 10.1), ("P", 1, 5, 60.0), ("P", 1, 6, 60.5)],
+        "plate string, ts_ms_a long, ts_ms_b long, excess_kmh double",
+    )
+    got = {r.ts_ms_b: (r.band, r.fine_eur) for r in apply_tariff(viol, bands).collect()}
+    assert got == {2: (None, 0), 3: (None, 0), 4: (1, 50), 5: (1, 50), 6: (2, 200)}
+
+
+def test_default_tariff_table_equals_fixed_bands(spark, data_root):
+    from segwatch.plans.enforcement import fines_with_tariff, violation_list
+
+    base = f"{data_root}/sf0.001"
+    by_tariff = Counter((r.plate, r.ts_ms_a, r.ts_ms_b, r.fine_eur) for r in fines_with_tariff(spark, base).collect())
+    fixed = Counter((r.plate, r.ts_ms_a, r.ts_ms_b, r.fine_eur) for r in violation_list(spark, base).collect())
+    assert by_tariff == fixed
