@@ -50,3 +50,12 @@ def test_balanced_chunks_follow_order_and_split_busy_buckets(spark):
     assert a.groupby("_chunk").size().max() <= 100 and a["_chunk"].nunique() >= 10
     assert got[got.g == "B"]["_chunk"].nunique() == 1
 
+
+
+def test_lateness_does_not_depend_on_chunk_size(spark, data_root):
+    from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
+
+    dets = paired_sensor_detections(detection_table(spark, f"{data_root}/odd"))
+    coarse = {(r.partition, r.offset): (r.behind_ms, r.late) for r in late_detection_flags(dets).collect()}
+    fine = {(r.partition, r.offset): (r.behind_ms, r.late) for r in late_detection_flags(dets, max_chunk_rows=3).collect()}
+    assert coarse == fine and any(late for _, late in coarse.values())
