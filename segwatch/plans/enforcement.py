@@ -284,3 +284,9 @@ def monthly_fine_revenue(spark: SparkSession, base_dir: str, segment: Segment =
         .agg(F.count(F.lit(1)).alias("violations"))
         .select("month", "fine_eur", "violations", (F.col("violations") * F.col("fine_eur")).alias("total_eur"))
     )
+
+
+def write_assessed_pairs(pairs: DataFrame, path: str, mode: str = "append") -> None:
+    """Write assessed pairs partitioned by UTC day of entry (``day=yyyy-MM-dd``),
+    so reports over a date range read only those days."""
+    pairs.withColumn("day", utc_day("ts_ms_a").cast("string")).write.mode(mode).partitionBy("day").parquet(path)

@@ -83,3 +83,15 @@ def test_written_detections_table_round_trip(spark, data_root, scratch):
     cols = ["partition", "offset", "plate", "radar_id", "ts_ms", "event_time"]
     assert _rows(table, cols) == _rows(dets, cols)
     assert _rows(assessed_pairs_from_detections(table), PAIR_COLUMNS) == _rows(assess_pairs(spark, base), PAIR_COLUMNS)
+
+
+def test_assessed_pairs_table_prunes_days(spark, data_root, scratch):
+    from segwatch.plans.enforcement import write_assessed_pairs
+
+    base = f"{data_root}/sf0.001"
+    pairs = assess_pairs(spark, base)
+    write_assessed_pairs(pairs, f"{scratch}/pairs")
+    table = spark.read.parquet(f"{scratch}/pairs")
+    assert _rows(table, PAIR_COLUMNS) == _rows(pairs, PAIR_COLUMNS)
+    one_day = table.where(F.col("day") == "2025-03-01")
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
