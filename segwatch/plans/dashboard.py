@@ -12,6 +12,7 @@ from segwatch.config import (
     LISTED_ROWS,
     RETAINED_PAIRS,
     RETAINED_VIOLATIONS,
+    RETAINED_WINDOW_UPDATES,
     SHORT_WINDOW_LIST,
     Segment,
 )
@@ -265,3 +266,20 @@ def export_violations_csv(rows: DataFrame, out_dir: str, now: datetime | None =
     path = f"{out_dir.rstrip('/')}/violations_{stamp}"
     labelled(rows, VIOLATION_LABELS).write.mode("error").option("header", True).option("encoding", "UTF-8").csv(path)
     return path
+
+
+def retained_results(
+    spark: SparkSession,
+    base_dir: str,
+    pairs: int = RETAINED_PAIRS,
+    violations: int = RETAINED_VIOLATIONS,
+    window_updates_kept: int = RETAINED_WINDOW_UPDATES,
+) -> dict[str, DataFrame]:
+    """The dashboard's retained rows of each result topic, each cut independently:
+    the newest pairs, the newest violations and the newest window updates."""
+    replayed = replay(result_messages(spark, base_dir))
+    return {
+        "all_vehicles": newest(decode_topic(replayed, "all_vehicles"), newest_pairs_first(), pairs),
+        "violations": newest(decode_topic(replayed, "violations"), newest_pairs_first(), violations),
+        "traffic_stats": newest(decode_topic(replayed, "traffic_stats"), newest_updates_first(), window_updates_kept),
+    }

@@ -95,3 +95,14 @@ def test_assessed_pairs_table_prunes_days(spark, data_root, scratch):
     assert _rows(table, PAIR_COLUMNS) == _rows(pairs, PAIR_COLUMNS)
     one_day = table.where(F.col("day") == "2025-03-01")
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_retained_results_cut_each_topic(spark, data_root):
+    from segwatch.plans.dashboard import retain_latest_pairs, retained_results
+
+    base = f"{data_root}/sf0.01"
+    kept = retained_results(spark, base)
+    assert kept["all_vehicles"].count() == 500
+    assert kept["violations"].count() == 500
+    assert kept["traffic_stats"].count() == 200
+    assert _rows(kept["all_vehicles"], ["partition", "offset"]) == _rows(retain_latest_pairs(spark, base), ["partition", "offset"])
