@@ -98,3 +98,15 @@ def run_service(
         if q.exception() is not None:
             raise q.exception()
     return queries
+
+
+def dropped_late_rows(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, summed over the
+    progress reports Spark still holds for it (see ``late_pairs_backfill`` to
+    recover the pairs those rows would have formed)."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

@@ -8,6 +8,7 @@ from segwatch.operators.enforcement import assessed_pairs_from_messages
 from segwatch.schemas import VEHICLE, WINDOW_COUNT
 from segwatch.sources.topics import file_stream
 from segwatch.streaming.pairs import start_vehicle_stream
+from segwatch.streaming.service import dropped_late_rows
 from segwatch.streaming.sinks import TopicSink
 from segwatch.streaming.windows import WindowCountTable, read_changelog, start_window_stream
 from tests.helpers import T0, detection, golden_messages, messages
@@ -57,8 +58,10 @@ def test_watermarks_drop_late_rows_and_expire_state(spark, scratch):
             offset += len(values)
             q.processAllAvailable()
             seen.append(sorted(r.plate for r in decoded(spark, sink.folder).collect()))
+        dropped = dropped_late_rows(q)
     finally:
         q.stop()
+    assert dropped >= 1
     assert seen[0] == []
     assert seen[1] == ["X1", "X2"]
     assert seen[3] == ["X1", "X2"]
