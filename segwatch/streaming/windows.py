@@ -40,11 +40,14 @@ def window_count_stream(
 class WindowCountTable:
     """Final window counts, keyed by window_start, kept in a Parquet folder.
 
-    ``upsert`` writes the batch's rows under ``batch_id=<n>`` (overwriting an
-    earlier attempt of the same batch), and ``read`` merges all batches: the
-    largest count and the largest end per window. Updates only raise counts,
-    so the merge is the same in any batch order, and replaying a batch
-    changes nothing."""
+    ``upsert`` writes the batch's rows under ``batches/batch_id=<n>``
+    (overwriting an earlier attempt of the same batch). ``read`` merges the
+    newest snapshot with the batches written after it: the largest count and
+    the largest end per window. Updates only raise counts, so the merge is the
+    same in any batch order, and replaying a batch changes nothing.
+    ``compact`` writes the merged content as ``snapshots/upto=<n>``, so reads
+    stay proportional to the table, not to the number of batches merged.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,24 +59,53 @@ class WindowCountTable:
             .groupBy("window_start")
             .agg(F.max("window_end").alias("window_end"), F.max("vehicles_at_a").alias("vehicles_at_a"))
         )
-        merged.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        merged.write.mode("overwrite").parquet(f"{self.folder}/batches/batch_id={batch_id}")
+
+    def _latest_snapshot(self):
+        try:
+            snaps = self.spark.read.parquet(f"{self.folder}/snapshots")
+        except AnalysisException:
+            return None, None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return upto, self.spark.read.parquet(f"{self.folder}/snapshots/upto={upto}")
 
     def read(self) -> DataFrame:
+        upto, snapshot = self._latest_snapshot()
+        parts = [] if snapshot is None else [snapshot.select("window_start", "window_end", "vehicles_at_a")]
         try:
-            stored = self.spark.read.parquet(self.folder)
+            batches = self.spark.read.parquet(f"{self.folder}/batches")
+            if upto is not None:
+                batches = batches.where(F.col("batch_id") > upto)
+            parts.append(batches.select("window_start", "window_end", "vehicles_at_a"))
         except AnalysisException:
+            pass
+        if not parts:
             return self.spark.createDataFrame([], WINDOW_COUNT)
+        stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return stored.groupBy("window_start").agg(
             F.max("window_end").alias("window_end"), F.max("vehicles_at_a").alias("vehicles_at_a")
         )
 
+    def compact(self) -> int | None:
+        """Write the current content as a snapshot up to the newest batch; returns that batch id."""
+        try:
+            newest = self.spark.read.parquet(f"{self.folder}/batches").agg(F.max("batch_id")).first()[0]
+        except AnalysisException:
+            return None
+        if newest is None:
+            return None
+        self.read().write.mode("overwrite").parquet(f"{self.folder}/snapshots/upto={newest}")
+        return newest
+
 
 class ChangelogWriter:
-    """foreachBatch body: publish the batch's changed windows and upsert them."""
+    """foreachBatch body: publish the batch's changed windows and upsert them,
+    compacting the table every ``compact_every`` batches."""
 
-    def __init__(self, sink: TopicSink, table: WindowCountTable | None):
+    def __init__(self, sink: TopicSink, table: WindowCountTable | None, compact_every: int = 100):
         self.sink = sink
         self.table = table
+        self.compact_every = compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
@@ -81,6 +113,8 @@ class ChangelogWriter:
             self.sink.write_batch(encode_for_topic(changed, None, [f.name for f in WINDOW_COUNT.fields]), batch_id)
             if self.table is not None:
                 self.table.upsert(changed, batch_id)
+                if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+                    self.table.compact()
         finally:
             changed.unpersist()
 

@@ -101,6 +101,11 @@ def test_window_table_upsert_is_idempotent(spark, scratch):
     table.upsert(b, 1)
     table.upsert(a, 0)
     assert {r.window_start: r.vehicles_at_a for r in table.read().collect()} == {"w1": 2, "w2": 4}
+    assert table.compact() == 1
+    c = spark.createDataFrame([("w3", "e3", 7), ("w1", "e1", 3)], WINDOW_COUNT)
+    table.upsert(c, 2)
+    table.upsert(b, 1)
+    assert {r.window_start: r.vehicles_at_a for r in table.read().collect()} == {"w1": 3, "w2": 4, "w3": 7}
 
 
 def test_violations_derived_from_published_pairs(spark, scratch):
