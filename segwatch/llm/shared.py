@@ -53,8 +53,8 @@ def numbered(rows: DataFrame, group: list[str], order: list[str | Column], name:
     ``rows`` is read twice and must give the same rows each time.
     """
     cut = rows.withColumn("_piece", F.pmod(F.xxhash64(*order), F.lit(pieces)).cast("int"))
-    sizes = cut.groupBy(*group, "_piece").agg(F.count(F.lit(1)).alias("_size"))
-    before = F.sum("_size").over(Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = cut.groupBy(*group, "_piece").agg(F.count(F.lit(1)).alias("_held"))
+    before = F.sum("_held").over(Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select(*group, "_piece", F.coalesce(before, F.lit(0)).alias("_start"))
     own = cut.withColumn("_own", F.row_number().over(Window.partitionBy(*group, "_piece").orderBy(*order)) - 1)
     return own.join(starts, [*group, "_piece"]).withColumn(name, F.col("_start") + F.col("_own")).drop("_piece", "_own", "_start")
