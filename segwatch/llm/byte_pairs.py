@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segwatch.llm.shared import documents
 from segwatch.llm.textbytes import batches_of
-from segwatch.llm.token_ids import REMEMBERED, ChunkEncoder, tokenizer_file
+from segwatch.llm.token_ids import ChunkEncoder, tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -25,6 +25,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 NO_PAIR = 1 << 40
 
+#: Pieces that are merged together, and token pairs that a worker remembers.
+PIECES = 1 << 14
+REMEMBERED_PAIRS = 1 << 18
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ids of all tokens: a token's id is the rank of the merge that makes it."""
@@ -48,7 +52,7 @@ class MergeReplay:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         first = [[ranks.get(bytes([a, b]), NO_PAIR) for b in range(256)] for a in range(256)]
         self.first = np.array(first)
-        self.pairs: dict[tuple[int, int], int] = {}  # the rank of each pair of tokens met so far
+        self.pairs: dict[int, int] = {}  # the rank of each pair of tokens met so far
 
     def __call__(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece. A piece that is a token itself stays whole."""
@@ -97,7 +101,7 @@ class MergeReplay:
                 lowest = rank
                 if right >= 0:
                     before[right] = at
-                    both = (rank, tokens[right])
+                    both = rank << 32 | tokens[right]
                     new = known.get(both)
                     if new is None:
                         new = self.look(both)
@@ -110,7 +114,7 @@ class MergeReplay:
                             heappush(queue, new)
                         lowest = min(lowest, new)
                 if left >= 0:
-                    both = (tokens[left], rank)
+                    both = tokens[left] << 32 | rank
                     new = known.get(both)
                     if new is None:
                         new = self.look(both)
@@ -128,10 +132,10 @@ class MergeReplay:
                     break
         return tokens
 
-    def look(self, both: tuple[int, int]) -> int:
-        if len(self.pairs) > REMEMBERED:
+    def look(self, both: int) -> int:
+        if len(self.pairs) >= REMEMBERED_PAIRS:
             self.pairs.clear()
-        rank = self.pairs[both] = self.ranks.get(self.tokens[both[0]] + self.tokens[both[1]], NO_PAIR)
+        rank = self.pairs[both] = self.ranks.get(self.tokens[both >> 32] + self.tokens[both & 0xFFFFFFFF], NO_PAIR)
         return rank
 
 
@@ -145,7 +149,7 @@ def merge_encoder(path: str) -> ChunkEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         pieces = [[p.encode() for p in split(x)] for x in texts]
         distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
-        ids = dict(zip(distinct, replay(distinct)))
+        ids = dict(zip(distinct, chain.from_iterable(replay(distinct[k : k + PIECES]) for k in range(0, len(distinct), PIECES))))
         return [list(chain.from_iterable(map(ids.__getitem__, row))) for row in pieces]
 
     return ChunkEncoder(encode)
@@ -178,25 +182,21 @@ def encoded(texts: DataFrame, key: str, path: str) -> DataFrame:
     return rows.mapInArrow(encode, f"key {rows.schema[0].dataType.simpleString()}, ids binary").withColumnRenamed("key", key)
 
 
-def decoded(rows: DataFrame, key: str, path: str) -> DataFrame:
-    """``encoded`` undone, with digests: key, n_tokens, ids_sha256 and decoded_sha256 (lowercase hex)."""
+def round_trips(texts: DataFrame, key: str, path: str) -> DataFrame:
+    """Encode every ``text`` and decode its ids: key, n_tokens, ids_sha256 and decoded_sha256 (lowercase hex)."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = Decoder(path)
-        for batch in batches:
-            raw = [x.as_buffer() for x in batch.column(1)]
-            found = [np.frombuffer(x, "<u4") for x in raw]
-            columns = [
-                batch.column(0),
-                pa.array(map(len, found), pa.int64()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in raw]),
-                pa.array([hashlib.sha256(text_of(ids)).hexdigest() for ids in found]),
-            ]
-            yield pa.record_batch(columns, ["key", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, text_of = merge_encoder(path), Decoder(path)
+        for batch, data, bounds in batches_of(batches):
+            ids, cuts = encoder(data, bounds)
+            each = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            digests = [[hashlib.sha256(x).hexdigest() for x in rows] for rows in ((x.astype("<u4") for x in each), map(text_of, each))]
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(cuts)), *map(pa.array, digests)], names)
 
-    rows = rows.select(key, "ids")
+    names = ["key", "n_tokens", "ids_sha256", "decoded_sha256"]
+    rows = texts.select(key, "text")
     schema = f"key {rows.schema[0].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return rows.mapInArrow(decode, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(describe, schema).withColumnRenamed("key", key)
 
 
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,5 +206,4 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     the digest of the decoded bytes. Null and empty texts have no ids. Repeated
     rows stay; other columns are ignored.
     """
-    path = tokenizer_file(RANKS)
-    return decoded(encoded(documents(spark, tables), "doc_id", path), "doc_id", path)
+    return round_trips(documents(spark, tables), "doc_id", tokenizer_file(RANKS))

@@ -33,20 +33,28 @@ def measured(texts: DataFrame) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words of each ``text``; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    rows = texts.withColumns({"_words": F.array_remove(F.split(text, BLANKS), ""), "_lines": lines})
-    rows = rows.withColumns(
-        {
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "_windows": window_hashes("_words"),
-        }
-    )
+    columns = texts.columns
+    parts = {"_words": F.array_remove(F.split(text, BLANKS), ""), "_lines": lines, "_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))}
+    rows = once(texts, columns, parts)
+    rows = once(rows, [*columns, *parts], {"_windows": window_hashes("_words")})
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    rows = rows.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    return rows.withColumn("n_repeat_words", F.coalesce(repeated_words("_sorted"), F.lit(0)).cast("long")).drop("_words", "_lines", "_windows", "_sorted")
+    ordered = F.when(repeats, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+    rows = once(rows, [*columns, *parts], {"_sorted": ordered})
+    measures = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.col("_symbols"),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": F.coalesce(repeated_words("_sorted"), F.lit(0)),
+    }
+    return once(rows, columns, {name: x.cast("long") for name, x in measures.items()})
+
+
+def once(rows: DataFrame, columns: list[str], made: dict[str, Column]) -> DataFrame:
+    """``columns`` of the rows and ``made`` ones. A generated row holds the new values, so
+    that later filters and projections read them instead of working them out anew."""
+    return rows.select(*columns, F.inline(F.array(F.struct(*(x.alias(name) for name, x in made.items())))))
 
 
 def window_hashes(words: str) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; arrays with eight bytes for each of them stay small. A longer text is handled by itself.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)

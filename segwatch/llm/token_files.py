@@ -15,6 +15,7 @@ The last three are little-endian unsigned 32-bit numbers.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -152,31 +153,38 @@ def write_token_files(texts: DataFrame, key: str, tokenizer: str, end_id: int, p
     rows.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(shards, schema).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Per document of a file set: key, start (ids of all documents before it), ids (little-endian unsigned 32-bit)."""
+def placed_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards of a file set, each with ``before``: the number of ids in all earlier shards."""
     files = spark.read.parquet(path)
-    kind = files.schema["keys"].dataType.elementType.simpleString()
+    held = files.select("part", "number", F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x).alias("held"))
+    earlier = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    inside = held.withColumn("inside", F.sum("held").over(earlier))
+    parts = held.groupBy("part").agg(F.sum("held").alias("held"))  # a row for each writing task
+    across = parts.select("part", F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("across"))
+    before = inside.join(across, "part").select("part", "number", (F.coalesce("inside", F.lit(0)) + F.coalesce("across", F.lit(0))).alias("before"))
+    return files.join(before, ["part", "number"])
+
+
+def read_token_files(spark: SparkSession, path: str, key: str, ids: bool = True) -> DataFrame:
+    """Per document of a file set: key, start (ids of all documents before it),
+    n_tokens, ids_crc32 and, if asked for, the ids (little-endian unsigned 32-bit)."""
+    shards = placed_shards(spark, path)
+    kind = shards.schema["keys"].dataType.elementType.simpleString()
+    names = ["key", "start", "n_tokens", "ids_crc32", *["ids"] * ids]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, row in enumerate(batch.select(["part", "number", "counts", "first_rule", "rules", "spans", "symbols"]).to_pylist()):
-                ends = np.cumsum(row["counts"])
-                raw = memoryview(Shard(row).ids().astype("<u4").tobytes())
-                starts = ends - row["counts"]
-                ids = pa.array([raw[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary())
-                places = [np.full(len(ends), row[x], np.int32) for x in ("part", "number")]
-                yield pa.record_batch([batch.column("keys")[i].values, *map(pa.array, places), pa.array(starts), ids], ["key", "part", "number", "start", "ids"])
+            for i in range(len(batch)):
+                row = {x: batch.column(x)[i] for x in batch.schema.names}
+                counts = row["counts"].values.to_numpy()
+                ends = np.cumsum(counts)
+                raw = memoryview(Shard({x: row[x].as_py() for x in ("first_rule", "rules", "spans", "symbols")}).ids().astype("<u4").tobytes())
+                each = [raw[4 * a : 4 * b] for a, b in zip(ends - counts, ends)]
+                columns = [row["keys"].values, pa.array(row["before"].as_py() + ends - counts), pa.array(counts), pa.array(map(zlib.crc32, each), pa.int64())]
+                yield pa.record_batch([*columns, *[pa.array(each, pa.binary())] * ids], names)
 
-    held = files.select("part", "number", F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x).alias("held"))
-    inside = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    parts = held.groupBy("part").agg(F.sum("held").alias("all"))
-    across = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = held.withColumn("inside", F.coalesce(F.sum("held").over(inside), F.lit(0))).join(
-        parts.select("part", F.coalesce(F.sum("all").over(across), F.lit(0)).alias("across")), "part"
-    )
-    texts = files.mapInArrow(split, f"key {kind}, part int, number int, start long, ids binary")
-    starts = before.select("part", "number", (F.col("inside") + F.col("across")).alias("before"))
-    return texts.join(starts, ["part", "number"]).select(F.col("key").alias(key), (F.col("before") + F.col("start")).alias("start"), "ids")
+    schema = f"key {kind}, start long, n_tokens long, ids_crc32 long" + ", ids binary" * ids
+    return shards.mapInArrow(split, schema).withColumnRenamed("key", key)
 
 
 def file_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,5 +197,4 @@ def file_documents(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
     write_token_files(documents(spark, tables), "doc_id", tokenizer_file(VOCABULARY), END_ID, path)
-    rows = read_token_files(spark, path, "doc_id")
-    return rows.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, "doc_id", ids=False)
