@@ -45,13 +45,12 @@ def distinct_texts(texts: DataFrame, key: str) -> DataFrame:
 
     Copies of frequent texts go before the shuffle. Rows that are equal in text and key count as copies, too.
     """
-    columns = texts.columns
     digests = settled(texts.select(F.col(key).alias("key"), digest().alias("digest")))
-    winners = F.broadcast(settled(frequent(digests, "key")).select(F.col("digest").alias("_digest"), F.col("winner").alias("_winner")))
-    rows = texts.withColumn("_digest", digest()).join(winners, "_digest", "left")
-    rows = rows.where(F.col("_winner").isNull() | F.col(key).eqNullSafe(F.col("_winner")))
-    first = F.row_number().over(Window.partitionBy("_digest").orderBy(F.desc_nulls_last(key)))
-    return rows.withColumn("_place", first).where("_place = 1").select(*columns)
+    winners = F.broadcast(settled(frequent(digests, "key")).drop("group_size"))
+    rows = texts.select(F.struct("*").alias("row"), F.col(key).alias("key"), digest().alias("digest")).join(winners, "digest", "left")
+    rows = rows.where(F.col("winner").isNull() | F.col("key").eqNullSafe(F.col("winner")))
+    first = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc_nulls_last("key")))
+    return rows.withColumn("place", first).where("place = 1").select("row.*")
 
 
 def group_copies(spark: SparkSession, tables: str) -> DataFrame:

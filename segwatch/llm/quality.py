@@ -132,7 +132,8 @@ def judged(measures: DataFrame, allowed: DataFrame) -> DataFrame:
 def good_texts(texts: DataFrame) -> DataFrame:
     """The rows whose text passes, unchanged. ``texts`` has lang, source and text; its limits come from all its rows."""
     allowed = settled(limits(measured(texts.select("lang", "source", "text")).drop("text")))
-    return judged(measured(texts), allowed).where("kept").select(*texts.columns)
+    rows = measured(texts.select(F.struct("*").alias("row"), "lang", "source", "text"))
+    return judged(rows, allowed).where("kept").select("row.*")
 
 
 def judge_documents(spark: SparkSession, tables: str) -> DataFrame:

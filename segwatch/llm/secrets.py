@@ -109,18 +109,21 @@ def judged(found: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def secrets(texts: DataFrame, key: str, path: str) -> DataFrame:
-    """All candidates of all texts with ``probability`` and ``is_secret``."""
+    """All candidates of all texts with ``probability`` and ``is_secret``. The forest decides on those whose form and neighbours leave it open."""
     found = settled(candidates(texts, key, path))
     rows = features(labelled(found), common_words(texts))
-    return judged(rows, rows.where("label IS NOT NULL")).drop("features", "label")
+    rows = judged(rows, rows.where("label IS NOT NULL"))
+    return rows.withColumn("is_secret", F.coalesce(F.col("label") > 0, F.col("is_secret"))).drop("features", "label")
 
 
 def without_secrets(texts: DataFrame, key: str, path: str) -> DataFrame:
     """The same rows, with every secret in ``text`` replaced by ``REDACTED``."""
-    found = secrets(texts, key, path).where("is_secret").groupBy(F.col("key").alias("_key")).agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
-    rows = texts.join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
-    clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
-    return rows.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(*texts.columns)
+    longest_first = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
+    found = secrets(texts, key, path).where("is_secret").groupBy("key").agg(longest_first.alias("values"))
+    rows = texts.select(F.struct("*").alias("row"), F.col(key).alias("own"))
+    rows = rows.join(found, F.col("own").eqNullSafe(F.col("key")), "left")
+    clean = F.aggregate("values", F.col("row.text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    return rows.select(F.when(F.col("values").isNull(), F.col("row")).otherwise(F.col("row").withField("text", clean)).alias("row")).select("row.*")
 
 
 def scan_documents(spark: SparkSession, tables: str) -> DataFrame:

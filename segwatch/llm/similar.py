@@ -248,8 +248,8 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
 
 def one_of_each(texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
     """The rows whose key is the smallest of their component, unchanged. Rows that repeat such a key stay with it; so do rows without a key."""
-    others = similar_sets(texts, key, width, percent).where(F.col("component") < F.col(key)).select(F.col(key).alias("_key"))
-    return texts.join(others, texts[key] == others["_key"], "left_anti")
+    others = similar_sets(texts, key, width, percent).where(F.col("component") < F.col(key)).select(F.col(key).alias("key"))
+    return texts.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(others, "key", "left_anti").select("row.*")
 
 
 def unconnected(members: DataFrame, links: DataFrame, percent: int) -> DataFrame:

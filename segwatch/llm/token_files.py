@@ -55,8 +55,9 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS, least: int
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> (np.uint64(64) - COUNTERS)).astype(np.int64)
         uses = np.bincount(slots, minlength=1 << int(COUNTERS))[slots]
         picked = uses >= least
-        picked[1:] &= uses[1:] > uses[:-1]
-        picked[:-1] &= uses[:-1] >= uses[1:]
+        rank = (uses << int(COUNTERS)) + slots  # pairs of equal use are told apart by their slots
+        picked[1:] &= rank[1:] > rank[:-1]
+        picked[:-1] &= rank[:-1] >= rank[1:]
         at = np.flatnonzero(picked)
         distinct, rule, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
         good = count >= least
