@@ -86,6 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         from segwatch.sources.topics import file_stream, kafka_stream
         from segwatch.streaming.ingest import start_detection_ingest, start_quarantine
+        from segwatch.streaming.service import wait_for_first
 
         def source():
             if args.servers and not args.source_folder:
@@ -97,8 +98,11 @@ def main(argv: list[str] | None = None) -> None:
             start_detection_ingest(source(), args.table, f"{root}/detection_ingest", available_now=args.available_now),
             start_quarantine(source(), args.quarantine, f"{root}/quarantine", available_now=args.available_now),
         ]
-        for q in queries:
-            q.awaitTermination()
+        if args.available_now:
+            for q in queries:
+                q.awaitTermination()
+        else:
+            wait_for_first(queries)
     elif args.command == "dashboard":
         from segwatch.sources.topics import file_stream, kafka_stream
         from segwatch.streaming.dashboard import start_dashboard_feed

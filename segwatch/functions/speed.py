@@ -52,17 +52,13 @@ def assessed_columns(segment: Segment = DEFAULT_SEGMENT, ts_a: str = "ts_ms_a",
     }
 
 
-def _exact_quotient(x: Column, y: Column) -> Column:
-    """x / y for integral x divisible by y, without floating point."""
-    return (x.cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast("long")
-
-
 def half_up_div(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half away from zero to a whole number,
-    in exact integer arithmetic (integral arguments, positive denominator)."""
-    x = F.abs(numerator).cast("long") * 2 + denominator
-    y = denominator.cast("long") * 2
-    return F.signum(numerator).cast("long") * _exact_quotient(x - F.pmod(x, y), y)
+    """numerator / denominator rounded half away from zero to a whole number, in
+    exact decimal arithmetic (whole arguments of up to 30 digits, positive denominator)."""
+    x = F.abs(numerator).cast("decimal(32,0)") * 2 + denominator.cast("decimal(32,0)")
+    y = (denominator.cast("decimal(32,0)") * 2).cast("decimal(33,0)")
+    quotient = ((x - F.pmod(x, y)).cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast("decimal(32,0)")
+    return F.when(numerator < 0, -quotient).otherwise(quotient)
 
 
 def compliance_pct(pairs: Column, violations: Column) -> Column:
@@ -71,9 +67,14 @@ def compliance_pct(pairs: Column, violations: Column) -> Column:
     return half_up_div((p - violations) * 1000, p).cast("double") / 10.0
 
 
+#: Sums take any speed beyond this as this one, so that no single message can stop a job.
+SPEED_BOUND = 1e15
+
+
 def tenths(speed: Column) -> Column:
-    """A one-decimal speed as a whole number of tenths."""
-    return F.round(speed * 10.0).cast("long")
+    """A one-decimal speed as a whole number of tenths, as a decimal whose sums don't overflow."""
+    bounded = F.least(F.greatest(speed, F.lit(-SPEED_BOUND)), F.lit(SPEED_BOUND))
+    return F.round(bounded * 10.0).cast("decimal(18,0)")
 
 
 def mean_of_tenths(sum_tenths: Column, count: Column) -> Column:

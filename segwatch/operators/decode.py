@@ -8,8 +8,9 @@ without a non-null plate carry no detection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segwatch.functions.time import event_time
 from segwatch.schemas import DETECTION
@@ -24,15 +25,31 @@ def distinct_messages(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) -
     return messages.dropDuplicates(id_columns)
 
 
-def is_json_object(text) -> F.Column:
-    """True when the text is a JSON object. (``from_json`` alone cannot tell:
-    it returns a struct of nulls for malformed text.)"""
-    return F.json_object_keys(text).isNotNull()
+# JSON as the standard defines it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parsed_payload(value_col: str = "value"):
-    """The payload struct; all fields null when the value is not a JSON object."""
-    return F.from_json(F.col(value_col).cast("string"), DETECTION)
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The members of a text that is one JSON object and nothing else, as a struct
+    with the fields of ``schema``; null for any other text.
+
+    A parser stops at the end of the first value and ignores what follows. So
+    the text is parsed as the first of two array elements, and must be exactly that.
+    """
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.BooleanType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), elements, STRICT)
+    whole = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"])
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else."""
+    return json_object(text, T.StructType()).isNotNull()
+
+
+def parsed_payload(value_col: str = "value") -> Column:
+    """The detection payload; null when the value is not a JSON object."""
+    return json_object(F.col(value_col).cast("string"), DETECTION)
 
 
 def decode_detections(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -57,25 +74,13 @@ def decode_detections(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     )
 
 
-def spread_by_id(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) -> DataFrame:
-    """Hash-partition by message id when the input has fewer partitions than
-    the cluster has cores (a few large unsplittable files), so that decoding
-    runs on every core; the later de-duplication by id then needs no further
-    shuffle. Inputs that already split finely are left as they are."""
-    target = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < target:
-        return messages.repartition(target, *id_columns)
-    return messages
-
-
 def detections(messages: DataFrame) -> DataFrame:
     """The detections table of an archived topic: distinct messages, decoded.
 
-    Decoding runs before the de-duplicating shuffle (unless the input is too
-    coarse to decode in parallel) so that only the small decoded columns cross
-    the network, never the raw payloads.
+    Decoding runs before the de-duplicating shuffle, so that only the small
+    decoded columns cross the network, never the raw payloads.
     """
-    decoded = decode_detections(spread_by_id(messages), keep=("topic", "partition", "offset", "timestamp"))
+    decoded = decode_detections(messages, keep=("topic", "partition", "offset", "timestamp"))
     return distinct_messages(decoded).drop("topic")
 
 
@@ -88,12 +93,11 @@ def rejection_reason(messages: DataFrame, sensors: tuple[str, ...] = ("A", "B"))
     """
     # Parsed once into a generated column, so a filter on the reason is not
     # pushed back into the parse (see decode_detections).
-    parsed = F.struct(parsed_payload().alias("p"), is_json_object(F.col("value").cast("string")).alias("obj"))
-    g = messages.withColumn("_g", F.explode(F.array(parsed)))
-    d = F.col("_g.p")
+    g = messages.withColumn("_g", F.explode(F.array(parsed_payload())))
+    d = F.col("_g")
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
-        .when(~F.col("_g.obj"), F.lit("not_json"))
+        .when(d.isNull(), F.lit("not_json"))
         .when(d["plate"].isNull(), F.lit("no_plate"))
         .when(~F.coalesce(d["radar_id"].isin(*sensors), F.lit(False)), F.lit("bad_sensor"))
         .when(event_time(d["ts_ms"]).isNull(), F.lit("bad_time"))

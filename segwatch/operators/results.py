@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from segwatch.config import COMPLIANCE_TARGET_PCT, DEFAULT_SEGMENT
 from segwatch.functions.speed import compliance_pct, mean_of_tenths, tenths
-from segwatch.operators.decode import distinct_messages, is_json_object
+from segwatch.operators.decode import distinct_messages, json_object
 from segwatch.schemas import VEHICLE, VIOLATION, WINDOW_COUNT
 
 RESULT_TOPICS = {"all_vehicles": VEHICLE, "violations": VIOLATION, "traffic_stats": WINDOW_COUNT}
@@ -50,15 +50,30 @@ def replay(messages: DataFrame, topics=tuple(RESULT_TOPICS)) -> DataFrame:
     )
 
 
+def result_members(text: Column, schema: T.StructType) -> Column:
+    """The members of a result message as a struct; null when the text is not a
+    JSON object. A member of another JSON type than its field is null."""
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema.fields])
+
+    def member(d: Column, f: T.StructField) -> Column:
+        if f.dataType != T.StringType():
+            return d[f.name]
+        return F.when(F.schema_of_variant(d[f.name]) == "STRING", d[f.name].cast("string"))
+
+    return F.get(F.transform(F.array(json_object(text, typed)), lambda d: F.when(d.isNotNull(), F.struct(*(member(d, f).alias(f.name) for f in schema.fields)))), F.lit(0))
+
+
 def decode_topic(replayed: DataFrame, topic: str, schema: T.StructType | None = None) -> DataFrame:
     """Typed rows of one topic: partition, offset, received_at, then the payload
     fields. Values that are not JSON objects give no row; missing or mistyped
     members give null."""
     schema = schema or RESULT_TOPICS[topic]
-    d = F.from_json(F.col("value"), schema).alias("d")
+    # A generated column, so that the filter on it doesn't parse every value twice.
+    d = F.explode(F.array(result_members(F.col("value"), schema))).alias("d")
     return (
-        replayed.where((F.col("topic") == topic) & is_json_object(F.col("value")))
+        replayed.where(F.col("topic") == topic)
         .select("partition", "offset", "received_at", d)
+        .where(F.col("d").isNotNull())
         .select("partition", "offset", "received_at", *[F.col(f"d.{f.name}").alias(f.name) for f in schema.fields])
     )
 
@@ -111,8 +126,9 @@ def alert_flags(figures: DataFrame, limit_kmh: float = DEFAULT_SEGMENT.limit_kmh
 
 
 def one_decimal_text(x: Column) -> Column:
-    """A number with exactly one decimal, half up, no grouping or exponent."""
-    return x.cast("decimal(38,1)").cast("string")
+    """A number with exactly one decimal, half up, no grouping or exponent; one
+    beyond 37 digits keeps the text of a double."""
+    return F.coalesce(x.try_cast("decimal(38,1)").cast("string"), x.cast("string"))
 
 
 def merge_window_updates(updates: DataFrame) -> DataFrame:

@@ -156,8 +156,8 @@ def kpi_independent_tails(
     )
     moving = F.col("tail_speed").isNotNull() & (F.col("tail_speed") != 0)
     agg = rows.agg(
-        F.least(F.sum("is_pair"), F.lit(pairs_cap)).cast("long").alias("pairs"),
-        F.least(F.sum("is_violation"), F.lit(violations_cap)).cast("long").alias("violations"),
+        F.least(F.coalesce(F.sum("is_pair"), F.lit(0)), F.lit(pairs_cap)).cast("long").alias("pairs"),
+        F.least(F.coalesce(F.sum("is_violation"), F.lit(0)), F.lit(violations_cap)).cast("long").alias("violations"),
         F.sum(F.when(moving, tenths(F.col("tail_speed")))).alias("_tenths"),
         F.count_if(moving).alias("_moving"),
         F.max(F.when(moving, F.col("tail_speed"))).alias("_max"),
@@ -196,7 +196,7 @@ def display_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 def result_audit(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """Each archived pair message checked against the speed, violation and fine rules."""
     pairs = vehicle_results(spark, base_dir)
-    gap = F.col("ts_ms_b") - F.col("ts_ms_a")
+    gap = F.try_subtract("ts_ms_b", "ts_ms_a")
     valid = gap.isNotNull() & (gap > 0) & (gap <= segment.max_transit_ms)
     expected = {f"expected_{k}": F.when(valid, v) for k, v in assessed_columns(segment).items()}
     names = {
@@ -264,7 +264,9 @@ def export_violations_csv(rows: DataFrame, out_dir: str, now: datetime | None =
     header line and no index, named violations_<YYYYmmdd_HHMMSS>. Returns the folder."""
     stamp = (now or datetime.now(timezone.utc)).strftime("%Y%m%d_%H%M%S")
     path = f"{out_dir.rstrip('/')}/violations_{stamp}"
-    labelled(rows, VIOLATION_LABELS).write.mode("error").option("header", True).option("encoding", "UTF-8").csv(path)
+    # Text stays as it is: blanks are kept and quotes are doubled, as CSV readers expect.
+    as_is = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "encoding": "UTF-8"}
+    labelled(rows, VIOLATION_LABELS).write.mode("error").options(header=True, **as_is).csv(path)
     return path
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segwatch.config import DEFAULT_SEGMENT, Segment
 from segwatch.functions.time import MS_PER_SECOND, to_millis, utc_day, utc_hour_of_day
-from segwatch.operators.decode import detections, distinct_messages, rejection_reason, spread_by_id
+from segwatch.operators.decode import detections, distinct_messages, rejection_reason
 from segwatch.operators.scan import balanced_chunks, exclusive_running_max, previous_value
 from segwatch.operators.sketches import frequent_items
 from segwatch.sources.tables import radar_messages
@@ -60,7 +60,7 @@ def rejected_messages(spark: SparkSession, base_dir: str, segment: Segment = DEF
     Columns: partition, offset, reason, value (UTF-8 text).
     """
     msgs = rejection_reason(
-        spread_by_id(radar_messages(spark, base_dir).select("topic", "partition", "offset", "value")),
+        radar_messages(spark, base_dir).select("topic", "partition", "offset", "value"),
         sensors=(segment.entry_sensor, segment.exit_sensor),
     ).where(F.col("reason").isNotNull())
     return distinct_messages(msgs).select(

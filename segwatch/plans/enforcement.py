@@ -22,8 +22,6 @@ from segwatch.schemas import PAIR_COLUMNS, VIOLATION_COLUMNS
 from segwatch.sources.tables import fine_bands, radar_messages
 from segwatch.sources.topics import encode_for_topic
 
-# Largest tariff table that is broadcast to every task.
-MAX_TARIFF_ROWS = 10_000
 
 
 def assessed(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT, extra=()) -> DataFrame:
@@ -100,14 +98,14 @@ def apply_tariff(viol: DataFrame, bands: DataFrame) -> DataFrame:
     """Each violation with the band whose lower bound is the largest one strictly
     below its excess (null if none) and that band's fine (0 if none).
 
-    The tariff is a small dimension table; its size is checked before it is
-    broadcast to every task, so the join is a map-side lookup."""
-    n = bands.count()
-    if n > MAX_TARIFF_ROWS:
-        raise ValueError(f"tariff has {n} rows; at most {MAX_TARIFF_ROWS} are supported")
-    t = F.broadcast(tariff_intervals(bands))
-    cond = (F.col("excess_kmh") > F.col("lower")) & (F.col("upper").isNull() | (F.col("excess_kmh") <= F.col("upper")))
-    return viol.join(t, cond, "left").withColumn("fine_eur", F.coalesce("tariff_fine_eur", F.lit(0)).cast("int"))
+    Excess has one decimal, so it takes few distinct values; each is matched with
+    the tariff once, and the violations join the matches on equality.
+    """
+    excess = viol.select("excess_kmh").where(F.col("excess_kmh").isNotNull()).distinct()
+    below = F.col("excess_kmh") > F.col("lower")
+    bounds = tariff_intervals(bands)
+    found = excess.join(bounds, below & (F.col("upper").isNull() | (F.col("excess_kmh") <= F.col("upper")))).select("excess_kmh", "band", "tariff_fine_eur")
+    return viol.join(found, "excess_kmh", "left").withColumn("fine_eur", F.coalesce("tariff_fine_eur", F.lit(0)).cast("int"))
 
 
 def fines_with_tariff(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:

@@ -60,7 +60,7 @@ class DashboardFeed:
             "topic", "partition", "offset", F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("value")
         )
         pairs = decode_topic(replayed, self.topic).select(*STATE_COLUMNS)
-        batch_last = replayed.where(F.col("topic") == self.topic).agg(F.max("received_at")).first()[0]
+        batch_last = pairs.agg(F.max("received_at")).first()[0]
         before = self._state_before(batch_id)
         last_pair_at = batch_last
         seen = batch_last is not None
@@ -71,7 +71,8 @@ class DashboardFeed:
                     last_pair_at = meta["last_pair_at"]
                 seen = seen or bool(meta["seen"])
             pairs = pairs.unionByName(before.where(F.col("partition").isNotNull()).select(*STATE_COLUMNS))
-        kept = pairs.orderBy(*newest_pairs_first()).limit(self.retain).cache()
+        # A message that was delivered again has the position of its first delivery.
+        kept = pairs.dropDuplicates(["partition", "offset"]).orderBy(*newest_pairs_first()).limit(self.retain).cache()
         # One extra row without a message position carries the feed's scalars.
         header = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in kept.schema.fields])
         state = (

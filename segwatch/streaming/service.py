@@ -7,6 +7,7 @@ service returns when any query stops (a failure or a bounded run ending).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -72,6 +73,26 @@ def start_service(
     ]
 
 
+def wait_for_first(queries: list[StreamingQuery]) -> None:
+    """Wait until one of the queries stops, whatever else runs or has ended in the session; then stop the others and raise its failure."""
+    try:
+        while all(q.isActive for q in queries):
+            time.sleep(0.5)
+    finally:
+        stop_all(queries)
+
+
+def stop_all(queries: list[StreamingQuery]) -> None:
+    """Stop what still runs, and raise the failure of a query that had ended by itself."""
+    failures = [q.exception() for q in queries if not q.isActive]
+    for q in queries:
+        if q.isActive:
+            q.stop()
+    for failure in failures:
+        if failure is not None:
+            raise failure
+
+
 def run_service(
     spark: SparkSession,
     source: Callable[[], DataFrame],
@@ -84,19 +105,14 @@ def run_service(
     With ``available_now`` every query drains what is available and the call
     returns once all have finished."""
     queries = start_service(spark, source, layout, segment, settings, available_now)
+    if not available_now:
+        wait_for_first(queries)
+        return queries
     try:
-        if available_now:
-            for q in queries:
-                q.awaitTermination()
-        else:
-            spark.streams.awaitAnyTermination()
-    finally:
         for q in queries:
-            if q.isActive:
-                q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+            q.awaitTermination()
+    finally:
+        stop_all(queries)
     return queries
 
 

@@ -2,8 +2,9 @@
 
 A folder sink holds message rows (key, value) as Parquet. Append-mode folder
 sinks are committed exactly once per micro-batch through the sink's own log;
-per-batch writers overwrite one ``batch_id=<n>`` folder per batch, so a
-replayed batch replaces its earlier attempt instead of adding to it.
+per-batch writers overwrite one ``query=<id>/batch_id=<n>`` folder per batch, so a
+replayed batch replaces its earlier attempt instead of adding to it. The id belongs to
+the checkpoint: a query with a new one counts its batches anew and adds to what is there.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ class TopicSink:
                 .save()
             )
             return
-        messages.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        query = messages.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        messages.write.mode("overwrite").parquet(f"{self.folder}/query={query}/batch_id={batch_id}")
 
 
 def read_folder_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ micro-batch of changes is published and upserted into ``WindowCountTable``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,62 +42,48 @@ def window_count_stream(
 class WindowCountTable:
     """Final window counts, keyed by window_start, kept in a Parquet folder.
 
-    ``upsert`` writes the batch's rows under ``batches/batch_id=<n>``
-    (overwriting an earlier attempt of the same batch). ``read`` merges the
-    newest snapshot with the batches written after it: the largest count and
-    the largest end per window. Updates only raise counts, so the merge is the
-    same in any batch order, and replaying a batch changes nothing.
-    ``compact`` writes the merged content as ``snapshots/upto=<n>``, so reads
-    stay proportional to the table, not to the number of batches merged.
+    ``upsert`` adds the batch's rows as a part of their own; ``read`` takes the
+    largest count and the largest end of each window over all parts. Updates only
+    raise counts, so batches may come in any order, again, or from a query with
+    a new checkpoint. ``compact`` replaces the parts that this object wrote by a
+    single one, so that reads stay proportional to the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.written: list[str] = []
 
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        merged = (
-            updates.where(F.col("window_start").isNotNull())
-            .groupBy("window_start")
-            .agg(F.max("window_end").alias("window_end"), F.max("vehicles_at_a").alias("vehicles_at_a"))
-        )
-        merged.write.mode("overwrite").parquet(f"{self.folder}/batches/batch_id={batch_id}")
+    def _add(self, rows: DataFrame) -> str:
+        part = f"{self.folder}/part={uuid.uuid4().hex}"
+        largest_per_window(rows).write.parquet(part)
+        return part
 
-    def _latest_snapshot(self):
-        try:
-            snaps = self.spark.read.parquet(f"{self.folder}/snapshots")
-        except AnalysisException:
-            return None, None
-        upto = snaps.agg(F.max("upto")).first()[0]
-        return upto, self.spark.read.parquet(f"{self.folder}/snapshots/upto={upto}")
+    def upsert(self, updates: DataFrame) -> None:
+        self.written.append(self._add(updates.where(F.col("window_start").isNotNull())))
 
     def read(self) -> DataFrame:
-        upto, snapshot = self._latest_snapshot()
-        parts = [] if snapshot is None else [snapshot.select("window_start", "window_end", "vehicles_at_a")]
         try:
-            batches = self.spark.read.parquet(f"{self.folder}/batches")
-            if upto is not None:
-                batches = batches.where(F.col("batch_id") > upto)
-            parts.append(batches.select("window_start", "window_end", "vehicles_at_a"))
+            parts = self.spark.read.parquet(self.folder)
         except AnalysisException:
-            pass
-        if not parts:
             return self.spark.createDataFrame([], WINDOW_COUNT)
-        stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return stored.groupBy("window_start").agg(
-            F.max("window_end").alias("window_end"), F.max("vehicles_at_a").alias("vehicles_at_a")
-        )
+        return largest_per_window(parts)
 
-    def compact(self) -> int | None:
-        """Write the current content as a snapshot up to the newest batch; returns that batch id."""
-        try:
-            newest = self.spark.read.parquet(f"{self.folder}/batches").agg(F.max("batch_id")).first()[0]
-        except AnalysisException:
-            return None
-        if newest is None:
-            return None
-        self.read().write.mode("overwrite").parquet(f"{self.folder}/snapshots/upto={newest}")
-        return newest
+    def compact(self) -> None:
+        """Merge this object's parts. The merged part is complete before the others
+        go, so that a failure in between leaves rows twice, which changes nothing."""
+        if len(self.written) < 2:
+            return
+        merged = self._add(self.spark.read.parquet(*self.written))
+        context = self.spark.sparkContext
+        for part in self.written:
+            path = context._jvm.org.apache.hadoop.fs.Path(part)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        self.written = [merged]
+
+
+def largest_per_window(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(F.max("window_end").alias("window_end"), F.max("vehicles_at_a").alias("vehicles_at_a"))
 
 
 class ChangelogWriter:
@@ -112,7 +100,7 @@ class ChangelogWriter:
         try:
             self.sink.write_batch(encode_for_topic(changed, None, [f.name for f in WINDOW_COUNT.fields]), batch_id)
             if self.table is not None:
-                self.table.upsert(changed, batch_id)
+                self.table.upsert(changed)
                 if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
                     self.table.compact()
         finally:

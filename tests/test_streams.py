@@ -1,5 +1,6 @@
 """Live jobs over small files written by the tests."""
 
+import threading
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from segwatch.operators.enforcement import assessed_pairs_from_messages
 from segwatch.schemas import VEHICLE, WINDOW_COUNT
 from segwatch.sources.topics import file_stream
 from segwatch.streaming.pairs import start_vehicle_stream
-from segwatch.streaming.service import dropped_late_rows
+from segwatch.streaming.service import ServiceLayout, dropped_late_rows, start_service, wait_for_first
 from segwatch.streaming.sinks import TopicSink
 from segwatch.streaming.windows import WindowCountTable, read_changelog, start_window_stream
 from tests.helpers import T0, detection, golden_messages, messages
@@ -93,19 +94,45 @@ def test_window_counts_update_and_resume(spark, scratch):
     assert final == {"00:00:00": 3, "00:00:30": 2, "00:01:30": 1}
 
 
-def test_window_table_upsert_is_idempotent(spark, scratch):
+def test_window_table_keeps_the_largest_counts_in_any_order(spark, scratch):
     table = WindowCountTable(spark, f"{scratch}/table")
     a = spark.createDataFrame([("w1", "e1", 2), ("w2", "e2", 1)], WINDOW_COUNT)
     b = spark.createDataFrame([("w1", "e1", 1), ("w2", "e2", 4)], WINDOW_COUNT)
-    table.upsert(a, 0)
-    table.upsert(b, 1)
-    table.upsert(a, 0)
+    for batch in (a, b, a):
+        table.upsert(batch)
     assert {r.window_start: r.vehicles_at_a for r in table.read().collect()} == {"w1": 2, "w2": 4}
-    assert table.compact() == 1
-    c = spark.createDataFrame([("w3", "e3", 7), ("w1", "e1", 3)], WINDOW_COUNT)
-    table.upsert(c, 2)
-    table.upsert(b, 1)
-    assert {r.window_start: r.vehicles_at_a for r in table.read().collect()} == {"w1": 3, "w2": 4, "w3": 7}
+    table.compact()
+    # A query with a new checkpoint brings a late batch after the others were merged.
+    later = WindowCountTable(spark, f"{scratch}/table")
+    later.upsert(spark.createDataFrame([("w3", "e3", 7), ("w1", "e1", 3)], WINDOW_COUNT))
+    later.upsert(b)
+    later.compact()
+    table.compact()
+    assert {r.window_start: r.vehicles_at_a for r in later.read().collect()} == {"w1": 3, "w2": 4, "w3": 7}
+
+
+def test_new_checkpoint_adds_to_published_updates(spark, scratch):
+    feed, sink = f"{scratch}/feed", TopicSink("traffic_stats", folder=f"{scratch}/stats")
+    land(messages(spark, [detection("W1", "A", T0)]), feed)
+    start_window_stream(file_stream(spark, feed, 1), sink, f"{scratch}/first", available_now=True).awaitTermination()
+    land(messages(spark, [detection("W2", "A", T0)], start_offset=1), feed)
+    start_window_stream(file_stream(spark, feed), sink, f"{scratch}/second", available_now=True).awaitTermination()
+    assert sorted(r.vehicles_at_a for r in read_changelog(spark, sink.folder).collect()) == [1, 2]
+
+
+def test_service_outlives_earlier_queries_and_stops_together(spark, scratch):
+    feed = f"{scratch}/feed"
+    land(golden_messages(spark), feed)
+    start_vehicle_stream(file_stream(spark, feed), TopicSink("old", folder=f"{scratch}/old"), f"{scratch}/old-ckpt", available_now=True).awaitTermination()
+    layout = ServiceLayout(checkpoint_root=f"{scratch}/ckpt", output_root=f"{scratch}/out")
+    queries = start_service(spark, lambda: file_stream(spark, feed), layout)
+    waiting = threading.Thread(target=wait_for_first, args=(queries,), daemon=True)
+    waiting.start()
+    waiting.join(4)
+    assert waiting.is_alive() and all(q.isActive for q in queries)
+    queries[1].stop()
+    waiting.join(60)
+    assert not waiting.is_alive() and not any(q.isActive for q in queries)
 
 
 def test_violations_derived_from_published_pairs(spark, scratch):
