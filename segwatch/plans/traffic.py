@@ -55,6 +55,9 @@ def daily_peak_windows(spark: SparkSession, base_dir: str, segment: Segment = DE
     )
 
 
+MS_PER_WEEK = 7 * MS_PER_DAY
+
+
 def hourly_entry_counts(dets: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """(hour_ms, entries) for every hour holding at least one entry."""
     return (
@@ -64,63 +67,57 @@ def hourly_entry_counts(dets: DataFrame, segment: Segment = DEFAULT_SEGMENT) ->
     )
 
 
-def seasonal_profile(hourly: DataFrame, history_weeks: int | None = None) -> DataFrame:
-    """Mean entries per (weekday, hour of day) over the observed span, counting
-    hours without traffic as zero. Returns (slot, mean_entries, observed_hours).
-
-    The calendar of hours is generated from the span of the data (one row per
-    hour), so it grows with the time covered, not with the number of rows.
-    """
-    bounds = hourly.agg(F.min("hour_ms").alias("lo"), F.max("hour_ms").alias("hi"))
-    if history_weeks:
-        bounds = bounds.withColumn("lo", F.greatest("lo", F.col("hi") - history_weeks * 7 * MS_PER_DAY + MS_PER_HOUR))
-    calendar = bounds.select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(MS_PER_HOUR).cast("long"))).alias("hour_ms")
-    )
-    filled = calendar.join(hourly, "hour_ms", "left").fillna(0, ["entries"])
-    return filled.groupBy(week_slot("hour_ms").alias("slot")).agg(
-        F.avg("entries").alias("mean_entries"), F.count(F.lit(1)).alias("observed_hours")
-    )
-
-
 def week_slot(hour_ms) -> F.Column:
     """Hour of the week, 0 to 167, counted from Thursday 00:00 UTC (the epoch's weekday)."""
     return F.pmod(F.floor(F.col(hour_ms) / MS_PER_HOUR), F.lit(168)).cast("int")
 
 
 def traffic_volume_forecast(
-    spark: SparkSession, base_dir: str, days: int = 7, history_weeks: int | None = 8, segment: Segment = DEFAULT_SEGMENT
+    spark: SparkSession, base_dir: str, days: int = 7, half_life_weeks: float = 4.0, segment: Segment = DEFAULT_SEGMENT
 ) -> DataFrame:
     """Forecast entries per hour for the ``days`` after the last observed hour.
 
-    The model is the weekly profile: the mean count of the same hour of the
-    week over the last ``history_weeks`` weeks (all history when None),
-    counting empty hours as zero. Columns: hour_start (UTC text), hour_ms,
-    forecast_entries, observed_hours (how many past hours back the estimate).
+    The model is the weekly profile over all history; a week counts half as much
+    as one ``half_life_weeks`` later. An event time after its message was sent is
+    a wrong clock and doesn't move the last hour. Columns: hour_start (UTC text), hour_ms,
+    forecast_entries, observed_hours (past hours with traffic that back the estimate).
+    """
+    found = detection_table(spark, base_dir)
+    possible = entry_detections(found, segment).where(F.col("ts_ms") <= F.unix_millis("timestamp"))
+    last = possible.agg((F.floor(F.max("ts_ms") / MS_PER_HOUR) * MS_PER_HOUR).cast("long")).first()[0]
+    return forecast_hourly(hourly_entry_counts(found, segment), days, half_life_weeks, last)
+
+
+def forecast_hourly(hourly: DataFrame, days: int = 7, half_life_weeks: float = 4.0, last_hour_ms: int | None = None) -> DataFrame:
+    """Forecast (hour_start, hour_ms, forecast_entries, observed_hours) for the ``days`` after
+    the last hour of ``hourly`` (hour_ms, entries), or after the one given; later hours are left out.
+
+    Hours without traffic count as zero. Their weights need no rows: the weights
+    of all weeks back to the first hour are a geometric series, so a single event
+    from decades ago neither costs anything nor changes the estimate.
     """
-    hourly = hourly_entry_counts(detection_table(spark, base_dir), segment)
-    return forecast_hourly(hourly, days, history_weeks)
-
-
-def forecast_hourly(hourly: DataFrame, days: int = 7, history_weeks: int | None = 8) -> DataFrame:
-    """Forecast (hour_start, hour_ms, forecast_entries, observed_hours) for the
-    ``days`` after the last hour of ``hourly`` (hour_ms, entries)."""
-    profile = seasonal_profile(hourly, history_weeks)
-    last = hourly.agg(F.max("hour_ms").alias("hi"))
-    future = last.select(
-        F.explode(
-            F.sequence(
-                F.col("hi") + MS_PER_HOUR, F.col("hi") + days * MS_PER_DAY, F.lit(MS_PER_HOUR).cast("long")
-            )
-        ).alias("hour_ms")
+    end = F.lit(last_hour_ms).cast("long") if last_hour_ms is not None else F.col("newest")
+    span = hourly.agg(F.min("hour_ms").alias("first"), F.max("hour_ms").alias("newest")).select("first", end.alias("last"))
+    future = span.select(
+        "first",
+        "last",
+        F.explode(F.sequence(F.col("last") + MS_PER_HOUR, F.col("last") + days * MS_PER_DAY, F.lit(MS_PER_HOUR).cast("long"))).alias("hour_ms"),
+    )
+    keep = 0.5 ** (1 / half_life_weeks)
+    weeks_ago = F.floor((F.col("last") - F.col("hour_ms")) / MS_PER_WEEK)
+    past = hourly.join(F.broadcast(span), F.col("hour_ms") <= F.col("last"))  # one row
+    profile = past.groupBy(week_slot("hour_ms").alias("slot")).agg(
+        F.sum(F.pow(F.lit(keep), weeks_ago) * F.col("entries")).alias("weighted"), F.count(F.lit(1)).alias("observed_hours")
     )
-    # The profile has at most 168 rows, one per hour of the week.
+    # How often the same hour of the week has come since the first hour.
+    weeks = F.floor((F.col("last") - F.col("first") - F.pmod(F.col("last") - F.col("hour_ms"), F.lit(MS_PER_WEEK))) / MS_PER_WEEK) + 1
+    weights = (1 - F.pow(F.lit(keep), F.greatest(weeks, F.lit(1)))) / (1 - keep)
     return (
-        future.join(F.broadcast(profile), week_slot("hour_ms") == F.col("slot"), "left")
+        future.join(F.broadcast(profile), week_slot("hour_ms") == F.col("slot"), "left")  # 168 rows at most
         .select(
             utc_text("hour_ms").alias("hour_start"),
             "hour_ms",
-            F.coalesce("mean_entries", F.lit(0.0)).alias("forecast_entries"),
+            F.coalesce(F.col("weighted") / weights, F.lit(0.0)).alias("forecast_entries"),
             F.coalesce("observed_hours", F.lit(0)).cast("long").alias("observed_hours"),
         )
     )

@@ -52,7 +52,7 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, data_root):
     end = hourly.agg(F.max("hour_ms")).first()[0]
     cutoff = end - WEEK
     train = hourly.where(F.col("hour_ms") <= cutoff)
-    forecast = forecast_hourly(train, days=7, history_weeks=8)
+    forecast = forecast_hourly(train, days=7)
     actual = forecast.select("hour_ms").join(hourly, "hour_ms", "left").fillna(0, ["entries"])
     flat = train.agg(F.sum("entries")).first()[0] / ((cutoff - train.agg(F.min("hour_ms")).first()[0]) / 3_600_000 + 1)
     scored = forecast.join(actual, "hour_ms").select(
@@ -63,6 +63,25 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, data_root):
     assert scored.model <= scored.flat, scored
 
 
+def test_forecast_takes_all_history_and_withstands_wrong_clocks(spark):
+    hour = 3_600_000
+    now = 2_900 * WEEK
+    steady = [(now - w * WEEK, 10) for w in range(30)]  # the same hour of 30 weeks
+
+    def next_week(rows, last=None):
+        made = forecast_hourly(spark.createDataFrame(rows, "hour_ms long, entries long"), days=7, last_hour_ms=last)
+        return {r.hour_ms: r.forecast_entries for r in made.collect()}
+
+    plain = next_week(steady)
+    assert abs(plain[now + WEEK] - 10) < 1e-9 and plain[now + hour] == 0
+    # One event from 1970 and one from the far future.
+    wrong = next_week([*steady, (5 * hour, 1), (now + 900 * WEEK, 1)], last=now)
+    assert abs(wrong[now + WEEK] - 10) < 0.1 and len(wrong) == 168
+    # Old weeks count, but less than new ones.
+    older = next_week([(now - w * WEEK, 10 if w < 10 else 100) for w in range(30)])[now + WEEK]
+    assert 10 < older < 55
+
+
 def test_forecast_job_shape(spark, data_root):
     df = traffic_volume_forecast(spark, f"{data_root}/sf0.001", days=2)
     rows = df.collect()
