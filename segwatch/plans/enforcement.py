@@ -16,7 +16,7 @@ from segwatch.operators.enforcement import (
     violations,
 )
 from segwatch.operators.matching import lifo_matches
-from segwatch.operators.pairing import pair_detections
+from segwatch.operators.pairing import pair_detections, transit_condition
 from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
 from segwatch.schemas import PAIR_COLUMNS, VIOLATION_COLUMNS
 from segwatch.sources.tables import fine_bands, radar_messages
@@ -230,16 +230,14 @@ def unmatched_entries(spark: SparkSession, base_dir: str, segment: Segment = DEF
 def unmatched_exits(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """Exit messages with no entry of the same plate in the preceding longest transit.
 
-    Exits are the rare side of the unreadable plate, so they are matched by
-    message id against the pairs instead of being listed under every salt."""
-    dets = detection_table(spark, base_dir)
-    entries, exits = entries_and_exits(dets, segment, ("partition", "offset"))
-    matched = (
-        pair_detections(entries.drop("partition_a", "offset_a"), exits, segment)
-        .select("partition_b", "offset_b")
-        .distinct()
-    )
-    return exits.join(matched, ["partition_b", "offset_b"], "left_anti").select(
+    An exit lies in the time bucket of its entry or in the next one, so entries
+    are listed under both and no pair is built. Only distinct entry times count."""
+    entries, exits = entries_and_exits(detection_table(spark, base_dir), segment, ("partition", "offset"))
+    bucket = F.floor(F.col("ts_ms_a") / segment.max_transit_ms)
+    times = entries.select("plate", "ts_ms_a").distinct().withColumn("_bucket", F.explode(F.array(bucket, bucket + 1))).alias("e")
+    own = exits.withColumn("_bucket", F.floor(F.col("ts_ms_b") / segment.max_transit_ms)).alias("x")
+    same = (F.col("e.plate") == F.col("x.plate")) & (F.col("e._bucket") == F.col("x._bucket"))
+    return own.join(times, same & transit_condition(segment), "left_anti").select(
         F.col("partition_b").alias("partition"), F.col("offset_b").alias("offset"), "plate", "ts_ms_b"
     )
 
@@ -264,10 +262,15 @@ def ambiguous_entries(spark: SparkSession, base_dir: str, segment: Segment = DEF
 
 def late_pairs_backfill(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """Assessed pairs whose entry or exit arrived more than 15 minutes behind its
-    sensor's newest event time, which a watermarked stream may have dropped."""
-    dets = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment))
-    pairs = assessed_pairs_from_detections(dets, segment, extra=("late",))
-    return pairs.where(F.col("late_a") | F.col("late_b")).select(*PAIR_COLUMNS)
+    sensor's newest event time, which a watermarked stream may have dropped.
+
+    Late entries meet all exits, entries in time meet late exits; the many pairs
+    that are in time on both sides are never built."""
+    flagged = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment))
+    entries, exits = entries_and_exits(flagged, segment, ("late",))
+    late = pair_detections(entries.where("late_a"), exits, segment)
+    in_time = pair_detections(entries.where("NOT late_a"), exits.where("late_b"), segment)
+    return assess(late.unionByName(in_time), segment).select(*PAIR_COLUMNS)
 
 
 def monthly_fine_revenue(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
