@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from segwatch.plans import dashboard, detections, enforcement, traffic
+from segwatch.plans import dashboard, detections, enforcement, insights, traffic
 
 JOBS = {
+    # trips and offenders over time
+    "plate_repeat_offenders": insights.plate_repeat_offenders,
+    "segment_occupancy": insights.segment_occupancy,
+    "unusual_travel_times": insights.unusual_travel_times,
+    "anonymised_history": insights.anonymised_history,
     # detection topic: ingest, quarantine, quality, sensor health
     "detection_ingest": detections.detection_ingest,
     "rejected_messages": detections.rejected_messages,

@@ -10,7 +10,6 @@ from segwatch.functions.speed import compliance_pct, mean_of_tenths, tenths
 from segwatch.functions.time import utc_day, utc_hour_of_day
 from segwatch.operators.enforcement import (
     assess,
-    assessed_pairs_from_detections,
     assessed_pairs_from_messages,
     entries_and_exits,
     violations,
