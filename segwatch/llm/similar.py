@@ -27,7 +27,7 @@ GROUP = 512
 HUBS = 32
 #: Blocks beyond the needed number, so that empty ones can be left out.
 SPARE = 2
-#: Family members whose ids are broadcast to read their texts; more of them are joined by a shuffle.
+#: Keys that are broadcast to find their texts; more of them are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 #: Shingles compared at once.
 COLUMNS = 4096
@@ -108,20 +108,66 @@ def block_signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def described(texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
-    """Per row: key, n_shingles, digest of the set, and the signatures of its blocks."""
+def described(texts: DataFrame, key: str, width: int) -> DataFrame:
+    """Per row: key, n_shingles and digest of the set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in batches_of(batches):
             sets, cuts = shingle_sets(data, bounds, width)
-            owner, signature = block_signatures(sets, cuts, percent)
-            order = np.argsort(owner, kind="stable")
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(batch)))]).astype(np.int32)
-            blocks = pa.ListArray.from_arrays(pa.array(offsets), pa.array(signature[order].view(np.int64)))
-            yield pa.record_batch([batch.column(0), pa.array(np.diff(cuts)), pa.array(digests(sets, cuts).view(np.int64)), blocks], ["key", "n_shingles", "digest", "blocks"])
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(cuts)), pa.array(digests(sets, cuts).view(np.int64))], ["key", "n_shingles", "digest"])
 
     rows = texts.select(key, "text")
-    return rows.mapInArrow(describe, f"key {rows.schema[0].dataType.simpleString()}, n_shingles long, digest long, blocks array<long>")
+    return rows.mapInArrow(describe, f"key {rows.schema[0].dataType.simpleString()}, n_shingles long, digest long")
+
+
+def neighbours(signature: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place for each different signature, and the (smallest digest, digest) of all others that have it, too."""
+    order = np.lexsort((digest, signature))
+    signature, digest = signature[order], digest[order]
+    first = np.concatenate([[True], signature[1:] != signature[:-1]])[: len(order)]
+    least = digest[first][np.cumsum(first) - 1]
+    again = ~first & (digest != least)
+    return order[first], least[again], digest[again]
+
+
+def shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of digests (least, digest) that have a block in common, and the number
+    of blocks. All sets with one block are paired with the smallest of them only.
+
+    Signatures travel in parts, as packed numbers. Sets of one batch that share
+    a block are paired there and send it once, so that no block gathers a large group.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, bounds in batches_of(batches):
+            sets, cuts = shingle_sets(data, bounds, width)
+            owner, signature = block_signatures(sets, cuts, percent)
+            digest = digests(sets, cuts).view(np.int64)[owner]
+            place, least, other = neighbours(signature, digest)
+            signature, digest = signature[place], digest[place]
+            part = (signature >> np.uint64(32)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
+            links = [(least.tobytes(), other.tobytes())] + [(b"", b"")] * len(rows)
+            columns = [[k for k, _ in rows], [signature[x].tobytes() for _, x in rows], [digest[x].tobytes() for _, x in rows]]
+            columns += [[x[k] for x in links[: len(rows)]] for k in (0, 1)]
+            yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "blocks", "digests", "least", "other"])
+
+    def match(table: pa.Table) -> pa.Table:
+        blocks, digest, least, other = (np.frombuffer(b"".join(x.as_buffer() for x in table[name]), np.int64) for name in ("blocks", "digests", "least", "other"))
+        _, a, b = neighbours(blocks.view(np.uint64), digest)
+        return pa.table({"least": np.concatenate([a, least]), "digest": np.concatenate([b, other])})
+
+    packed = texts.select("text").mapInArrow(pack, "part int, blocks binary, digests binary, least binary, other binary")
+    pairs = packed.groupBy("part").applyInArrow(match, "least long, digest long")
+    return pairs.groupBy("least", "digest").agg(F.count(F.lit(1)).alias("blocks"))
+
+
+def small(keys: DataFrame) -> DataFrame:
+    """The keys, to be broadcast if they are few enough; a join shuffles otherwise."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def sets_of(texts: DataFrame, key: str, members: DataFrame, width: int) -> DataFrame:
@@ -134,10 +180,7 @@ def sets_of(texts: DataFrame, key: str, members: DataFrame, width: int) -> DataF
             shingles = pa.array([raw[8 * a : 8 * b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
             yield pa.record_batch([pa.array(digests(sets, cuts).view(np.int64)), shingles], ["digest", "shingles"])
 
-    wanted = members.select("key")
-    if members.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    found = texts.select(F.col(key).alias("key"), "text").join(wanted, "key", "left_semi").select("text")
+    found = texts.select(F.col(key).alias("key"), "text").join(small(members.select("key")), "key", "left_semi").select("text")
     return members.join(found.mapInArrow(read, "digest long, shingles binary").dropDuplicates(["digest"]), "digest")
 
 
@@ -205,14 +248,13 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     Two rows are linked when their sets of ``width``-word shingles have a Jaccard
     similarity of ``percent`` / 100 or more. Rows without words have no links.
     """
-    rows = stored(described(texts, key, width, percent), "shingle-blocks")
+    rows = settled(described(texts, key, width))
     classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
 
-    blocks = rows.where("n_shingles > 0").select("digest", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most").drop("most")
-    shared = settled(blocks.join(shared, "block").groupBy("least", "digest").agg(F.count(F.lit(1)).alias("blocks")))
+    shared = settled(shared_blocks(texts, width, percent))
     families = components(shared.select(F.col("least").alias("a"), F.col("digest").alias("b")))
-    central = shared.groupBy("digest").agg(F.sum("blocks").alias("blocks"))
+    ends = shared.select("digest", "blocks").unionByName(shared.select(F.col("least").alias("digest"), "blocks"))
+    central = ends.groupBy("digest").agg(F.sum("blocks").alias("blocks"))
     members = settled(families.select(F.col("node").alias("digest"), F.col("root").alias("family")).join(classes, "digest").join(central, "digest"))
     members = numbered(members, ["family"], ["digest"], "rank").withColumn("group", F.floor(F.col("rank") / GROUP)).drop("rank")
     members = stored(sets_of(texts, key, settled(members), width), "shingle-sets")
@@ -249,7 +291,7 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
 def one_of_each(texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
     """The rows whose key is the smallest of their component, unchanged. Rows that repeat such a key stay with it; so do rows without a key."""
     others = similar_sets(texts, key, width, percent).where(F.col("component") < F.col(key)).select(F.col(key).alias("key"))
-    return texts.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(others, "key", "left_anti").select("row.*")
+    return texts.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(small(settled(others)), "key", "left_anti").select("row.*")
 
 
 def unconnected(members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
