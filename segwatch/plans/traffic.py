@@ -96,21 +96,17 @@ def forecast_hourly(hourly: DataFrame, days: int = 7, half_life_weeks: float = 4
     of all weeks back to the first hour are a geometric series, so a single event
     from decades ago neither costs anything nor changes the estimate.
     """
-    end = F.lit(last_hour_ms).cast("long") if last_hour_ms is not None else F.col("newest")
-    span = hourly.agg(F.min("hour_ms").alias("first"), F.max("hour_ms").alias("newest")).select("first", end.alias("last"))
-    future = span.select(
-        "first",
-        "last",
-        F.explode(F.sequence(F.col("last") + MS_PER_HOUR, F.col("last") + days * MS_PER_DAY, F.lit(MS_PER_HOUR).cast("long"))).alias("hour_ms"),
-    )
+    first, newest = hourly.agg(F.min("hour_ms"), F.max("hour_ms")).first()
+    last = newest if last_hour_ms is None else last_hour_ms
+    following = [] if last is None else range(last + MS_PER_HOUR, last + days * MS_PER_DAY + 1, MS_PER_HOUR)
+    future = hourly.sparkSession.createDataFrame([(h,) for h in following], "hour_ms long")
     keep = 0.5 ** (1 / half_life_weeks)
-    weeks_ago = F.floor((F.col("last") - F.col("hour_ms")) / MS_PER_WEEK)
-    past = hourly.join(F.broadcast(span), F.col("hour_ms") <= F.col("last"))  # one row
-    profile = past.groupBy(week_slot("hour_ms").alias("slot")).agg(
+    weeks_ago = F.floor((F.lit(last) - F.col("hour_ms")) / MS_PER_WEEK)
+    profile = hourly.where(F.col("hour_ms") <= F.lit(last)).groupBy(week_slot("hour_ms").alias("slot")).agg(
         F.sum(F.pow(F.lit(keep), weeks_ago) * F.col("entries")).alias("weighted"), F.count(F.lit(1)).alias("observed_hours")
     )
     # How often the same hour of the week has come since the first hour.
-    weeks = F.floor((F.col("last") - F.col("first") - F.pmod(F.col("last") - F.col("hour_ms"), F.lit(MS_PER_WEEK))) / MS_PER_WEEK) + 1
+    weeks = F.floor((F.lit(last) - F.lit(first) - F.pmod(F.lit(last) - F.col("hour_ms"), F.lit(MS_PER_WEEK))) / MS_PER_WEEK) + 1
     weights = (1 - F.pow(F.lit(keep), F.greatest(weeks, F.lit(1)))) / (1 - keep)
     return (
         future.join(F.broadcast(profile), week_slot("hour_ms") == F.col("slot"), "left")  # 168 rows at most
