@@ -33,6 +33,12 @@ BROADCAST_ROWS = 2_000_000
 COLUMNS = 4096
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts as 64-bit hashes, each text's in ascending
     order, and their n + 1 bounds. A text with fewer words than a shingle has one shingle of all its words."""
@@ -46,7 +52,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.n
     sets = []
     for a, n in zip(cuts.tolist(), counts.tolist()):
         if n >= width:
-            sets.append(np.unique(rolled[a : a + n - width + 1]))
+            sets.append(distinct(rolled[a : a + n - width + 1]))
         elif n:
             whole = np.uint64(n)
             for h in hashes[a : a + n]:
@@ -171,7 +177,7 @@ def small(keys: DataFrame) -> DataFrame:
 
 
 def sets_of(texts: DataFrame, key: str, members: DataFrame, width: int) -> DataFrame:
-    """The columns of ``members`` (key, digest, ...) with the shingles of each digest."""
+    """The columns of ``members`` (key, digest, ...) with the shingles of each digest. Rows that repeat a key may repeat its digest."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in batches_of(batches):
@@ -181,7 +187,7 @@ def sets_of(texts: DataFrame, key: str, members: DataFrame, width: int) -> DataF
             yield pa.record_batch([pa.array(digests(sets, cuts).view(np.int64)), shingles], ["digest", "shingles"])
 
     found = texts.select(F.col(key).alias("key"), "text").join(small(members.select("key")), "key", "left_semi").select("text")
-    return members.join(found.mapInArrow(read, "digest long, shingles binary").dropDuplicates(["digest"]), "digest")
+    return found.mapInArrow(read, "digest long, shingles binary").join(small(members), "digest")
 
 
 def linked(sizes: np.ndarray, shingles: list[np.ndarray], asking: np.ndarray, percent: int) -> np.ndarray:
@@ -191,7 +197,7 @@ def linked(sizes: np.ndarray, shingles: list[np.ndarray], asking: np.ndarray, pe
     share enough with the union of the members' shingles.
     """
     members = np.flatnonzero(~asking)
-    union = np.unique(np.concatenate([shingles[i] for i in members])) if len(members) else np.empty(0, np.uint64)
+    union = distinct(np.concatenate([shingles[i] for i in members])) if len(members) else np.empty(0, np.uint64)
     open_for = ~asking
     if len(members):
         for i in np.flatnonzero(asking):
@@ -257,28 +263,28 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     central = ends.groupBy("digest").agg(F.sum("blocks").alias("blocks"))
     members = settled(families.select(F.col("node").alias("digest"), F.col("root").alias("family")).join(classes, "digest").join(central, "digest"))
     members = numbered(members, ["family"], ["digest"], "rank").withColumn("group", F.floor(F.col("rank") / GROUP)).drop("rank")
-    members = stored(sets_of(texts, key, settled(members), width), "shingle-sets")
-
-    def with_groups(asking: DataFrame, slices: str) -> DataFrame:
-        """Groups with the asking texts of their families, each slice of these apart."""
-        meetings = asking.select("family", slices).distinct().join(groups, "family")
-        own = members.join(meetings, ["family", "group"]).withColumn("asking", F.lit(False))
-        others = asking.drop("group").join(meetings, ["family", slices]).withColumn("asking", F.lit(True))
-        return own.unionByName(others)
-
-    groups = members.select("family", "group").distinct()
-    large = groups.where("group = 1").select("family")
-    alone = members.withColumn("asking", F.lit(False))
-    found = links_within(alone, ["family", "group"], percent)
+    narrow = settled(members)
+    members = stored(sets_of(texts, key, narrow, width), "shingle-sets")
+
+    groups = narrow.select("family", "group").distinct()
+    large = settled(groups.where("group = 1").select("family"))
+
+    def meetings(asking: DataFrame) -> DataFrame:
+        """The asking texts of each family, sent to all of its groups."""
+        return asking.drop("group").join(groups, "family").withColumn("asking", F.lit(True))
+
     central_first = Window.partitionBy("family").orderBy(F.desc("blocks"), "digest")
-    hubs = members.join(large, "family").withColumn("slice", F.row_number().over(central_first)).where(F.col("slice") <= HUBS).withColumn("slice", F.lit(0))
-    links = settled(found.unionByName(links_within(with_groups(hubs, "slice"), ["family", "group", "slice"], percent)))
+    hubs = narrow.join(large, "family").withColumn("place", F.row_number().over(central_first)).where(F.col("place") <= HUBS).select("digest")
+    asking = meetings(members.join(small(settled(hubs)), "digest", "left_semi"))
+    links = settled(links_within(members.withColumn("asking", F.lit(False)).unionByName(asking), ["family", "group"], percent))
 
     # In families of several groups, whatever isn't connected to the largest component yet asks all groups.
     rest = unconnected(members.join(large, "family"), links, percent)
     if not rest.isEmpty():
         rest = numbered(rest, ["family"], ["digest"], "rank").withColumn("slice", F.floor(F.col("rank") / GROUP)).drop("rank")
-        links = links.unionByName(links_within(with_groups(rest, "slice"), ["family", "group", "slice"], percent))
+        slices = rest.select("family", "slice").distinct()
+        asked = members.join(slices, "family").withColumn("asking", F.lit(False))
+        links = links.unionByName(links_within(asked.unionByName(meetings(rest)), ["family", "group", "slice"], percent))
 
     roots = components(links).withColumnsRenamed({"node": "digest"})
     least = roots.join(classes, "digest").groupBy("root").agg(F.min("key").alias("component"))
