@@ -1,12 +1,13 @@
 """Token ids of whole texts, encoding every distinct chunk once for each worker process.
 
-A chunk is a word with the blanks before it. Tokenizers that split at white
-space before they merge give the same ids for a text as for its chunks in a row,
-as long as a cut never falls inside a run of white space.
+A chunk is a word with the blanks before it, or the signs that follow a letter in it.
+Tokenizers that split texts into words and signs before they merge give the same ids
+for a text as for its chunks in a row, as long as a cut never falls inside a run of white space.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -14,14 +15,18 @@ from itertools import chain
 
 import numpy as np
 
-from segwatch.llm.textbytes import BLANKS, hashes, ranges, spans
+from segwatch.llm.textbytes import BLANKS, LOWER, hashes, ranges, spans
 
 #: Distinct chunks that a worker remembers (about 40 bytes each); beyond it, the memory starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 3 << 19
 
 # UTF-8 endings of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_BLANKS = ["\x85", "\xa0", " ", *map(chr, range(0x2000, 0x200B)), " ", " ", " ", " ", "　"]
 
+# Kinds of ASCII characters; everything else is 0.
+LETTER, SIGN = 1, 2
+KINDS = np.array([LETTER if chr(b).isalpha() else SIGN if 0x20 < b < 0x7F else 0 for b in range(128)] + [0] * 128, np.uint8)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or in the one that TOKENIZER_DIR names."""
@@ -41,15 +46,22 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         for k in range(2, n + 1):
             match &= data[ends[at] - k] == tail[-k]
         after_wide[at[match]] = True
-    cuts = np.concatenate([ends[~after_wide], bounds[:-1]])
-    return np.unique(cuts[cuts < len(data)])
+    kind = KINDS[data]
+    signs = np.flatnonzero((kind[:-1] == LETTER) & (kind[1:] == SIGN)) + 1
+    cut = np.zeros(len(data) + 1, bool)
+    for cuts in (ends[~after_wide], signs, bounds):
+        cut[cuts] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class ChunkEncoder:
-    """Encode batches of texts; ``encode`` gives the ids of each string of a list."""
+    """Encode batches of texts; ``encode`` gives the ids of each string of a list.
+
+    With ``any_case``, the ids don't depend on case, and chunks that differ in it are one.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], remembered: int = REMEMBERED):
-        self.encode, self.remembered = encode, remembered
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], any_case: bool = False, remembered: int = REMEMBERED):
+        self.encode, self.any_case, self.remembered = encode, any_case, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -71,6 +83,10 @@ class ChunkEncoder:
         """The ids of all texts in a row, and the n + 1 bounds of each text's ids."""
         starts = chunk_starts(data, bounds)
         ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        if self.any_case and len(starts):
+            # Only chunks of ASCII: a mark behind a letter may combine with one case of it alone.
+            plain = np.bitwise_or.reduceat(data, starts) < 128
+            data = np.where(np.repeat(plain, ends - starts), LOWER[data], data)
         keys, first, place = np.unique(hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > self.remembered:
             self.forget()
@@ -98,4 +114,5 @@ def library_encoder(path: str) -> ChunkEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    any_case = '"Lowercase"' in str(json.loads(tokenizer.to_str())["normalizer"]).replace("'", '"')
+    return ChunkEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], any_case)
