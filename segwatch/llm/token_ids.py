@@ -18,7 +18,7 @@ import numpy as np
 from segwatch.llm.textbytes import BLANKS, LOWER, hashes, ranges, spans
 
 #: Distinct chunks that a worker remembers (about 40 bytes each); beyond it, the memory starts anew.
-REMEMBERED = 3 << 18
+REMEMBERED = 1 << 19
 
 # UTF-8 endings of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_BLANKS = ["\x85", "\xa0", " ", *map(chr, range(0x2000, 0x200B)), " ", " ", " ", " ", "　"]
