@@ -2,7 +2,8 @@
 
 Every stage reads what the one before it kept. ``STAGES`` names them in order;
 each is a function ``(spark, docs, tables) -> DataFrame``. All but the last
-return the columns of ``documents``; the last returns the pieces of documents with their places in sequences.
+return the columns of ``documents``; the last returns the pieces
+of documents with their token ids and places in sequences.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ first; such parts always fit.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segwatch.llm.shared import documents, numbered, settled
+from segwatch.llm.shared import documents, numbered, settled, stored
 from segwatch.llm.textbytes import batches_of
 from segwatch.llm.token_ids import library_encoder, tokenizer_file
 
@@ -97,10 +96,9 @@ def powers_of_two(n: int) -> list[int]:
 def placed(pieces: DataFrame, order: list[str], window: int = WINDOW) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``.
 
-    ``pieces`` has a ``length`` (1 to the window) and ``parts``: the piece cut at
-    powers of two, as structs with a ``start`` and ``length`` of their own and any
-    further fields. Rows of the result are whole pieces, or the parts of a piece
-    that was cut, with their struct in ``part`` (null for whole pieces).
+    ``pieces`` has ``start`` and ``length`` (1 to the window), and the columns of
+    ``order``, ``start`` among them. A piece that no window takes whole is cut at
+    powers of two; each part is a row with a ``start`` and ``length`` of its own.
     """
     spark = pieces.sparkSession
     counts = np.zeros(window + 1, np.int64)
@@ -121,12 +119,12 @@ def placed(pieces: DataFrame, order: list[str], window: int = WINDOW) -> DataFra
 
     ranked = numbered(pieces, ["length"], order, "_rank")
     ranked = settled(ranked.withColumn("_place", place("length", "_rank")).drop("_rank"))
-    whole = ranked.where("_place.sequence_id >= 0").withColumn("part", F.lit(None).cast(pieces.schema["parts"].dataType.elementType))
-    cut = ranked.where("_place.sequence_id < 0").withColumn("part", F.explode("parts")).drop("_place").withColumn("_size", F.col("part.length"))
-    rest = counts - given
-    return whole.select("*", "_place.*").drop("_place", "parts").unionByName(
-        numbered(cut, ["_size"], [*order, "part.start"], "_rank").select("*", *packed_parts(rest, windows)).drop("_size", "_rank", "parts")
-    )
+    whole = ranked.where("_place.sequence_id >= 0").select("*", "_place.*").drop("_place")
+    sizes = F.array(*(F.lit(size).cast("long") for size in powers_of_two(2 * window - 1)))
+    cut = ranked.where("_place.sequence_id < 0").drop("_place").withColumn("_size", F.explode(F.filter(sizes, lambda size: F.col("length").bitwiseAND(size) > 0)))
+    larger = F.col("length") - F.col("length") % (2 * F.col("_size"))  # the parts before this one
+    cut = cut.withColumns({"start": F.col("start") + larger, "length": F.col("_size")})
+    return whole.unionByName(numbered(cut, ["_size"], order, "_rank").select("*", *packed_parts(counts - given, windows)).drop("_size", "_rank"))
 
 
 def packed_parts(rest: np.ndarray, windows: int) -> list[Column]:
@@ -156,47 +154,48 @@ def packed_parts(rest: np.ndarray, windows: int) -> list[Column]:
 def token_pieces(texts: DataFrame, key: str, tokenizer: str, end_id: int, window: int = WINDOW) -> DataFrame:
     """The ids of every ``text`` with ``end_id`` behind them, in pieces of at most a window.
 
-    Per piece: key, doc_tokens, start, length, ids_crc32 and parts (the piece cut at powers of two, with start, length and ids_crc32).
+    Per piece: key, doc_tokens, start, length and ids (little-endian unsigned 32-bit numbers).
     """
-    sizes = {n: powers_of_two(n) for n in range(1, window)}
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer)
         for batch, data, bounds in batches_of(batches):
             ids, cuts = encoder(data, bounds)
             raw = memoryview(np.insert(ids, cuts[1:], end_id).astype("<u4").tobytes())
-            rows, parts, counts = [], [], []
+            rows, held = [], []
             for i, (a, b) in enumerate(zip((cuts[:-1] + np.arange(len(batch))).tolist(), (cuts[1:] + np.arange(1, len(batch) + 1)).tolist())):
                 for start in range(a, b, window):
                     end = min(b, start + window)
-                    rows.append((i, b - a, start - a, end - start, zlib.crc32(raw[4 * start : 4 * end])))
-                    at = start
-                    for size in sizes.get(end - start, ()):
-                        parts.append((at - a, size, zlib.crc32(raw[4 * at : 4 * (at + size)])))
-                        at += size
-                    counts.append(len(parts))
-            table, cut = np.array(rows, np.int64), np.array(parts, np.int64).reshape(-1, 3)
-            structs = pa.StructArray.from_arrays([pa.array(cut[:, k]) for k in range(3)], ["start", "length", "ids_crc32"])
-            columns = [batch.column(0).take(pa.array(table[:, 0])), *(pa.array(table[:, k]) for k in range(1, 5))]
-            yield pa.record_batch([*columns, pa.ListArray.from_arrays(pa.array([0, *counts], pa.int32()), structs)], names)
-
-    names = ["key", "doc_tokens", "start", "length", "ids_crc32", "parts"]
+                    rows.append((i, b - a, start - a, end - start))
+                    held.append(raw[4 * start : 4 * end])
+            table = np.array(rows, np.int64)
+            columns = [batch.column(0).take(pa.array(table[:, 0])), *(pa.array(table[:, k]) for k in range(1, 4)), pa.array(held, pa.binary())]
+            yield pa.record_batch(columns, ["key", "doc_tokens", "start", "length", "ids"])
+
     rows = texts.select(key, "text")
-    schema = f"key {rows.schema[0].dataType.simpleString()}, doc_tokens long, start long, length long, ids_crc32 long, parts array<struct<start: long, length: long, ids_crc32: long>>"
+    schema = f"key {rows.schema[0].dataType.simpleString()}, doc_tokens long, start long, length long, ids binary"
     return rows.mapInArrow(pieces, schema).withColumnRenamed("key", key)
 
 
 def packed(texts: DataFrame, key: str, tokenizer: str) -> DataFrame:
-    """Every piece of every text with its place: key, start, length, ids_crc32, doc_tokens, sequence_id, offset."""
-    pieces = settled(token_pieces(texts, key, tokenizer, END_ID))
-    own = [F.coalesce(f"part.{x}", x).alias(x) for x in ("start", "length", "ids_crc32")]
-    return placed(pieces, [key, "start", "doc_tokens", "ids_crc32"]).select(key, *own, "doc_tokens", "sequence_id", "offset")
+    """Every piece of every text with its ids and place: key, start, length, ids, doc_tokens, sequence_id, offset.
+
+    The ids of a sequence are those of its pieces, by ascending offset. Places
+    are worked out without the ids, which join them at the end and so move once.
+    """
+    pieces = stored(token_pieces(texts, key, tokenizer, END_ID).withColumn("_piece_id", F.monotonically_increasing_id()), "pieces")
+    places = placed(pieces.drop("ids"), [key, "start", "doc_tokens", "_piece_id"])
+    rows = places.join(pieces.select("_piece_id", F.col("start").alias("_from"), "ids"), "_piece_id")
+    own = F.substr("ids", (4 * (F.col("start") - F.col("_from")) + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return rows.select(key, "start", "length", own.alias("ids"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; only sequences that are shorter powers of two stay unfilled.
 
-    One row per piece. Null and empty texts are one end id. Repeated rows are
-    packed one by one; other columns are ignored; an empty table gives no pieces.
+    One row per piece, with the CRC-32 of its ids. Null and empty texts are one
+    end id. Repeated rows are packed one by one; other columns are ignored; an
+    empty table gives no pieces.
     """
-    return packed(documents(spark, tables), "doc_id", tokenizer_file(VOCABULARY))
+    rows = packed(documents(spark, tables), "doc_id", tokenizer_file(VOCABULARY))
+    return rows.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
