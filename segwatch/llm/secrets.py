@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from segwatch.llm.quality import BLANKS
 from segwatch.llm.shared import documents, settled
 
-#: Twelve or more characters of a key, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
+# Keys in formats that providers publish.
+PROVIDED = r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])"
+# Twelve or more characters of a key, one of them a digit.
+KEY_LIKE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
 
-# Findings that are certain by their form alone, for training: formats that providers publish,
-# and values assigned to a name that only credentials have.
-CERTAIN = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
 NAMES = "password|passwd|pwd|secret|token|api_?key|access_?key|auth|credentials?|bearer"
-ASSIGNED = rf"(?i)(?:^|[^a-z])(?:{NAMES})['\"]? ?(?:=|:|:=|=>) ?['\"]?$"
-
-# Certain to be none: plain numbers, dates and times, and digests that are named as such.
+NAMED = rf"(?i:{NAMES})['\"]?[ \t-\r]*(?:=>|:=|=|:)[ \t-\r]*"
+ASSIGNED = rf"{NAMED}['\"]?$"
+# A value in quotes reaches to the closing one on its line; any other to the next blank, without the marks that close a sentence or call.
+VALUE = r"""(?<=")[^"\n][^\n]*?(?<!\\)(?=")|(?<=')[^'\n][^\n]*?(?<!\\)(?=')|[^ \t-\r"'][^ \t-\r]*?(?=[,;.)\]}"']{0,3}(?:[ \t-\r]|$)|,["'])"""
+#: What may be a credential: any value assigned to a name that credentials have (group 2, behind group 1), or a key by its form (group 3).
+CANDIDATE = rf"({NAMED}['\"]?)({VALUE})|({PROVIDED}|{KEY_LIKE})"
+# Put around candidates while a text is taken apart; Unicode keeps both for such inner use.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
+
+# Certain to be none: plain numbers, dates and times, digests that are named as such, and code in the place of a value.
 HARMLESS = r"^[0-9/_+-]+$"
 DIGEST_NAMES = r"(?i)(?:^|[^a-z])(?:commit|sha-?(?:1|256)?|md5|checksum|digest|uuid|guid|revision|isbn|etag)\W*$"
+EXPRESSION = r"^[A-Za-z_][A-Za-z0-9_]*(?:(?:\.|->|::)[A-Za-z_][A-Za-z0-9_]*)*[(\[]|^\$[{(]|^\{\{|^<[^>]+>|^(?i:none|null|nil|true|false|undefined|str|string|bytes)\b"
 SAMPLE_PATHS = r"(?i)test|example|sample|mock|fixture|dummy|doc"
 
 #: Labelled findings of each class that train the forest, at most.
@@ -39,16 +46,23 @@ REDACTED = "[secret]"
 
 
 def candidates(texts: DataFrame, key: str, path: str) -> DataFrame:
-    """One row per candidate: key, path, place (number of its word, from 0), value, before (the text just before it) and after (the next word)."""
-    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), BLANKS), "")
-    rows = texts.select(F.col(key).alias("key"), F.col(path).alias("path"), words.alias("words"))
-    places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: (F.length(F.get("words", i)) >= 12) & F.get("words", i).rlike(CANDIDATE))
-    found = rows.select("key", "path", "words", F.explode(places).alias("place"))
-    nearby = F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1), F.get("words", "place"))
-    found = found.select("key", "path", "place", nearby.alias("nearby"), F.get("words", F.col("place")).alias("word"), F.get("words", F.col("place") + 1).alias("after"))
-    each = found.withColumn("value", F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)))))
-    start = F.length("nearby") - F.length("word") + F.instr("word", F.col("value")) - 1
-    return each.select("key", "path", F.col("place").cast("long").alias("place"), "value", F.substr("nearby", F.lit(1), start).alias("before"), F.coalesce("after", F.lit("")).alias("after"))
+    """One row per candidate: key, path, place (number of the word where it starts, from 0), value, before (the text just before it) and after (the text just after it)."""
+    text = F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), OPEN + CLOSE, "  "), r"^[ \t-\r]+", "")
+    marked = F.regexp_replace(text, CANDIDATE, f"$1{OPEN}$2$3{CLOSE}")
+    words = F.split(marked, r"(?<=[ \t-\r])(?=[^ \t-\r])")  # each with the blanks behind it
+    rows = texts.select(F.col(key).alias("key"), F.col(path).alias("path"), F.when(marked.contains(OPEN), words).alias("words"))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).contains(OPEN))
+    found = rows.where("words IS NOT NULL").select("key", "path", "words", F.explode(places).alias("place"))
+    word, following = F.get("words", F.col("place")), F.coalesce(F.get("words", F.col("place") + 1), F.lit(""))
+    # A value with blanks ends in a later word.
+    inside = F.locate(CLOSE, F.substring_index(word, OPEN, -1)) == 0
+    rest = F.concat(F.substring_index(F.array_join(F.slice("words", F.col("place") + 2, F.size("words")), ""), CLOSE, 1), F.lit(CLOSE))
+    earlier = F.concat(*(F.coalesce(F.get("words", F.col("place") - k), F.lit("")) for k in (2, 1)))
+    parts = F.split(F.when(inside, F.concat(word, rest)).otherwise(F.concat(word, F.translate(following, OPEN + CLOSE, ""))), OPEN)
+    found = found.select("key", "path", F.col("place").cast("long").alias("place"), earlier.alias("earlier"), parts.alias("parts"))
+    each = found.select("*", F.posexplode("parts").alias("part", "own")).where("part > 0")
+    before = F.translate(F.concat("earlier", F.array_join(F.slice("parts", F.lit(1), F.col("part")), "")), CLOSE + OPEN, "")
+    return each.select("key", "path", "place", F.substring_index("own", CLOSE, 1).alias("value"), F.regexp_replace(before, BLANKS, " ").alias("before"), F.substring_index("own", CLOSE, -1).alias("after"))
 
 
 def common_words(texts: DataFrame) -> list[str]:
@@ -76,22 +90,30 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "capitals": F.regexp_count(value, F.lit("[A-Z]")) / length,
         "vowels": F.regexp_count(value, F.lit("[aeiouAEIOU]")) / length,
         "covered": covered / length,
+        "signs": F.regexp_count(value, F.lit("[^A-Za-z0-9]")) / length,
         "named": before.rlike(f"(?i){NAMES}"),
-        "assigned": before.rlike("[=:] ?['\"]?$"),
+        "assigned": before.rlike(ASSIGNED),
+        "number": value.rlike(HARMLESS),
+        "expression": expression(),
         "digest_named": before.rlike(DIGEST_NAMES),
         "in_address": before.rlike("(?:[/.@?&]|://\\S*)$"),
-        "next_closes": F.col("after").rlike("^[;,)}\\]]"),
+        "next_closes": F.col("after").rlike("^['\"]? ?[;,)}\\]]"),
         "sample_path": F.coalesce(F.col("path"), F.lit("")).rlike(SAMPLE_PATHS),
     }
     rows = found.withColumns({f"_{k}": v.cast("double") for k, v in measures.items()})
     return VectorAssembler(inputCols=[f"_{k}" for k in measures], outputCol="features").transform(rows).drop(*(f"_{k}" for k in measures))
 
 
+def expression() -> Column:
+    """Whether code stands where the value would: a call, a variable or a constant without quotes."""
+    return ~F.col("before").rlike("['\"]$") & F.concat("value", "after").rlike(EXPRESSION)
+
+
 def labelled(found: DataFrame) -> DataFrame:
     """Add ``label`` to candidates: 1 for certain credentials, 0 for certain others, null for the rest."""
     value, before = F.col("value"), F.col("before")
     harmless = value.rlike(HARMLESS) | before.rlike(DIGEST_NAMES)
-    return found.withColumn("label", F.when(harmless, 0.0).when(value.rlike(CERTAIN) | before.rlike(ASSIGNED), 1.0))
+    return found.withColumn("label", F.when(harmless, 0.0).when(value.rlike(PROVIDED) | before.rlike(ASSIGNED), 1.0))
 
 
 def judged(found: DataFrame, examples: DataFrame) -> DataFrame:
@@ -117,12 +139,17 @@ def secrets(texts: DataFrame, key: str, path: str) -> DataFrame:
 
 
 def without_secrets(texts: DataFrame, key: str, path: str) -> DataFrame:
-    """The same rows, with every secret in ``text`` replaced by ``REDACTED``."""
+    """The same rows, with every secret in ``text`` replaced by ``REDACTED``, wherever it stands as a word of its own."""
     longest_first = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
     found = secrets(texts, key, path).where("is_secret").groupBy("key").agg(longest_first.alias("values"))
     rows = texts.select(F.struct("*").alias("row"), F.col(key).alias("own"))
     rows = rows.join(found, F.col("own").eqNullSafe(F.col("key")), "left")
-    clean = F.aggregate("values", F.col("row.text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+
+    def blotted(text: Column, value: Column) -> Column:
+        quoted = F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+        return F.regexp_replace(text, F.concat(F.lit("(?<![A-Za-z0-9])\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])")), F.lit(REDACTED))
+
+    clean = F.aggregate("values", F.col("row.text"), blotted)
     return rows.select(F.when(F.col("values").isNull(), F.col("row")).otherwise(F.col("row").withField("text", clean)).alias("row")).select("row.*")
 
 
