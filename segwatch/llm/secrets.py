@@ -110,10 +110,15 @@ def expression() -> Column:
 
 
 def labelled(found: DataFrame) -> DataFrame:
-    """Add ``label`` to candidates: 1 for certain credentials, 0 for certain others, null for the rest."""
+    """Add ``label`` to candidates, for training: 1 for certain credentials, 0 for certain others, null for the rest.
+
+    Certain are published formats, and quoted values of letters and digits without blanks that a credential's name is given.
+    """
     value, before = F.col("value"), F.col("before")
-    harmless = value.rlike(HARMLESS) | before.rlike(DIGEST_NAMES)
-    return found.withColumn("label", F.when(harmless, 0.0).when(value.rlike(PROVIDED) | before.rlike(ASSIGNED), 1.0))
+    assigned = before.rlike(ASSIGNED)
+    literal = assigned & before.rlike("['\"]$") & value.rlike(r"^(?=.*[A-Za-z])(?=.*[0-9])[^ \t-\r<>{}$]{6,}$")
+    harmless = expression() | (~assigned & (value.rlike(HARMLESS) | before.rlike(DIGEST_NAMES)))
+    return found.withColumn("label", F.when(value.rlike(PROVIDED) | literal, 1.0).when(harmless, 0.0))
 
 
 def judged(found: DataFrame, examples: DataFrame) -> DataFrame:
@@ -131,11 +136,11 @@ def judged(found: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def secrets(texts: DataFrame, key: str, path: str) -> DataFrame:
-    """All candidates of all texts with ``probability`` and ``is_secret``. The forest decides on those whose form and neighbours leave it open."""
+    """All candidates of all texts with ``probability`` and ``is_secret``. The forest decides; only keys in published formats are secrets in any case."""
     found = settled(candidates(texts, key, path))
     rows = features(labelled(found), common_words(texts))
     rows = judged(rows, rows.where("label IS NOT NULL"))
-    return rows.withColumn("is_secret", F.coalesce(F.col("label") > 0, F.col("is_secret"))).drop("features", "label")
+    return rows.withColumn("is_secret", F.col("is_secret") | F.col("value").rlike(PROVIDED)).drop("features", "label")
 
 
 def without_secrets(texts: DataFrame, key: str, path: str) -> DataFrame:
