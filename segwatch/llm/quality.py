@@ -1,7 +1,7 @@
 """Quality rules with limits that adapt to each language and source.
 
 A fixed cutoff that suits news is wrong for source code. Here the limit of a
-measure follows from its median among the texts of the same language and source,
+measure follows from its quartiles among the texts of the same language and source,
 read from quantile sketches: counts of values in buckets that grow by 5 %.
 Such sketches merge by addition, so small sources use their language's sketch.
 """
@@ -18,10 +18,12 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
 LEAST_WORDS = 20
 
-#: What any text may have of each measure, however low its group's median.
-ALLOWED = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.3, "word_length": 8.0}
-#: A text may have so many times the median of its group.
-TIMES_MEDIAN = 3.0
+#: A text may lie so many times the distance between the quartiles above the upper one.
+TIMES_SPREAD = 3.0
+#: The least such margin, for groups whose texts hardly differ.
+LEAST_MARGIN = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.1, "word_length": 2.0}
+#: No limit of a share is higher.
+HIGHEST_SHARE = 0.95
 #: Groups with fewer texts take the sketch of their whole language.
 LEAST_TEXTS = 100
 
@@ -95,26 +97,33 @@ def sketches(measures: DataFrame) -> DataFrame:
     return measures.select("lang", "source", each).groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("texts"))
 
 
-def medians(sketch: DataFrame, group: list[str]) -> DataFrame:
-    """The median of each measure, to within 5 %, and the number of texts, for each group."""
+def quartiles(sketch: DataFrame, group: list[str]) -> DataFrame:
+    """The lower and upper quartile of each measure, to within 5 %, and the number of texts, for each group."""
     whole = Window.partitionBy(*group, "measure")
     merged = sketch.groupBy(*group, "measure", "bucket").agg(F.sum("texts").alias("texts"))
     below = merged.withColumns({"all": F.sum("texts").over(whole), "below": F.sum("texts").over(whole.orderBy("bucket"))})
-    bucket = F.min(F.when(2 * F.col("below") >= F.col("all"), F.col("bucket")))
-    value = F.when(bucket < 0, 0.0).otherwise(F.lit(LOWEST) * F.pow(F.lit(BUCKET_GROWTH), bucket))
-    return below.groupBy(*group, "measure").agg(value.alias("median"), F.max("all").alias("texts"))
+
+    def quartile(k: int) -> Column:
+        bucket = F.min(F.when(4 * F.col("below") >= k * F.col("all"), F.col("bucket")))
+        return F.when(bucket < 0, 0.0).otherwise(F.lit(LOWEST) * F.pow(F.lit(BUCKET_GROWTH), bucket))
+
+    return below.groupBy(*group, "measure").agg(F.struct(quartile(1).alias("lower"), quartile(3).alias("upper")).alias("quartiles"), F.max("all").alias("texts"))
 
 
 def limits(measures: DataFrame) -> DataFrame:
     """The highest allowed value of each measure for every language and source (``symbol_share_limit`` and so on)."""
     sketch = settled(sketches(measures))
-    own = medians(sketch, ["lang", "source"])
-    language = medians(sketch, ["lang"]).select(F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("median").alias("_median"))
+    own = quartiles(sketch, ["lang", "source"])
+    language = quartiles(sketch, ["lang"]).select(F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("quartiles").alias("_quartiles"))
     both = own.join(language, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_measure")))
-    median = F.when(F.col("texts") >= LEAST_TEXTS, F.col("median")).otherwise(F.col("_median"))
-    each = [
-        F.greatest(F.max(F.when(F.col("measure") == name, TIMES_MEDIAN * median)), F.lit(allowed)).alias(f"{name}_limit") for name, allowed in ALLOWED.items()
-    ]
+    both = both.withColumn("taken", F.when(F.col("texts") >= LEAST_TEXTS, F.col("quartiles")).otherwise(F.col("_quartiles")))
+    lower, upper = F.col("taken.lower"), F.col("taken.upper")
+    each = []
+    for name, margin in LEAST_MARGIN.items():
+        limit = upper + F.greatest(TIMES_SPREAD * (upper - lower), F.lit(margin))
+        if name.endswith("_share"):  # at most halfway from the upper quartile to 1
+            limit = F.least(limit, (1 + upper) / 2, F.lit(HIGHEST_SHARE))
+        each.append(F.max(F.when(F.col("measure") == name, limit)).alias(f"{name}_limit"))
     return both.groupBy("lang", "source").agg(*each)
 
 
@@ -145,4 +154,4 @@ def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
     measures = settled(measured(documents(spark, tables).select("doc_id", "lang", "source", "text")).drop("text"))
     rows = judged(measures, limits(measures))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return rows.select("doc_id", *counts, "base_failed", "kept", "lang", "source", *(f"{x}_limit" for x in ALLOWED))
+    return rows.select("doc_id", *counts, "base_failed", "kept", "lang", "source", *(f"{x}_limit" for x in LEAST_MARGIN))
