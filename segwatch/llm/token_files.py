@@ -35,39 +35,40 @@ END_ID = 2
 SHARD_IDS = 1 << 19
 #: A rule replaces at least so many pairs; it costs three numbers itself.
 LEAST_USES = 6
-ROUNDS = 5
 
 COUNTERS = np.uint64(20)  # bits of the table that counts pairs
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS, least: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray]:
     """The remaining symbols, and the rules (n rows of two symbols).
 
     Each round counts all neighbouring pairs and replaces every pair that is more
-    frequent than the pairs it overlaps, so that the most frequent ones win.
+    frequent than the pairs it overlaps, so that the most frequent ones win. It
+    ends when no pair occurs ``least`` times.
     """
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
     known = 0
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        # Equal pairs in a row overlap; every second one counts.
+        begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        apart = (np.arange(len(pairs)) - np.repeat(begins, np.diff(np.append(begins, len(pairs))))) % 2 == 0
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> (np.uint64(64) - COUNTERS)).astype(np.int64)
-        uses = np.bincount(slots, minlength=1 << int(COUNTERS))[slots]
-        picked = uses >= least
-        rank = (uses << int(COUNTERS)) + slots  # pairs of equal use are told apart by their slots
-        picked[1:] &= rank[1:] > rank[:-1]
-        picked[:-1] &= rank[:-1] >= rank[1:]
-        at = np.flatnonzero(picked)
-        distinct, rule, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        good = count >= least
-        if not good.any():
+        often = np.flatnonzero(apart & (np.bincount(slots[apart], minlength=1 << int(COUNTERS))[slots] >= least))
+        distinct, which, count = np.unique(pairs[often], return_inverse=True, return_counts=True)  # pairs may share a slot
+        often, which = often[count[which] >= least], which[count[which] >= least]
+        if not len(often):
             break
-        at, rule = at[good[rule]], (np.cumsum(good) - 1)[rule[good[rule]]]
+        rank = np.zeros(len(pairs) + 2, np.int64)
+        rank[often + 1] = count[which] * len(distinct) + which  # pairs of equal use are told apart by their numbers
+        picked = (rank[often + 1] > rank[often]) & (rank[often + 1] > rank[often + 2])
+        at, which = often[picked], which[picked]
+        good = np.bincount(which, minlength=len(distinct)) >= least  # the most frequent pair always is
+        at, which = at[good[which]], which[good[which]]
+        symbols[at] = first_rule + known + (np.cumsum(good) - 1)[which]
+        symbols = np.delete(symbols, at + 1)
         distinct = distinct[good]
         rules.append(np.stack([distinct >> np.uint64(32), distinct & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        symbols[at] = first_rule + known + rule
-        symbols = np.delete(symbols, at + 1)
         known += len(distinct)
     return symbols, np.concatenate(rules)
 
