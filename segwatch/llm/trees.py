@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segwatch.llm.shared import settled
+from segwatch.llm.shared import stored
 
 #: Nodes of a chain that are joined into a run by one task.
 RUN = 1024
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """The same rows from a table. Checkpoints would keep what the planner knows about their columns, which grows with every round."""
+    return stored(rows, "tree")
+
+
 def with_runs(nodes: DataFrame, sums: list[str]) -> DataFrame:
     """Add ``run``, the id of the lowest node of each run, and replace ``sums`` by those from the node to the run's end.
 
@@ -44,14 +49,14 @@ def subtree_sums(nodes: DataFrame, sums: list[str]) -> DataFrame:
     Lines make long chains cheap; results don't depend on them. Any number of
     trees may be given; nodes must be settled, since they are read repeatedly.
     """
-    runs = settled(with_runs(nodes, sums))
+    runs = kept(with_runs(nodes, sums))
     # The highest node of a run has the sum of all of it, and the run's parent.
     tops = runs.groupBy("run").agg(F.min_by(F.struct("parent", *sums), "depth").alias("top"))
-    live = settled(tops.select(F.col("run").alias("id"), "top.*"))
+    live = kept(tops.select(F.col("run").alias("id"), "top.*"))
     done, taken_over, turn = [], [], 0
     while True:
         children = live.where("parent IS NOT NULL").groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("children"))
-        marked = settled(live.join(children, "id", "left"))
+        marked = kept(live.join(children, "id", "left"))
 
         # Rake: leaves are complete; their parents get their sums.
         leaves = marked.where("children IS NULL")
@@ -60,13 +65,13 @@ def subtree_sums(nodes: DataFrame, sums: list[str]) -> DataFrame:
         raked = raked.agg(F.count(F.lit(1)).alias("_gone"), *(F.sum(name).alias(f"_{name}") for name in sums))
         rest = marked.where("children IS NOT NULL").join(raked, "id", "left")
         more = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums}
-        rest = settled(rest.select("id", "parent", (F.col("children") - F.coalesce("_gone", F.lit(0))).alias("children"), *(x.alias(name) for name, x in more.items())))
+        rest = kept(rest.select("id", "parent", (F.col("children") - F.coalesce("_gone", F.lit(0))).alias("children"), *(x.alias(name) for name, x in more.items())))
         if rest.isEmpty():
             break
 
         # Compress: of a node and its only child, the coin decides whether the child is taken over.
         upper = rest.where((F.col("children") == 1) & ~coin("id", turn)).select(F.col("id").alias("parent"), *(F.col(name).alias(f"_{name}") for name in sums))
-        merged = settled(rest.where(coin("id", turn)).join(upper, "parent").select("id", F.col("parent").alias("into"), *sums, *(f"_{name}" for name in sums)))
+        merged = kept(rest.where(coin("id", turn)).join(upper, "parent").select("id", F.col("parent").alias("into"), *sums, *(f"_{name}" for name in sums)))
         taken_over.append(merged.select("id", "into", *(F.col(f"_{name}").alias(name) for name in sums)))
         gained = merged.select(F.col("into").alias("id"), *(F.col(name).alias(f"_{name}") for name in sums))
         moved = merged.select(F.col("id").alias("parent"), "into")
@@ -79,7 +84,7 @@ def subtree_sums(nodes: DataFrame, sums: list[str]) -> DataFrame:
         # A child has what its parent's subtree has, without what the parent had by itself.
         merged, known = taken_over.pop(), totals.withColumnsRenamed({"id": "into", **{name: f"_{name}" for name in sums}})
         below = merged.join(known, "into").select("id", *((F.col(f"_{name}") - F.col(name)).alias(name) for name in sums))
-        totals = settled(totals.unionByName(below).unionByName(done.pop()))
+        totals = kept(totals.unionByName(below).unionByName(done.pop()))
 
     # Within a run, a node has its own part of the run and all that hangs below the run's end.
     ends = tops.select("run", *(F.col(f"top.{name}").alias(f"_{name}") for name in sums))
