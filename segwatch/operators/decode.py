@@ -33,18 +33,33 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     """The members of a text that is one JSON object and nothing else, as a struct
     with the fields of ``schema``; null for any other text.
 
-    A parser stops at the end of the first value and ignores what follows. So
-    the text is parsed as the first of two array elements, and must be exactly that.
+    If the only braces are the first and the last character, nothing can follow
+    the object, and one plain parse is enough, unless a member isn't of its type.
     """
+    flat = text.startswith("{") & (F.locate("{", text, 2) == 0) & (F.locate("}", text) == F.char_length(text))
+    fields = T.StructType([*schema.fields, T.StructField("_failed", T.StringType())])
+    parsed = F.from_json(text, fields, STRICT | {"columnNameOfCorruptRecord": "_failed"})
+    quick = _members(F.filter(F.array(parsed), lambda x: x["_failed"].isNull()), schema)
+    return F.coalesce(F.when(flat, quick), _members(_first_of_two(text, schema), schema))
+
+
+def _members(found: Column, schema: T.StructType) -> Column:
+    """The first struct of an array, with the fields of ``schema`` only."""
+    return F.get(F.transform(found, lambda x: F.when(x.isNotNull(), F.struct(*(x[f.name].alias(f.name) for f in schema.fields)))), F.lit(0))
+
+
+def _first_of_two(text: Column, schema: T.StructType) -> Column:
+    """A parser stops at the end of the first value and ignores what follows. So
+    the text is parsed as the first of two array elements, and must be exactly
+    that. Gives an array with its struct, or null."""
     elements = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.BooleanType())]))
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), elements, STRICT)
-    whole = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"])
-    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+    return F.get(F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"]), F.lit(0))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else."""
-    return json_object(text, T.StructType()).isNotNull()
+    return F.get(_first_of_two(text, T.StructType()), F.lit(0)).isNotNull()
 
 
 def parsed_payload(value_col: str = "value") -> Column:
@@ -52,6 +67,13 @@ def parsed_payload(value_col: str = "value") -> Column:
     return json_object(F.col(value_col).cast("string"), DETECTION)
 
 
+def _plate_as_sent(plate: Column, text: Column) -> Column:
+    """The parser writes fractional numbers anew (1.50 as 1.5, 1e5 as 100000.0); such a plate gets its text from the message."""
+    number = F.regexp_extract(text, r'"plate"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    rewritten = F.contains(plate, F.lit(".")) & (number.try_cast("double") == plate.try_cast("double"))
+    return F.when(rewritten, number).otherwise(plate)
+
+
 def decode_detections(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Decode, drop messages without a plate, add ``event_time``.
 
@@ -62,11 +84,11 @@ def decode_detections(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     # projection would be pushed back into the parse and parse every value twice.
     d = F.explode(F.array(parsed_payload())).alias("d")
     return (
-        messages.select(*keep, d)
+        messages.select(*keep, F.col("value").alias("_value"), d)
         .where(F.col("d.plate").isNotNull())
         .select(
             *keep,
-            F.col("d.plate").alias("plate"),
+            _plate_as_sent(F.col("d.plate"), F.col("_value").cast("string")).alias("plate"),
             F.col("d.radar_id").alias("radar_id"),
             F.col("d.ts_ms").alias("ts_ms"),
             event_time("d.ts_ms").alias("event_time"),

@@ -96,3 +96,33 @@ def balanced_chunks(
         .drop("_t", "_coarse", "_width")
     )
 
+
+
+def most_within(rows: DataFrame, time_ms: str, spans_ms: list[int], piece_ms: int = 600_000) -> DataFrame:
+    """For each span: the largest number of rows whose times lie in one interval of
+    that length (start included, end excluded), wherever it begins.
+
+    Columns: span_ms, most. A fullest interval may begin at one of the times. Time
+    is cut into pieces; the rows in whole pieces are counted from sums, and
+    only those of the piece in which an interval ends are looked up one by one.
+    """
+    moments = rows.groupBy(F.col(time_ms).alias("t")).agg(F.count(F.lit(1)).alias("n")).withColumn("piece", F.floor(F.col("t") / piece_ms))
+    sizes = moments.groupBy("piece").agg(F.sum("n").alias("held"))
+    before = sizes.select("piece", (F.sum("held").over(Window.orderBy("piece")) - F.col("held")).alias("before"), "held")
+    inside = Window.partitionBy("piece").orderBy("t")
+    # Rows up to each moment, over all time, without the moment itself.
+    earlier = moments.join(before, "piece").select("t", (F.col("before") + F.sum("n").over(inside) - F.col("n")).alias("earlier"))
+    # After the last moment, an interval has seen all rows.
+    last = sizes.agg(F.lit(1 << 62).alias("t"), F.sum("held").alias("earlier"))
+
+    # An interval's end falls between two moments: it sees as many rows as the next moment does.
+    ends = earlier.select(F.explode(F.array(*(F.lit(s).cast("long") for s in spans_ms))).alias("span_ms"), "t", "earlier")
+    asks = ends.select("span_ms", (F.col("t") + F.col("span_ms")).alias("t"), F.col("earlier").alias("from"), F.lit(None).cast("long").alias("earlier"))
+    known = earlier.unionByName(last).select(F.lit(None).cast("long").alias("span_ms"), "t", F.lit(None).cast("long").alias("from"), "earlier")
+    line = asks.unionByName(known).withColumn("piece", F.floor(F.col("t") / piece_ms))
+    following = Window.partitionBy("piece").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    next_here = F.min("earlier").over(following)
+    firsts = line.groupBy("piece").agg(F.min("earlier").alias("_first"))
+    later = firsts.select("piece", F.min("_first").over(Window.orderBy(F.desc("piece")).rowsBetween(Window.unboundedPreceding, -1)).alias("_later"))
+    seen = line.withColumn("_here", next_here).where("span_ms IS NOT NULL").join(later, "piece")
+    return seen.groupBy("span_ms").agg(F.max(F.coalesce("_here", "_later") - F.col("from")).alias("most"))

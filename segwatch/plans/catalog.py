@@ -10,6 +10,8 @@ JOBS = {
     "segment_occupancy": insights.segment_occupancy,
     "unusual_travel_times": insights.unusual_travel_times,
     "anonymised_history": insights.anonymised_history,
+    "misread_plate_pairs": insights.misread_plate_pairs,
+    "watermark_tradeoff": insights.watermark_tradeoff,
     # detection topic: ingest, quarantine, quality, sensor health
     "detection_ingest": detections.detection_ingest,
     "rejected_messages": detections.rejected_messages,

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segwatch.config import DEFAULT_SEGMENT, Segment
+from segwatch.functions.speed import assessed_columns
 from segwatch.functions.time import MS_PER_HOUR, utc_day
-from segwatch.plans.detections import detection_table
-from segwatch.plans.enforcement import assessed, nearest_exit_pairs, violation_list
+from segwatch.operators.enforcement import assess, entries_and_exits
+from segwatch.operators.misreads import nearly_equal_pairs
+from segwatch.operators.pairing import pair_detections
+from segwatch.operators.scan import most_within
+from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
+from segwatch.plans.enforcement import assessed, nearest_exit_pairs, unmatched_entries, unmatched_exits, violation_list
 from segwatch.plans.traffic import week_slot
 
 
+MS_PER_MINUTE = 60_000
+#: Tolerances for late events, in minutes, that are compared.
+TOLERANCES = (1, 5, 15, 30, 60, 240, 1440)
+
+
 def hour_of(ts_ms: str) -> F.Column:
     """The epoch millisecond at which the hour began."""
     return (F.floor(F.col(ts_ms) / MS_PER_HOUR) * MS_PER_HOUR).cast("long")
@@ -98,3 +108,50 @@ def anonymised_history(spark: SparkSession, base_dir: str, segment: Segment = DE
     return detection_table(spark, base_dir).join(proof, ["partition", "offset"], "left").select(
         "partition", "offset", F.when(F.col("caught"), F.col("plate")).alias("plate"), "radar_id", "ts_ms", "event_time"
     )
+
+
+def misread_plate_pairs(spark: SparkSession, base_dir: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+    """Trips lost because one sensor misread the plate: an unmatched entry and an unmatched exit whose plates are nearly equal.
+
+    Columns: entry_partition, entry_offset, exit_partition, exit_offset, plate_a, plate_b, ts_ms_a, ts_ms_b, differing, avg_speed_kmh, fine_eur.
+    """
+    names = {"partition": "{}_partition", "offset": "{}_offset"}
+    entries = unmatched_entries(spark, base_dir, segment).withColumnsRenamed({"plate": "plate_a"} | {k: v.format("entry") for k, v in names.items()})
+    exits = unmatched_exits(spark, base_dir, segment).withColumnsRenamed({"plate": "plate_b"} | {k: v.format("exit") for k, v in names.items()})
+    figures = assessed_columns(segment)
+    return nearly_equal_pairs(entries, exits, segment).select(
+        "entry_partition", "entry_offset", "exit_partition", "exit_offset", "plate_a", "plate_b", "ts_ms_a", "ts_ms_b", "differing",
+        figures["avg_speed_kmh"].alias("avg_speed_kmh"), figures["fine_eur"].alias("fine_eur"),
+    )
+
+
+def watermark_tradeoff(spark: SparkSession, base_dir: str, minutes: tuple[int, ...] = TOLERANCES, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+    """What each tolerance for late events would cost the pair stream: detections,
+    pairs and fines at risk, and the most entries that it would hold at once.
+
+    How far a detection is behind decides for all tolerances at once, so the
+    history is scanned and paired a single time. Columns: delay_minutes,
+    late_detections, pairs_at_risk, violations_at_risk, fines_at_risk_eur, entries_held.
+    """
+    dets = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment)).drop("late")
+    delays = spark.createDataFrame([(m,) for m in minutes], "delay_minutes int")
+
+    def late(behind: F.Column) -> F.Column:
+        """The tolerances for which a detection so far behind is late."""
+        return F.explode(F.filter(F.array(*map(F.lit, minutes)), lambda m: behind > m.cast("long") * MS_PER_MINUTE)).alias("delay_minutes")
+
+    detections = dets.select(late(F.col("behind_ms"))).groupBy("delay_minutes").agg(F.count(F.lit(1)).alias("late_detections"))
+    entries, exits = entries_and_exits(dets, segment, ("behind_ms",))
+    # Pairs of two detections in time for the smallest tolerance are at no risk, and never built.
+    risky = [F.coalesce(F.col(f"behind_ms_{side}") > min(minutes) * MS_PER_MINUTE, F.lit(False)) for side in "ab"]
+    pairs = pair_detections(entries.where(risky[0]), exits, segment).unionByName(pair_detections(entries.where(~risky[0]), exits.where(risky[1]), segment))
+    pairs = assess(pairs.withColumn("behind", F.greatest("behind_ms_a", "behind_ms_b")), segment, keep=("behind",))
+    pairs = pairs.select(late(F.col("behind")), "violation", "fine_eur").groupBy("delay_minutes").agg(
+        F.count(F.lit(1)).alias("pairs_at_risk"), F.count_if("violation").alias("violations_at_risk"), F.sum(F.when(F.col("violation"), F.col("fine_eur"))).alias("fines_at_risk_eur")
+    )
+    spans = {m: m * MS_PER_MINUTE + segment.max_transit_ms for m in minutes}
+    held = most_within(entries.select("ts_ms_a"), "ts_ms_a", list(spans.values()))
+    held = held.select((F.col("span_ms") / MS_PER_MINUTE - segment.max_transit_ms / MS_PER_MINUTE).cast("int").alias("delay_minutes"), F.col("most").alias("entries_held"))
+    found = delays.join(detections, "delay_minutes", "left").join(pairs, "delay_minutes", "left").join(held, "delay_minutes", "left")
+    counts = ["late_detections", "pairs_at_risk", "violations_at_risk", "fines_at_risk_eur", "entries_held"]
+    return found.select("delay_minutes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts))

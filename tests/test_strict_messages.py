@@ -22,6 +22,18 @@ def test_only_whole_json_objects_are_detections(spark):
     assert reasons == {0: None, 1: None} | {i: "not_json" for i in range(2, 2 + len(NOT_JSON))}
 
 
+def test_numeric_plates_stay_as_sent(spark):
+    sent = ["1.50", "1e5", "-0.0", "12", "true", '"1.50"', '"A.1"', "12345678901234567890"]
+    msgs = messages(spark, [f'{{"radar_id": "A", "ts_ms": {T0}, "plate" : {plate}}}' for plate in sent])
+    got = [r.plate for r in decode_detections(msgs).orderBy("offset").collect()]
+    assert got == [plate.strip('"') for plate in sent]
+
+
+def test_braces_inside_and_around_an_object(spark):
+    values = ['{"plate": "a}"}', '{"plate": "a{", "x": {}}', '{"plate": "a"} {}', '{"plate": "a", "ts_ms": "5"}', '{"plate": "a}']
+    assert [r.plate for r in decode_detections(messages(spark, values)).orderBy("offset").collect()] == ["a}", "a{", "a"]
+
+
 def test_mistyped_members_of_results_are_null(spark):
     values = [
         '{"plate": 7, "ts_ms_a": "5", "avg_speed_kmh": "NaN", "violation": "true", "fine_eur": 68}',
