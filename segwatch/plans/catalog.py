@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from segwatch.plans import dashboard, detections, enforcement, insights, traffic
+from segwatch.plans import dashboard, detections, enforcement, insights, nightly, traffic
 
 JOBS = {
     # trips and offenders over time
@@ -12,6 +12,9 @@ JOBS = {
     "anonymised_history": insights.anonymised_history,
     "misread_plate_pairs": insights.misread_plate_pairs,
     "watermark_tradeoff": insights.watermark_tradeoff,
+    # stored tables that grow run by run
+    "nightly_pair_update": nightly.nightly_pair_update,
+    "penalty_notices": nightly.penalty_notices,
     # detection topic: ingest, quarantine, quality, sensor health
     "detection_ingest": detections.detection_ingest,
     "rejected_messages": detections.rejected_messages,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings for batch runs at scale: adaptive execution re-plans joins and
@@ -34,3 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     return root.rstrip("/")
 
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared one. A session on a single machine gets a temporary one where none is set."""
+    if spark.sparkContext.master.startswith("local[") and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="segwatch-"))
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
