@@ -1,96 +1,66 @@
-"""The live dashboard feed: figures refreshed after every batch of result messages.
+"""The live dashboard feed: lists of the newest results and the figures over them, refreshed after every batch.
 
-State between batches is small and bounded: the newest ``retain`` pairs and
-the latest pair timestamp. Each batch merges its decoded pairs into that
-state (top-n of the union, ties broken by message position, so the outcome
-does not depend on how messages were split into batches), writes the new
-state and one snapshot row of figures into a ring of folders of fixed size.
+What is kept between batches is small and bounded: the newest rows of each
+result topic, and when the last pair came. Each batch merges its messages into
+that (the first of the union, ties broken by message position, so the outcome
+does not depend on how messages were split into batches) and publishes it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from segwatch.config import RETAINED_PAIRS
+from segwatch.config import LISTED_ROWS, RETAINED_PAIRS, RETAINED_VIOLATIONS, RETAINED_WINDOW_UPDATES
 from segwatch.operators.decode import is_json_object
-from segwatch.operators.results import FIGURE_COLUMNS, dashboard_figures, decode_topic, newest_pairs_first
-from segwatch.schemas import VEHICLE
+from segwatch.operators.results import FIGURE_COLUMNS, RESULT_TOPICS, dashboard_figures, decode_topic
+from segwatch.schemas import VEHICLE, WINDOW_COUNT
+from segwatch.streaming.sinks import with_trigger
+from segwatch.streaming.versions import Versions
 
-STATE_COLUMNS = ["partition", "offset", "received_at"] + [f.name for f in VEHICLE.fields]
+PAIRS = "all_vehicles"
+KEPT_COLUMNS = ["topic", "partition", "offset", "received_at", *(f.name for f in VEHICLE.fields), *(f.name for f in WINDOW_COUNT.fields)]
+SHOWN_COLUMNS = ["topic", "position", *(c for c in KEPT_COLUMNS if c not in ("topic", "received_at", "ts_ms_a", "ts_ms_b"))]
 
 
-SLOTS = 3
+def newest_first() -> list[F.Column]:
+    """For pairs and violations by exit time, entry time and plate, for window updates by
+    window and count; then by message position. A topic's rows are null in the other's columns."""
+    values = ["ts_ms_b", "ts_ms_a", "plate", "window_start", "vehicles_at_a", "partition", "offset"]
+    return [F.col(c).desc_nulls_last() for c in values]
 
 
 class DashboardFeed:
-    """foreachBatch body keeping the dashboard figures current.
+    """foreachBatch body keeping the dashboard's lists and figures current.
 
-    State and snapshots live in a ring of ``SLOTS`` folders, each holding the
-    id of the batch that wrote it, so the folder count stays fixed however
-    long the stream runs. A batch reads the newest state of an earlier batch
-    (at most ``retain`` rows plus one header row) before it writes its own
-    slot; a replayed batch rewrites the same slot with the same content.
+    A version holds the rows of all lists, and one row without a topic that says
+    when the last pair was received. A query with a new checkpoint starts anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, retain: int = RETAINED_PAIRS, pairs_topic: str = "all_vehicles"):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.retain = retain
-        self.topic = pairs_topic
-
-    def _state_before(self, batch_id: int):
-        """Rows of the newest state written by an earlier batch, or None."""
-        try:
-            stored = self.spark.read.parquet(f"{self.folder}/state")
-        except AnalysisException:
-            return None
-        earlier = stored.where(F.col("held_batch") < batch_id)
-        newest = earlier.agg(F.max("held_batch")).first()[0]
-        if newest is None:
-            return None
-        # Bounded by ``retain``: taken in full before any slot is overwritten.
-        rows = earlier.where(F.col("held_batch") == newest).drop("slot").collect()
-        return self.spark.createDataFrame(rows, earlier.drop("slot").schema)
+    def __init__(self, spark: SparkSession, folder: str, retain: int = RETAINED_PAIRS):
+        self.versions = Versions(spark, folder)
+        self.retained = {PAIRS: retain, "violations": RETAINED_VIOLATIONS, "traffic_stats": RETAINED_WINDOW_UPDATES}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        replayed = batch.select(
-            "topic", "partition", "offset", F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("value")
-        )
-        pairs = decode_topic(replayed, self.topic).select(*STATE_COLUMNS)
-        batch_last = pairs.agg(F.max("received_at")).first()[0]
-        before = self._state_before(batch_id)
-        last_pair_at = batch_last
-        seen = batch_last is not None
-        if before is not None:
-            meta = before.where(F.col("partition").isNull()).select("last_pair_at", "seen").first()
-            if meta is not None:
-                if meta["last_pair_at"] is not None and (last_pair_at is None or meta["last_pair_at"] > last_pair_at):
-                    last_pair_at = meta["last_pair_at"]
-                seen = seen or bool(meta["seen"])
-            pairs = pairs.unionByName(before.where(F.col("partition").isNotNull()).select(*STATE_COLUMNS))
-        # A message that was delivered again has the position of its first delivery.
-        kept = pairs.dropDuplicates(["partition", "offset"]).orderBy(*newest_pairs_first()).limit(self.retain).cache()
-        # One extra row without a message position carries the feed's scalars.
-        header = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in kept.schema.fields])
-        state = (
-            kept.unionByName(header)
-            .withColumn("last_pair_at", F.lit(last_pair_at).cast("timestamp"))
-            .withColumn("seen", F.lit(seen))
-            .withColumn("held_batch", F.lit(batch_id).cast("long"))
-        )
-        slot = batch_id % SLOTS
-        state.write.mode("overwrite").parquet(f"{self.folder}/state/slot={slot}")
-        figures = dashboard_figures(kept).select(
-            *FIGURE_COLUMNS,
-            F.lit(last_pair_at).cast("timestamp").alias("last_pair_at"),
-            F.lit("LIVE" if seen else "WAITING").alias("status"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        figures.write.mode("overwrite").parquet(f"{self.folder}/snapshots/slot={slot}")
-        kept.unpersist()
+        batch = batch.persist()
+        try:
+            received = batch.select("topic", "partition", "offset", F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("value"))
+            topics = [decode_topic(received, topic).withColumn("topic", F.lit(topic)) for topic in RESULT_TOPICS]
+            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), topics).select(KEPT_COLUMNS)
+            before = self.versions.before(batch_id)
+            rows = rows if before is None else rows.unionByName(before)
+            # A message that was delivered again has the position of its first delivery.
+            lists = [
+                rows.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"]).orderBy(*newest_first()).limit(n)
+                for topic, n in self.retained.items()
+            ]
+            last = rows.where((F.col("topic") == PAIRS) | F.col("topic").isNull()).agg(F.max("received_at").alias("received_at"))
+            self.versions.publish(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*lists, last]), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_dashboard_feed(
@@ -101,37 +71,33 @@ def start_dashboard_feed(
     trigger: str | None = "2 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Refresh the dashboard figures as result messages arrive."""
-    spark = messages.sparkSession
+    """Refresh the dashboard's lists and figures as result messages arrive."""
     writer = (
         messages.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(DashboardFeed(spark, folder, retain))
+        .foreachBatch(DashboardFeed(messages.sparkSession, folder, retain))
         .queryName("dashboard_feed")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return with_trigger(writer, trigger, available_now).start()
 
 
 def latest_figures(spark: SparkSession, folder: str) -> DataFrame:
     """The figures after the newest batch: pairs, violations, compliance_pct,
     mean_speed_kmh, max_speed_kmh, last_pair_at, status."""
-    snaps = spark.read.parquet(f"{folder.rstrip('/')}/snapshots")
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, "batch_id").select(*FIGURE_COLUMNS, "last_pair_at", "status")
+    kept = Versions(spark, folder).newest()
+    last = kept.where("topic IS NULL").select(F.col("received_at").alias("last_pair_at"), F.when(F.col("received_at").isNull(), "WAITING").otherwise("LIVE").alias("status"))
+    figures = dashboard_figures(kept.where(F.col("topic") == PAIRS))
+    return figures.withColumn("_one", F.lit(1)).join(last.withColumn("_one", F.lit(1)), "_one").select(*FIGURE_COLUMNS, "last_pair_at", "status")
 
 
-class TotalsWriter:
-    """foreachBatch body for complete-mode totals: each batch holds the full
-    current table, written to its own folder (a replay overwrites it)."""
+def latest_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest rows of each result topic after the newest batch, with their ``position`` in the list from 1."""
+    kept = Versions(spark, folder).newest().where("topic IS NOT NULL")
+    return kept.withColumn("position", F.row_number().over(Window.partitionBy("topic").orderBy(*newest_first()))).select(SHOWN_COLUMNS)
 
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
 
-    def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+def newest_rows(spark: SparkSession, folder: str, topic: str, n: int = LISTED_ROWS) -> DataFrame:
+    """The first ``n`` rows of one list, while the stream runs or after it."""
+    return latest_lists(spark, folder).where((F.col("topic") == topic) & (F.col("position") <= n)).orderBy("position")
 
 
 def start_running_totals(
@@ -147,18 +113,12 @@ def start_running_totals(
     writer = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(TotalsWriter(folder))
+        .foreachBatch(Versions(messages.sparkSession, folder).publish)
         .queryName("running_totals")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return with_trigger(writer, trigger, available_now).start()
 
 
 def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The totals after the newest batch: topic, messages."""
-    snaps = spark.read.parquet(folder.rstrip("/"))
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, "batch_id").select("topic", "messages")
+    return Versions(spark, folder).newest().select("topic", "messages")

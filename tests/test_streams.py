@@ -211,3 +211,40 @@ def test_dashboard_feed_ignores_batch_boundaries(spark, scratch, data_root):
     assert results[0] == results[1]
     want = {**dashboard_refresh(spark, base, n=50).first().asDict(), **feed_status(spark, base).first().asDict()}
     assert results[0] == want
+
+
+def test_dashboard_lists_and_a_new_checkpoint(spark, scratch, data_root):
+    from segwatch.operators.results import replay, route
+    from segwatch.sources.tables import result_messages
+    from segwatch.streaming.dashboard import SHOWN_COLUMNS, latest_figures, latest_lists, newest_first, newest_rows, start_dashboard_feed
+
+    msgs = result_messages(spark, f"{data_root}/odd")
+    parts = msgs.distinct().randomSplit([1.0, 1.0, 1.0], seed=5)
+    for part in [*parts, parts[0]]:
+        land(part, f"{scratch}/feed")
+    start_dashboard_feed(file_stream(spark, f"{scratch}/feed", 1), f"{scratch}/dash", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = {(r.topic, r.position): tuple(r)[2:] for r in latest_lists(spark, f"{scratch}/dash").collect()}
+    want = {}
+    for (topic, rows), n in zip(route(replay(msgs)).items(), (500, 500, 200)):
+        missing = [c for c in (*SHOWN_COLUMNS, "ts_ms_a", "ts_ms_b") if c not in rows.columns]
+        full = rows.select("*", *(F.lit(None).alias(c) for c in missing))
+        for k, r in enumerate(full.orderBy(*newest_first()).limit(n).select(SHOWN_COLUMNS[2:]).collect()):
+            want[topic, k + 1] = tuple(r)
+    assert got == want
+    listed = newest_rows(spark, f"{scratch}/dash", "violations").collect()
+    assert [r.position for r in listed] == list(range(1, 21))
+
+    # A query with a new checkpoint counts its batches from 0; what it publishes is still the newest.
+    land(msgs.where("topic = 'all_vehicles'").distinct().limit(7), f"{scratch}/again")
+    start_dashboard_feed(file_stream(spark, f"{scratch}/again", 1), f"{scratch}/dash", f"{scratch}/new", available_now=True).awaitTermination()
+    assert latest_figures(spark, f"{scratch}/dash").first().pairs <= 7
+
+
+def test_totals_after_a_new_checkpoint(spark, scratch):
+    from segwatch.streaming.dashboard import latest_totals, start_running_totals
+
+    for name, counts in (("first", [1, 1, 1]), ("second", [2])):
+        for k, n in enumerate(counts):
+            land(messages(spark, ["{}"] * n, topic="violations", start_offset=10 * k), f"{scratch}/{name}/feed")
+        start_running_totals(file_stream(spark, f"{scratch}/{name}/feed", 1), f"{scratch}/totals", f"{scratch}/{name}/ckpt", available_now=True).awaitTermination()
+        assert [tuple(r) for r in latest_totals(spark, f"{scratch}/totals").collect()] == [("violations", sum(counts))]
