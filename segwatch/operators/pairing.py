@@ -99,10 +99,11 @@ def pair_detections(
     return joined.select(*left, *right)
 
 
-def stream_pair_detections(entries: DataFrame, exits: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
-    """Stream-stream inner join. Both sides must carry watermarks on
+def stream_pair_detections(entries: DataFrame, exits: DataFrame, segment: Segment = DEFAULT_SEGMENT, how: str = "inner") -> DataFrame:
+    """Stream-stream join. Both sides must carry watermarks on
     event_time_a / event_time_b; the time range is stated on those columns so
-    that Spark can expire join state."""
+    that Spark can expire join state. With ``how`` = ``leftOuter``, an entry that no
+    exit has matched comes out when it expires, with nulls for the exit."""
     e = entry_keys(entries, segment).alias("e")
     x = exit_keys(exits, segment).alias("x")
     max_transit = F.expr(f"INTERVAL {int(segment.max_transit_ms)} MILLISECONDS")
@@ -115,7 +116,7 @@ def stream_pair_detections(entries: DataFrame, exits: DataFrame, segment: Segmen
     )
     left = [F.col(f"e.{c}") for c in entries.columns]
     right = [F.col(f"x.{c}") for c in exits.columns if c != "plate"]
-    return e.join(x, cond, "inner").select(*left, *right)
+    return e.join(x, cond, how).select(*left, *right)
 
 
 def pair_messages(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from segwatch.plans import dashboard, detections, enforcement, insights, nightly, traffic
+from segwatch.plans import clocks, dashboard, detections, enforcement, insights, nightly, traffic
 
 JOBS = {
     # trips and offenders over time
@@ -29,6 +29,7 @@ JOBS = {
     "approx_frequent_plates": detections.approx_frequent_plates,
     "exit_only_plates_daily": detections.exit_only_plates_daily,
     "sensor_clock_skew": detections.sensor_clock_skew,
+    "sensor_clock_jumps": clocks.sensor_clock_jumps,
     # pairing, assessment and fines
     "assess_pairs": enforcement.assess_pairs,
     "violation_list": enforcement.violation_list,

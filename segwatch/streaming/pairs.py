@@ -26,15 +26,42 @@ def detection_stream(messages: DataFrame) -> DataFrame:
 
 
 def assessed_pair_stream(
-    messages: DataFrame, segment: Segment = DEFAULT_SEGMENT, lateness: str = StreamSettings.join_lateness
+    messages: DataFrame, segment: Segment = DEFAULT_SEGMENT, lateness: str = StreamSettings.join_lateness, once: bool = False
 ) -> DataFrame:
-    """Assessed pairs, emitted once each as both detections are in state."""
+    """Assessed pairs, emitted once each as both detections are in state.
+
+    With ``once``, detections with equal plate, sensor and time are one detection
+    that was sent again, and only the first is paired. Detections are remembered
+    until the watermark has passed them; from then on one sent again is late, and dropped as such.
+    """
     dets = detection_stream(messages)
     entries = sensor_side(dets, segment.entry_sensor, "a").withWatermark("event_time_a", lateness)
     exits = sensor_side(dets, segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
+    if once:
+        entries = entries.dropDuplicates(["plate", "ts_ms_a", "event_time_a"])
+        exits = exits.dropDuplicates(["plate", "ts_ms_b", "event_time_b"])
     return assess(stream_pair_detections(entries, exits, segment), segment)
 
 
+def missing_vehicle_stream(messages: DataFrame, segment: Segment = DEFAULT_SEGMENT, lateness: str = StreamSettings.join_lateness) -> DataFrame:
+    """Entry messages (partition, offset, plate, ts_ms_a) that no exit has followed in
+    time, each as soon as both sensors' watermarks have passed its longest transit."""
+    dets = detection_stream(messages)
+    entries = sensor_side(dets, segment.entry_sensor, "a", ("partition", "offset")).withWatermark("event_time_a", lateness)
+    exits = sensor_side(dets, segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
+    lone = stream_pair_detections(entries, exits, segment, how="leftOuter").where(F.col("ts_ms_b").isNull())
+    return lone.select(F.col("partition_a").alias("partition"), F.col("offset_a").alias("offset"), "plate", "ts_ms_a")
+
+
+def start_missing_vehicle_alerts(
+    messages: DataFrame, folder: str, checkpoint: str, segment: Segment = DEFAULT_SEGMENT, settings: StreamSettings = StreamSettings(), available_now: bool = False
+) -> StreamingQuery:
+    """Append vehicles that entered but did not leave to a table, so that a patrol can look for them."""
+    rows = missing_vehicle_stream(messages, segment, settings.join_lateness)
+    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint).queryName("missing_vehicles")
+    return with_trigger(writer, settings.pairs_trigger, available_now).start()
+
+
 def vehicle_messages(pairs: DataFrame) -> DataFrame:
     """all_vehicles messages: key = plate, value = compact JSON of the pair."""
     return encode_for_topic(pairs, "plate", PAIR_COLUMNS)
@@ -52,9 +79,10 @@ def start_vehicle_stream(
     segment: Segment = DEFAULT_SEGMENT,
     settings: StreamSettings = StreamSettings(),
     available_now: bool = False,
+    once: bool = False,
 ) -> StreamingQuery:
-    """Publish every assessed pair to all_vehicles."""
-    out = vehicle_messages(assessed_pair_stream(messages, segment, settings.join_lateness))
+    """Publish every assessed pair to all_vehicles; with ``once``, no second time for detections sent again."""
+    out = vehicle_messages(assessed_pair_stream(messages, segment, settings.join_lateness, once))
     writer = sink.writer(out, checkpoint, "append").queryName(f"{sink.topic}_stream")
     return with_trigger(writer, settings.pairs_trigger, available_now).start()
 
