@@ -3,7 +3,8 @@
 A fixed cutoff that suits news is wrong for source code. Here the limit of a
 measure follows from its quartiles among the texts of the same language and source,
 read from quantile sketches: counts of values in buckets that grow by 5 %.
-Such sketches merge by addition, so small sources use their language's sketch.
+Such sketches merge by addition, so a language's follows from those of its
+sources. The fewer texts a source has, the more its language counts.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ TIMES_SPREAD = 3.0
 LEAST_MARGIN = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.1, "word_length": 2.0}
 #: No limit of a share is higher.
 HIGHEST_SHARE = 0.95
-#: Groups with fewer texts take the sketch of their whole language.
-LEAST_TEXTS = 100
+#: The whole language counts as much as so many texts of the source itself.
+LANGUAGE_WEIGHT = 20
 
 BUCKET_GROWTH = 1.05
 LOWEST = 0.001  # smaller values count as 0
@@ -116,8 +117,8 @@ def limits(measures: DataFrame) -> DataFrame:
     own = quartiles(sketch, ["lang", "source"])
     language = quartiles(sketch, ["lang"]).select(F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("quartiles").alias("_quartiles"))
     both = own.join(language, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_measure")))
-    both = both.withColumn("taken", F.when(F.col("texts") >= LEAST_TEXTS, F.col("quartiles")).otherwise(F.col("_quartiles")))
-    lower, upper = F.col("taken.lower"), F.col("taken.upper")
+    share = F.col("texts") / (F.col("texts") + LANGUAGE_WEIGHT)
+    lower, upper = (share * F.col(f"quartiles.{end}") + (1 - share) * F.col(f"_quartiles.{end}") for end in ("lower", "upper"))
     each = []
     for name, margin in LEAST_MARGIN.items():
         limit = upper + F.greatest(TIMES_SPREAD * (upper - lower), F.lit(margin))
