@@ -36,37 +36,46 @@ SHARD_IDS = 1 << 19
 #: A rule replaces at least so many pairs; it costs three numbers itself.
 LEAST_USES = 6
 
-COUNTERS = np.uint64(20)  # bits of the table that counts pairs
-
-
 def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray]:
     """The remaining symbols, and the rules (n rows of two symbols).
 
-    Each round counts all neighbouring pairs and replaces every pair that is more
-    frequent than the pairs it overlaps, so that the most frequent ones win. It
-    ends when no pair occurs ``least`` times.
+    Each round replaces every pair of neighbours that is more frequent than the
+    pairs it overlaps, so that the most frequent ones win. It ends when no pair
+    occurs ``least`` times. A rare pair never becomes frequent again; so after the
+    first round, only frequent pairs and those beside a replaced one are counted.
     """
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
-    known = 0
+    known, live = 0, np.ones(len(ids), bool)
     while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        live[-1] = False
+        at = np.flatnonzero(live)
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         # Equal pairs in a row overlap; every second one counts.
-        begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-        apart = (np.arange(len(pairs)) - np.repeat(begins, np.diff(np.append(begins, len(pairs))))) % 2 == 0
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> (np.uint64(64) - COUNTERS)).astype(np.int64)
-        often = np.flatnonzero(apart & (np.bincount(slots[apart], minlength=1 << int(COUNTERS))[slots] >= least))
-        distinct, which, count = np.unique(pairs[often], return_inverse=True, return_counts=True)  # pairs may share a slot
-        often, which = often[count[which] >= least], which[count[which] >= least]
-        if not len(often):
+        begins = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (at[1:] != at[:-1] + 1))[: len(at)])
+        apart = (np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))) % 2 == 0
+        bits = len(at).bit_length() + 1  # of a table that counts pairs; some share a slot
+        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+        often = np.bincount(slots[apart], minlength=1 << bits)[slots] >= least
+        at, apart = at[often], apart[often]
+        distinct, which = np.unique(pairs[often], return_inverse=True)
+        count = np.bincount(which[apart], minlength=len(distinct))
+        often = count[which] >= least
+        live[:] = False
+        live[at[often]] = True
+        at, which = at[often & apart], which[often & apart]
+        if not len(at):
             break
-        rank = np.zeros(len(pairs) + 2, np.int64)
-        rank[often + 1] = count[which] * len(distinct) + which  # pairs of equal use are told apart by their numbers
-        picked = (rank[often + 1] > rank[often]) & (rank[often + 1] > rank[often + 2])
-        at, which = often[picked], which[picked]
+        rank = np.zeros(len(symbols) + 2, np.int64)
+        rank[at + 1] = count[which] * len(distinct) + which  # pairs of equal use are told apart by their numbers
+        picked = (rank[at + 1] > rank[at]) & (rank[at + 1] > rank[at + 2])
+        at, which = at[picked], which[picked]
         good = np.bincount(which, minlength=len(distinct)) >= least  # the most frequent pair always is
         at, which = at[good[which]], which[good[which]]
         symbols[at] = first_rule + known + (np.cumsum(good) - 1)[which]
-        symbols = np.delete(symbols, at + 1)
+        live[at] = live[np.maximum(at - 1, 0)] = True
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols, live = symbols[kept], live[kept]
         distinct = distinct[good]
         rules.append(np.stack([distinct >> np.uint64(32), distinct & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         known += len(distinct)
