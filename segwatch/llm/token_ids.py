@@ -20,6 +20,9 @@ from segwatch.llm.textbytes import BLANKS, LOWER, hashes, ranges, spans
 #: Distinct chunks that a worker remembers (about 40 bytes each); beyond it, the memory starts anew.
 REMEMBERED = 1 << 19
 
+#: Chunks that the library encodes at once.
+AT_ONCE = 1024
+
 # UTF-8 endings of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_BLANKS = ["\x85", "\xa0", " ", *map(chr, range(0x2000, 0x200B)), " ", " ", " ", " ", "　"]
 
@@ -115,4 +118,10 @@ def library_encoder(path: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     any_case = '"Lowercase"' in str(json.loads(tokenizer.to_str())["normalizer"]).replace("'", '"')
-    return ChunkEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], any_case)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        # The library's results take far more room than their ids, so only a few are held at a time.
+        parts = (texts[k : k + AT_ONCE] for k in range(0, len(texts), AT_ONCE))
+        return [found.ids for part in parts for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    return ChunkEncoder(encode, any_case)
