@@ -75,13 +75,15 @@ def trie_of(spark, told):
     return prefix_trie(rows, spark.createDataFrame([(c,) for c in told], "conv_id long"))
 
 
-def test_conversation_trie(spark):
+def test_conversation_trie(spark, monkeypatch):
+    monkeypatch.setattr("segwatch.llm.conversations.PIECE", 16)  # so that long conversations have several pieces
+    monkeypatch.setattr("segwatch.llm.trees.RUN", 16)
     # Made-up chat turns: few different ones, so that many conversations begin alike.
     rnd = random.Random(3)
     turns = [("user", "hi"), ("user", "é😀"), ("userh", "i"), ("", ""), ("bot", "ok")]
-    told = {rnd.randrange(10**7): [rnd.choice(turns) for _ in range(rnd.choice([0, 1, 2, 3, 6]))] for _ in range(300)}
-    told |= {70_000 * k: [("user", "hi")] * 3 for k in range(40)}  # their list of ids has several parts
-    told |= {5: [("user", "hi")] * 1500, 6: [("user", "hi")] * 1100}
+    told = {rnd.randrange(10**7): [rnd.choice(turns) for _ in range(rnd.choice([0, 1, 2, 3, 6]))] for _ in range(40)}
+    told |= {70_000 * k: [("user", "hi")] * 3 for k in range(9)}  # their list of ids has several parts
+    told |= {5: [("user", "hi")] * 60, 6: [("user", "hi")] * 45}
     got = [tuple(-1 if x is None else x for x in row) for row in trie_of(spark, told).collect()]
     assert sorted(got) == sorted(trie_in_python(told))
 
