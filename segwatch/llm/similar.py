@@ -1,8 +1,9 @@
 """Texts whose sets of word shingles are similar: an exact Jaccard join by a token-group matrix.
 
 Two linked texts differ in few shingles. When shingles are dealt into one block
-more than that, the two agree on a whole block, so texts that share no block are
-never compared. The rest falls into families, and each family into groups of
+more than that, the two agree on a whole block; with a quarter more blocks, on a
+fifth of them. Texts that share fewer blocks with others are never compared, though
+they may have passages in common. The rest falls into families, and each family into groups of
 bounded size. Of every group the union of its shingles is known; it bounds what
 a text can have in common with any member, and a group is opened only for texts
 that reach the required overlap with its union.
@@ -10,7 +11,7 @@ that reach the required overlap with its union.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ GROUP = 512
 HUBS = 32
 #: Blocks beyond the needed number, so that empty ones can be left out.
 SPARE = 2
+#: One block more for this many differences that two linked sets may have. Linked sets agree on the additional blocks, too.
+SLACK = 4
 #: Keys that are broadcast to find their texts; more of them are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Marks that are matched in one task, about.
+PART = 4_000_000
 #: Shingles compared at once.
 COLUMNS = 4096
 
@@ -78,11 +83,23 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array([*bands, bands[-1] * 100 // percent + 1])
 
 
+def differences(band: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles may be in only one of two linked sets of a band."""
+    return 2 * (bands[band + 1] - 1) * (100 - percent) // (100 + percent)
+
+
+def needed_blocks(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many blocks a set of each size shares at least with a set that it is linked with."""
+    bands = size_bands(int(sizes.max(initial=1)), percent)
+    own = np.searchsorted(bands, np.maximum(sizes, 1), "right") - 1
+    return differences(own, bands, percent) // SLACK + 1
+
+
 def block_signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each text and block, a hash of the shingles there: (text, signature) in two arrays.
 
     Two sets of at most u shingles each that are linked differ in at most
-    2u (100 - percent) / (100 + percent). They agree on SPARE + 1 of the blocks
+    2u (100 - percent) / (100 + percent). They agree on SPARE blocks more than ``needed_blocks``
     at least; so empty blocks count only for a set that has more than SPARE of them.
     """
     sizes = np.diff(bounds)
@@ -93,7 +110,8 @@ def block_signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
         band = own + up
         rows = np.flatnonzero((sizes > 0) & (100 * sizes >= percent * bands[np.maximum(band, 0)]))
         blocks = np.zeros(len(sizes), np.int64)
-        blocks[rows] = 2 * (bands[band[rows] + 1] - 1) * (100 - percent) // (100 + percent) + 1 + SPARE
+        apart = differences(band[rows], bands, percent)
+        blocks[rows] = apart + apart // SLACK + 1 + SPARE
         first = np.cumsum(blocks) - blocks
         text = np.repeat(np.arange(len(sizes)), sizes)
         use = blocks[text] > 0
@@ -114,61 +132,87 @@ def block_signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def described(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """Per row: key, n_shingles and digest of the set."""
+def described(texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
+    """Per row: key, n_shingles, digest of the set, and the blocks it needs in common with others to have a link."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in batches_of(batches):
             sets, cuts = shingle_sets(data, bounds, width)
-            yield pa.record_batch([batch.column(0), pa.array(np.diff(cuts)), pa.array(digests(sets, cuts).view(np.int64))], ["key", "n_shingles", "digest"])
+            sizes = np.diff(cuts)
+            columns = [sizes, digests(sets, cuts).view(np.int64), needed_blocks(sizes, percent)]
+            yield pa.record_batch([batch.column(0), *map(pa.array, columns)], ["key", "n_shingles", "digest", "needed"])
 
     rows = texts.select(key, "text")
-    return rows.mapInArrow(describe, f"key {rows.schema[0].dataType.simpleString()}, n_shingles long, digest long")
+    return rows.mapInArrow(describe, f"key {rows.schema[0].dataType.simpleString()}, n_shingles long, digest long, needed long")
 
 
-def neighbours(signature: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One place for each different signature, and the (smallest digest, digest) of all others that have it, too."""
-    order = np.lexsort((digest, signature))
-    signature, digest = signature[order], digest[order]
-    first = np.concatenate([[True], signature[1:] != signature[:-1]])[: len(order)]
-    least = digest[first][np.cumsum(first) - 1]
-    again = ~first & (digest != least)
-    return order[first], least[again], digest[again]
+def neighbours(mark: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One place for each different mark, whether several digests have it, and (smallest digest, digest) for each of those."""
+    order = np.lexsort((digest, mark))
+    mark, digest = mark[order], digest[order]
+    first = np.concatenate([[True], mark[1:] != mark[:-1]])[: len(order)]
+    new = np.concatenate([[True], (mark[1:] != mark[:-1]) | (digest[1:] != digest[:-1])])[: len(order)]
+    group = np.cumsum(first) - 1
+    met = np.bincount(group, new, int(first.sum())) > 1
+    again = new & met[group]
+    return order[first], met, digest[first][group][again], digest[again]
 
 
-def shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of digests (least, digest) that have a block in common, and the number
-    of blocks. All sets with one block are paired with the smallest of them only.
+Marks = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-    Signatures travel in parts, as packed numbers. Sets of one batch that share
-    a block are paired there and send it once, so that no block gathers a large group.
+
+def meetings(rows: DataFrame, marks: Marks, amount: int, counting: bool = False) -> DataFrame:
+    """Pairs of digests (least, digest) that have marks in common, and their number, as ``times``. All
+    digests with one mark are paired with the smallest of them only, which is paired with itself, too.
+
+    ``marks`` gives the 64-bit marks and digests of record batches, about ``amount`` in all. They travel in parts
+    of bounded size, as packed numbers in the order of their texts, so that repeated digests are compressed. Digests of one batch
+    that share a mark are paired there and send it once, so that no mark gathers a large group.
+
+    When ``counting``, only the sum of ``times`` for each digest has a meaning. It is at least the number of
+    its marks that others have; half of each mark travels, so a few may seem shared that aren't.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), amount // PART + 1)
+    kind = np.uint32 if counting else np.uint64
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in batches_of(batches):
-            sets, cuts = shingle_sets(data, bounds, width)
-            owner, signature = block_signatures(sets, cuts, percent)
-            digest = digests(sets, cuts).view(np.int64)[owner]
-            place, least, other = neighbours(signature, digest)
-            signature, digest = signature[place], digest[place]
-            part = (signature >> np.uint64(32)) % np.uint64(parts)
+        for mark, digest in marks(batches):
+            place, met, least, other = neighbours(mark, digest)
+            if counting:  # 0 stands for digests that are counted already
+                digest[place[met]] = 0
+            place.sort()
+            mark, digest = mark[place], digest[place]
+            part = (mark >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(parts + 1))
             rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
-            links = [(least.tobytes(), other.tobytes())] + [(b"", b"")] * len(rows)
-            columns = [[k for k, _ in rows], [signature[x].tobytes() for _, x in rows], [digest[x].tobytes() for _, x in rows]]
-            columns += [[x[k] for x in links[: len(rows)]] for k in (0, 1)]
-            yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "blocks", "digests", "least", "other"])
+            pairs = [(least.tobytes(), other.tobytes())] + [(b"", b"")] * len(rows)
+            columns = [[mark[x].astype(kind).tobytes() for _, x in rows], [digest[x].tobytes() for _, x in rows]]
+            columns += [[x[k] for x in pairs[: len(rows)]] for k in (0, 1)]
+            yield pa.record_batch([pa.array([k for k, _ in rows], pa.int32()), *(pa.array(x, pa.binary()) for x in columns)], ["part", "marks", "digests", "least", "other"])
 
     def match(table: pa.Table) -> pa.Table:
-        blocks, digest, least, other = (np.frombuffer(b"".join(x.as_buffer() for x in table[name]), np.int64) for name in ("blocks", "digests", "least", "other"))
-        _, a, b = neighbours(blocks.view(np.uint64), digest)
+        mark, digest, least, other = (b"".join(x.as_buffer() for x in table[name]) for name in ("marks", "digests", "least", "other"))
+        digest, least, other = (np.frombuffer(x, np.int64) for x in (digest, least, other))
+        _, _, a, b = neighbours(np.frombuffer(mark, kind), digest)
         return pa.table({"least": np.concatenate([a, least]), "digest": np.concatenate([b, other])})
 
-    packed = texts.select("text").mapInArrow(pack, "part int, blocks binary, digests binary, least binary, other binary")
+    packed = rows.mapInArrow(pack, "part int, marks binary, digests binary, least binary, other binary")
     pairs = packed.groupBy("part").applyInArrow(match, "least long, digest long")
-    return pairs.groupBy("least", "digest").agg(F.count(F.lit(1)).alias("blocks"))
+    return pairs.groupBy("least", "digest").agg(F.count(F.lit(1)).alias("times"))
+
+
+def shared_blocks(texts: DataFrame, width: int, percent: int, amount: int, counting: bool = False) -> DataFrame:
+    """The ``meetings`` of sets in their blocks."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, data, bounds in batches_of(batches):
+            sets, cuts = shingle_sets(data, bounds, width)
+            owner, signature = block_signatures(sets, cuts, percent)
+            order = np.argsort(owner, kind="stable")
+            yield signature[order], digests(sets, cuts).view(np.int64)[owner[order]]
+
+    return meetings(texts.select("text"), blocks, amount, counting)
 
 
 def small(keys: DataFrame) -> DataFrame:
@@ -254,14 +298,20 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     Two rows are linked when their sets of ``width``-word shingles have a Jaccard
     similarity of ``percent`` / 100 or more. Rows without words have no links.
     """
-    rows = settled(described(texts, key, width))
-    classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
+    rows = settled(described(texts, key, width, percent))
+    classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n_shingles", "needed")))
+
+    amount = rows.agg(F.sum("n_shingles")).first()[0] or 0
+
+    # Most texts share too few blocks with all others together to be linked with any.
+    common = shared_blocks(texts, width, percent, amount, counting=True).groupBy("digest").agg(F.sum("times").alias("blocks"))
+    classes_left = settled(classes.join(common, "digest").where("blocks >= needed").select("key", "digest", "n_shingles"))
+    left = texts.select(F.col(key).alias("key"), "text").join(small(classes_left.select("key")), "key", "left_semi")
 
-    shared = settled(shared_blocks(texts, width, percent))
+    shared = settled(shared_blocks(left, width, percent, amount))
     families = components(shared.select(F.col("least").alias("a"), F.col("digest").alias("b")))
-    ends = shared.select("digest", "blocks").unionByName(shared.select(F.col("least").alias("digest"), "blocks"))
-    central = ends.groupBy("digest").agg(F.sum("blocks").alias("blocks"))
-    members = settled(families.select(F.col("node").alias("digest"), F.col("root").alias("family")).join(classes, "digest").join(central, "digest"))
+    central = shared.groupBy("digest").agg(F.sum("times").alias("blocks"))
+    members = settled(families.select(F.col("node").alias("digest"), F.col("root").alias("family")).join(classes_left, "digest").join(central, "digest"))
     members = numbered(members, ["family"], ["digest"], "rank").withColumn("group", F.floor(F.col("rank") / GROUP)).drop("rank")
     narrow = settled(members)
     members = stored(sets_of(texts, key, narrow, width), "shingle-sets")
@@ -269,13 +319,13 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     groups = narrow.select("family", "group").distinct()
     large = settled(groups.where("group = 1").select("family"))
 
-    def meetings(asking: DataFrame) -> DataFrame:
+    def sent(asking: DataFrame) -> DataFrame:
         """The asking texts of each family, sent to all of its groups."""
         return asking.drop("group").join(groups, "family").withColumn("asking", F.lit(True))
 
     central_first = Window.partitionBy("family").orderBy(F.desc("blocks"), "digest")
     hubs = narrow.join(large, "family").withColumn("place", F.row_number().over(central_first)).where(F.col("place") <= HUBS).select("digest")
-    asking = meetings(members.join(small(settled(hubs)), "digest", "left_semi"))
+    asking = sent(members.join(small(settled(hubs)), "digest", "left_semi"))
     links = settled(links_within(members.withColumn("asking", F.lit(False)).unionByName(asking), ["family", "group"], percent))
 
     # In families of several groups, whatever isn't connected to the largest component yet asks all groups.
@@ -284,7 +334,7 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
         rest = numbered(rest, ["family"], ["digest"], "rank").withColumn("slice", F.floor(F.col("rank") / GROUP)).drop("rank")
         slices = rest.select("family", "slice").distinct()
         asked = members.join(slices, "family").withColumn("asking", F.lit(False))
-        links = links.unionByName(links_within(asked.unionByName(meetings(rest)), ["family", "group", "slice"], percent))
+        links = links.unionByName(links_within(asked.unionByName(sent(rest)), ["family", "group", "slice"], percent))
 
     roots = components(links).withColumnsRenamed({"node": "digest"})
     least = roots.join(classes, "digest").groupBy("root").agg(F.min("key").alias("component"))
@@ -311,16 +361,17 @@ def unconnected(members: DataFrame, links: DataFrame, percent: int) -> DataFrame
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("size", "root")).alias("root"))
     outside = placed.join(main, ["family", "root"], "left_anti").drop("root")
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(2)]
-            sizes = [len(s) for s in sets]
-            owners = [pa.array(np.repeat(batch.column(k).to_numpy(), sizes)) for k in (0, 1)]
-            yield pa.record_batch([*owners, pa.array(np.concatenate(sets))], ["family", "digest", "shingle"])
-
-    tokens = members.select("family", "digest", "shingles").mapInArrow(each, "family long, digest long, shingle long")
-    twice = tokens.groupBy("family", "shingle").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b").select("family", "shingle")
-    common = tokens.join(twice, ["family", "shingle"]).groupBy("digest").agg(F.count(F.lit(1)).alias("common"))
+            for at in range(0, len(batch), GROUP):
+                family, digest, sets = (column.slice(at, GROUP) for column in batch.columns)
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]
+                lengths = [len(x) for x in sets]
+                family = np.repeat(family.to_numpy().view(np.uint64), lengths)
+                yield mixed(np.concatenate(sets) + family * STEP), np.repeat(digest.to_numpy(), lengths)
+
+    amount = members.agg(F.sum("n_shingles")).first()[0] or 0
+    common = meetings(members.select("family", "digest", "shingles"), shingles, amount, counting=True).groupBy("digest").agg(F.sum("times").alias("common"))
     smallest = members.groupBy("family").agg(F.min("n_shingles").alias("smallest"))
     least = F.greatest(F.col("smallest"), F.ceil(F.col("n_shingles") * percent / 100))
     enough = (100 + percent) * F.col("common") >= percent * (F.col("n_shingles") + least)
