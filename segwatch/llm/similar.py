@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,11 @@ SPARE = 2
 SLACK = 4
 #: Keys that are broadcast to find their texts; more of them are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Texts of a family that begin with the same shingle and are numbered in one task, about.
+ALIKE = 200_000
+#: Bits that stand for the union of a group's shingles, as a power of two, and unions that a task holds.
+UNION_BITS = 20
+UNIONS = 64
 #: Marks that are matched in one task, about.
 PART = 4_000_000
 #: Shingles compared at once.
@@ -133,17 +139,18 @@ def block_signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
 
 
 def described(texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
-    """Per row: key, n_shingles, digest of the set, and the blocks it needs in common with others to have a link."""
+    """Per row: key, n_shingles, digest of the set, the blocks it needs in common with others to have a link, and its least shingle."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in batches_of(batches):
             sets, cuts = shingle_sets(data, bounds, width)
             sizes = np.diff(cuts)
-            columns = [sizes, digests(sets, cuts).view(np.int64), needed_blocks(sizes, percent)]
-            yield pa.record_batch([batch.column(0), *map(pa.array, columns)], ["key", "n_shingles", "digest", "needed"])
+            least = np.append(sets, np.uint64(0))[cuts[:-1]].view(np.int64)
+            columns = [sizes, digests(sets, cuts).view(np.int64), needed_blocks(sizes, percent), least]
+            yield pa.record_batch([batch.column(0), *map(pa.array, columns)], ["key", "n_shingles", "digest", "needed", "least"])
 
     rows = texts.select(key, "text")
-    return rows.mapInArrow(describe, f"key {rows.schema[0].dataType.simpleString()}, n_shingles long, digest long, needed long")
+    return rows.mapInArrow(describe, f"key {rows.schema[0].dataType.simpleString()}, n_shingles long, digest long, needed long, least long")
 
 
 def neighbours(mark: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -279,6 +286,55 @@ def linked(sizes: np.ndarray, shingles: list[np.ndarray], asking: np.ndarray, pe
     return root
 
 
+def grouped(members: DataFrame) -> DataFrame:
+    """Add the group of each member of a family. Similar sets often have the same least shingle; they are put together."""
+    many = members.groupBy("family", "least").agg(F.ceil(F.count(F.lit(1)) / ALIKE).alias("parts")).where("parts > 1")
+    rows = members.join(small(settled(many)), ["family", "least"], "left").withColumn("part", F.pmod("digest", F.coalesce("parts", F.lit(1))))
+    rows = numbered(rows, ["family"], ["least", "part"], "rank").withColumn("group", F.floor(F.col("rank") / GROUP))
+    return rows.drop("rank", "part", "parts", "least")
+
+
+def qualifying(asking: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The groups of its family, other than its own, that each asking text may have a link in: (family, digest, group).
+
+    A group's union is a row of bits, one for each remainder of a shingle; so what a text has in common with it is
+    never counted too low. A task holds up to GROUP texts and UNIONS unions.
+    """
+    last = np.uint64((1 << UNION_BITS) - 1)
+
+    def unite(table: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << UNION_BITS, bool)
+        for x in table["shingles"]:
+            bits[np.frombuffer(x.as_buffer(), np.uint64) & last] = True
+        size = pa.compute.min(table["n_shingles"]).as_py()
+        return pa.table({"family": table["family"][:1], "group": table["group"][:1], "n_shingles": [size], "shingles": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    def bound(table: pa.Table) -> pa.Table:
+        texts, unions = (table.filter(pa.compute.equal(table["asking"], x)) for x in (True, False))
+        size, own = texts["n_shingles"].to_numpy(), texts["group"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) & last for x in texts["shingles"]]
+        starts = np.cumsum([0, *map(len, sets)])[:-1]
+        tokens = np.concatenate([*sets, np.empty(0, np.uint64)])
+        found = []
+        for group, least, union in zip(unions["group"].to_pylist(), unions["n_shingles"].to_pylist(), unions["shingles"]):
+            if len(texts):
+                bits = np.unpackbits(np.frombuffer(union.as_buffer(), np.uint8))
+                shared = np.add.reduceat(bits[tokens], starts, dtype=np.int64)
+                other = np.maximum(least, -(-percent * size // 100))
+                rows = np.flatnonzero(((100 + percent) * shared >= percent * (size + other)) & (own != group))
+                found.append(texts.select(["family", "digest"]).take(rows).append_column("group", pa.array(np.full(len(rows), group))))
+        return pa.concat_tables(found) if found else texts.select(["family", "digest", "group"]).slice(0, 0)
+
+    columns = ["family", "group", "n_shingles", "shingles"]
+    unions = members.select(columns).groupBy("family", "group").applyInArrow(unite, "family long, group long, n_shingles long, shingles binary")
+    unions = stored(unions, "unions").withColumns({"tile": F.floor(F.col("group") / UNIONS), "digest": F.lit(0).cast("long"), "asking": F.lit(False)})
+    texts = numbered(asking, ["family"], ["digest"], "rank").withColumns({"slice": F.floor(F.col("rank") / GROUP), "asking": F.lit(True)})
+    names = [*columns, "digest", "asking", "slice", "tile"]
+    every = texts.join(unions.select("family", "tile").distinct(), "family").select(names)
+    every = every.unionByName(unions.join(texts.select("family", "slice").distinct(), "family").select(names))
+    return every.groupBy("family", "slice", "tile").applyInArrow(bound, "family long, digest long, group long")
+
+
 def links_within(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Links (a, b) between digests that connect what each group of ``rows`` (digest, n_shingles, shingles, asking) connects."""
 
@@ -299,20 +355,20 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     similarity of ``percent`` / 100 or more. Rows without words have no links.
     """
     rows = settled(described(texts, key, width, percent))
-    classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n_shingles", "needed")))
+    classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n_shingles", "needed", "least")))
 
     amount = rows.agg(F.sum("n_shingles")).first()[0] or 0
 
     # Most texts share too few blocks with all others together to be linked with any.
     common = shared_blocks(texts, width, percent, amount, counting=True).groupBy("digest").agg(F.sum("times").alias("blocks"))
-    classes_left = settled(classes.join(common, "digest").where("blocks >= needed").select("key", "digest", "n_shingles"))
+    classes_left = settled(classes.join(common, "digest").where("blocks >= needed").select("key", "digest", "n_shingles", "least"))
     left = texts.select(F.col(key).alias("key"), "text").join(small(classes_left.select("key")), "key", "left_semi")
 
     shared = settled(shared_blocks(left, width, percent, amount))
     families = components(shared.select(F.col("least").alias("a"), F.col("digest").alias("b")))
     central = shared.groupBy("digest").agg(F.sum("times").alias("blocks"))
     members = settled(families.select(F.col("node").alias("digest"), F.col("root").alias("family")).join(classes_left, "digest").join(central, "digest"))
-    members = numbered(members, ["family"], ["digest"], "rank").withColumn("group", F.floor(F.col("rank") / GROUP)).drop("rank")
+    members = grouped(members)
     narrow = settled(members)
     members = stored(sets_of(texts, key, narrow, width), "shingle-sets")
 
@@ -328,13 +384,14 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     asking = sent(members.join(small(settled(hubs)), "digest", "left_semi"))
     links = settled(links_within(members.withColumn("asking", F.lit(False)).unionByName(asking), ["family", "group"], percent))
 
-    # In families of several groups, whatever isn't connected to the largest component yet asks all groups.
+    # In families of several groups, whatever isn't connected to the largest component yet asks all groups that qualify.
     rest = unconnected(members.join(large, "family"), links, percent)
     if not rest.isEmpty():
-        rest = numbered(rest, ["family"], ["digest"], "rank").withColumn("slice", F.floor(F.col("rank") / GROUP)).drop("rank")
-        slices = rest.select("family", "slice").distinct()
-        asked = members.join(slices, "family").withColumn("asking", F.lit(False))
-        links = links.unionByName(links_within(asked.unionByName(sent(rest)), ["family", "group", "slice"], percent))
+        asked = settled(qualifying(rest, members.join(large, "family"), percent))
+        asked = settled(numbered(asked, ["family", "group"], ["digest"], "rank").withColumn("slice", F.floor(F.col("rank") / GROUP)).drop("rank"))
+        opened = members.join(asked.select("family", "group", "slice").distinct(), ["family", "group"]).withColumn("asking", F.lit(False))
+        asking = rest.drop("group").join(asked, ["family", "digest"]).withColumn("asking", F.lit(True))
+        links = links.unionByName(links_within(opened.unionByName(asking), ["family", "group", "slice"], percent))
 
     roots = components(links).withColumnsRenamed({"node": "digest"})
     least = roots.join(classes, "digest").groupBy("root").agg(F.min("key").alias("component"))
