@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -306,11 +306,11 @@ def qualifying(asking: DataFrame, members: DataFrame, percent: int) -> DataFrame
         bits = np.zeros(1 << UNION_BITS, bool)
         for x in table["shingles"]:
             bits[np.frombuffer(x.as_buffer(), np.uint64) & last] = True
-        size = pa.compute.min(table["n_shingles"]).as_py()
+        size = pc.min(table["n_shingles"]).as_py()
         return pa.table({"family": table["family"][:1], "group": table["group"][:1], "n_shingles": [size], "shingles": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     def bound(table: pa.Table) -> pa.Table:
-        texts, unions = (table.filter(pa.compute.equal(table["asking"], x)) for x in (True, False))
+        texts, unions = (table.filter(pc.equal(table["asking"], x)) for x in (True, False))
         size, own = texts["n_shingles"].to_numpy(), texts["group"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) & last for x in texts["shingles"]]
         starts = np.cumsum([0, *map(len, sets)])[:-1]
