@@ -373,7 +373,7 @@ def similar_sets(texts: DataFrame, key: str, width: int, percent: int) -> DataFr
     members = stored(sets_of(texts, key, narrow, width), "shingle-sets")
 
     groups = narrow.select("family", "group").distinct()
-    large = settled(groups.where("group = 1").select("family"))
+    large = small(settled(groups.where("group = 1").select("family")))
 
     def sent(asking: DataFrame) -> DataFrame:
         """The asking texts of each family, sent to all of its groups."""
