@@ -1,9 +1,9 @@
 """Entries and exits whose plates differ in at most one character.
 
-Two texts of equal length that differ in one position are equal once that
-position is masked. So each plate is listed under one key for each position,
-with its length kept by the mask; nearly equal plates meet on such a key, and
-others never do. Time is part of the key, as in the exact pairing.
+Two texts of equal length that differ in one position are equal once the third
+of the text that holds it is masked. So each plate is listed under three keys,
+whatever its length; nearly equal plates meet on one of them, and the few others that
+do are told apart by their characters. Time is part of the key, as in the exact pairing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segwatch.config import DEFAULT_SEGMENT, Segment
-from segwatch.operators.pairing import transit_condition
+from segwatch.operators.pairing import BUCKET_TRANSITS, transit_condition
 
 # Cyrillic capitals and the Latin ones that they look like.
 CYRILLIC, LATIN = "АВСЕНКМОРТХ", "ABCEHKMOPTX"
@@ -26,9 +26,19 @@ def cleaned_plate(plate: Column) -> Column:
 
 
 def masked_keys(plate: Column) -> Column:
-    """A hash for each position, of the position and the characters before and after it."""
+    """Three hashes, each of the length and of the characters outside one third of the plate."""
     length = F.char_length(plate)
-    return F.transform(F.sequence(F.lit(1), length), lambda k: F.xxhash64(k, F.substring(plate, F.lit(1), k - 1), F.substring(plate, k + 1, length)))
+
+    def masked(k: int) -> Column:
+        start, end = (F.floor(length * n / 3).cast("int") for n in (k, k + 1))
+        return F.xxhash64(F.lit(k), length, F.substring(plate, F.lit(1), start), F.substring(plate, end + 1, length))
+
+    return F.array(*(masked(k) for k in range(3)))
+
+
+def differing_positions(a: Column, b: Column) -> Column:
+    """In how many positions two texts of equal length differ."""
+    return F.size(F.filter(F.sequence(F.lit(1), F.char_length(a)), lambda k: F.substring(a, k, F.lit(1)) != F.substring(b, k, F.lit(1))))
 
 
 def nearly_equal_pairs(entries: DataFrame, exits: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
@@ -36,23 +46,20 @@ def nearly_equal_pairs(entries: DataFrame, exits: DataFrame, segment: Segment =
     the longest transit whose cleaned plates have equal length and differ in at
     most one position; ``differing`` says in how many. Empty plates have no pairs.
 
-    Equal plates meet on every key; only the first one counts. A plate much longer
-    than usual costs its length squared, since each key covers all of it.
+    Equal plates meet on every key; only the first one counts.
     """
-    w = segment.max_transit_ms
+    span = BUCKET_TRANSITS * segment.max_transit_ms
 
-    def keyed(rows: DataFrame, side: str, buckets: list[Column]) -> DataFrame:
+    def keyed(rows: DataFrame, side: str, *times: Column) -> DataFrame:
         clean = rows.withColumn(f"clean_{side}", cleaned_plate(F.col(f"plate_{side}"))).where(F.col(f"clean_{side}") != "")
         listed = clean.select("*", F.posexplode(masked_keys(F.col(f"clean_{side}"))).alias(f"at_{side}", "_key"))
-        return listed.withColumn("_bucket", F.explode(F.array(*buckets)))
+        return listed.withColumn("_bucket", F.explode(F.array_distinct(F.array(*(F.floor(time / span) for time in times)))))
 
-    start, end = F.floor(F.col("ts_ms_a") / w), F.floor(F.col("ts_ms_b") / w)
-    met = keyed(entries, "a", [start]).join(keyed(exits, "b", [end, end - 1]), ["_key", "_bucket"])
+    entered, left = F.col("ts_ms_a"), F.col("ts_ms_b")
+    met = keyed(entries, "a", entered).join(keyed(exits, "b", left, left - segment.max_transit_ms), ["_key", "_bucket"])
     equal = F.col("clean_a") == F.col("clean_b")
-    at = F.col("at_a")
     same_length = F.char_length("clean_a") == F.char_length("clean_b")
-    rest = F.substring("clean_a", F.lit(1), at) == F.substring("clean_b", F.lit(1), at)
-    rest &= F.substring("clean_a", at + 2, F.char_length("clean_a")) == F.substring("clean_b", at + 2, F.char_length("clean_a"))
-    near = (at == F.col("at_b")) & same_length & F.when(equal, at == 0).otherwise(rest)
+    one = same_length & (differing_positions(F.col("clean_a"), F.col("clean_b")) == 1)
+    near = (F.col("at_a") == F.col("at_b")) & F.when(equal, F.col("at_a") == 0).otherwise(one)
     found = met.where(transit_condition(segment, "ts_ms_a", "ts_ms_b") & near).withColumn("differing", F.when(equal, 0).otherwise(1))
     return found.select(*entries.columns, *exits.columns, "differing")

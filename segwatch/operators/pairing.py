@@ -4,13 +4,12 @@ A pair is an entry ``a`` and an exit ``b`` with byte-equal plates and
 ``0 < ts_b - ts_a <= max_transit_ms``. Every combination counts (a plate that
 passes twice in the window also pairs its first entry with its second exit).
 
-Spark has no range join, so the time range becomes an equi-join key: with
-``W = max_transit_ms``, every pair satisfies ``floor(ts_b / W) - floor(ts_a / W)``
-in {0, 1}. The entry keeps its own bucket and each exit is listed under its
-bucket and the one before, so each pair meets in exactly one bucket and the
-join compares only rows less than ``2 W`` apart. Plates listed as hot (the
+Spark has no range join, so the time range becomes an equi-join key. An entry has
+the bucket of its time, and an exit those of its time and of ``W = max_transit_ms``
+before it, so each pair meets in exactly one bucket. Buckets span several ``W``, so that
+most exits have a single one and are shuffled and kept once. Plates listed as hot (the
 unreadable plate) are further split by a salt taken from the entry time; their
-exits are copied to every salt. The same keys serve the batch join and the
+exits are copied to every salt, and their buckets span one ``W``. The same keys serve the batch join and the
 stream-stream join, where they also spread the join state.
 """
 
@@ -21,6 +20,9 @@ from pyspark.sql import functions as F
 
 from segwatch.config import DEFAULT_SEGMENT, Segment
 
+#: Longest transits that a bucket spans.
+BUCKET_TRANSITS = 4
+
 
 def sensor_side(detections: DataFrame, sensor: str, suffix: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Detections of one sensor (exact id) with a usable event time, columns
@@ -40,11 +42,14 @@ def _is_hot(plate: Column, segment: Segment) -> Column:
     return plate.isin(*segment.hot_plates)
 
 
+def _bucket_span(segment: Segment) -> Column:
+    return F.when(_is_hot(F.col("plate"), segment), segment.max_transit_ms).otherwise(BUCKET_TRANSITS * segment.max_transit_ms)
+
+
 def entry_keys(entries: DataFrame, segment: Segment = DEFAULT_SEGMENT, ts: str = "ts_ms_a") -> DataFrame:
     """Entries with their single join bucket and salt."""
-    w = segment.max_transit_ms
     salts = max(1, segment.hot_plate_salts)
-    return entries.withColumn("_bucket", F.floor(F.col(ts) / w)).withColumn(
+    return entries.withColumn("_bucket", F.floor(F.col(ts) / _bucket_span(segment))).withColumn(
         "_salt",
         F.when(_is_hot(F.col("plate"), segment), F.pmod(F.xxhash64(F.col(ts)), F.lit(salts))).otherwise(
             F.lit(0).cast("long")
@@ -53,15 +58,14 @@ def entry_keys(entries: DataFrame, segment: Segment = DEFAULT_SEGMENT, ts: str =
 
 
 def exit_keys(exits: DataFrame, segment: Segment = DEFAULT_SEGMENT, ts: str = "ts_ms_b") -> DataFrame:
-    """Exits listed under their bucket and the previous one, and for hot
+    """Exits listed under each bucket in which an entry may precede them, and for hot
     plates under every salt."""
-    w = segment.max_transit_ms
     salts = max(1, segment.hot_plate_salts)
-    bucket = F.floor(F.col(ts) / w)
+    buckets = [F.floor(time / _bucket_span(segment)) for time in (F.col(ts), F.col(ts) - segment.max_transit_ms)]
     salt_list = F.when(
         _is_hot(F.col("plate"), segment), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
     ).otherwise(F.array(F.lit(0).cast("long")))
-    return exits.withColumn("_bucket", F.explode(F.array(bucket, bucket - 1))).withColumn(
+    return exits.withColumn("_bucket", F.explode(F.array_distinct(F.array(*buckets)))).withColumn(
         "_salt", F.explode(salt_list)
     )
 

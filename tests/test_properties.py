@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from segwatch.operators.decode import detections
 from segwatch.operators.enforcement import assessed_pairs_from_messages
+from segwatch.operators.misreads import masked_keys
+from segwatch.operators.pairing import exit_keys
 from segwatch.operators.windows import entry_detections, window_counts
 from segwatch.schemas import PAIR_COLUMNS
 from segwatch.sources.tables import radar_messages
@@ -72,3 +74,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert utc == shifted
+
+
+def test_most_exits_have_one_bucket(spark):
+    half_hours = spark.range(400).select(F.lit("AA-123-AA").alias("plate"), (F.col("id") * 1_800_000 + 1).alias("ts_ms_b"))
+    assert exit_keys(half_hours).count() <= 500
+
+
+def test_plates_have_three_keys_whatever_their_length(spark):
+    plates = spark.createDataFrame([("A",), ("AA-123-AA",), ("AA-123-AA" * 9,)], "plate string")
+    assert [len(row[0]) for row in plates.select(masked_keys(F.col("plate"))).collect()] == [3, 3, 3]
