@@ -18,7 +18,7 @@ from segwatch.config import LISTED_ROWS, RETAINED_PAIRS, RETAINED_VIOLATIONS, RE
 from segwatch.operators.decode import is_json_object
 from segwatch.operators.results import FIGURE_COLUMNS, RESULT_TOPICS, dashboard_figures, decode_topic
 from segwatch.schemas import VEHICLE, WINDOW_COUNT
-from segwatch.streaming.sinks import with_trigger
+from segwatch.streaming.sinks import started, with_trigger
 from segwatch.streaming.versions import Versions
 
 PAIRS = "all_vehicles"
@@ -77,7 +77,7 @@ def start_dashboard_feed(
         .foreachBatch(DashboardFeed(messages.sparkSession, folder, retain))
         .queryName("dashboard_feed")
     )
-    return with_trigger(writer, trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, trigger, available_now), checkpoint)
 
 
 def latest_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,7 @@ def start_running_totals(
         .foreachBatch(Versions(messages.sparkSession, folder).publish)
         .queryName("running_totals")
     )
-    return with_trigger(writer, trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, trigger, available_now), checkpoint)
 
 
 def latest_totals(spark: SparkSession, folder: str) -> DataFrame:

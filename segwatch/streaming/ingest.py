@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from segwatch.config import DEFAULT_SEGMENT, Segment
 from segwatch.functions.time import utc_day
 from segwatch.operators.decode import decode_detections, rejection_reason
-from segwatch.streaming.sinks import with_trigger
+from segwatch.streaming.sinks import started, with_trigger
 
 UNKNOWN_DAY = "unknown"
 
@@ -42,7 +42,7 @@ def start_detection_ingest(
         .outputMode("append")
         .queryName("detection_ingest")
     )
-    return with_trigger(writer, trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, trigger, available_now), checkpoint)
 
 
 def start_quarantine(
@@ -68,4 +68,4 @@ def start_quarantine(
         .outputMode("append")
         .queryName("quarantine")
     )
-    return with_trigger(writer, trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, trigger, available_now), checkpoint)

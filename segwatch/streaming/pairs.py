@@ -17,7 +17,7 @@ from segwatch.operators.enforcement import assess, violations
 from segwatch.operators.pairing import sensor_side, stream_pair_detections
 from segwatch.schemas import PAIR_COLUMNS, VEHICLE, VIOLATION_COLUMNS
 from segwatch.sources.topics import encode_for_topic
-from segwatch.streaming.sinks import TopicSink, with_trigger
+from segwatch.streaming.sinks import TopicSink, started, with_trigger
 
 
 def detection_stream(messages: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def start_missing_vehicle_alerts(
     """Append vehicles that entered but did not leave to a table, so that a patrol can look for them."""
     rows = missing_vehicle_stream(messages, segment, settings.join_lateness)
     writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint).queryName("missing_vehicles")
-    return with_trigger(writer, settings.pairs_trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, settings.pairs_trigger, available_now), checkpoint)
 
 
 def vehicle_messages(pairs: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def start_vehicle_stream(
     """Publish every assessed pair to all_vehicles; with ``once``, no second time for detections sent again."""
     out = vehicle_messages(assessed_pair_stream(messages, segment, settings.join_lateness, once))
     writer = sink.writer(out, checkpoint, "append").queryName(f"{sink.topic}_stream")
-    return with_trigger(writer, settings.pairs_trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, settings.pairs_trigger, available_now), checkpoint, clean_at_once=not available_now)
 
 
 def start_violation_stream(
@@ -98,7 +98,7 @@ def start_violation_stream(
     """Publish every violation to the violations topic."""
     out = violation_messages(assessed_pair_stream(messages, segment, settings.join_lateness))
     writer = sink.writer(out, checkpoint, "append").queryName(f"{sink.topic}_stream")
-    return with_trigger(writer, settings.violations_trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, settings.violations_trigger, available_now), checkpoint, clean_at_once=not available_now)
 
 
 def violations_from_pair_messages(pair_messages: DataFrame) -> DataFrame:
@@ -121,4 +121,4 @@ def start_violations_from_pairs(
     writer = sink.writer(violations_from_pair_messages(pair_messages), checkpoint, "append").queryName(
         f"{sink.topic}_from_pairs"
     )
-    return with_trigger(writer, settings.violations_trigger, available_now).start()
+    return started(pair_messages.sparkSession, with_trigger(writer, settings.violations_trigger, available_now), checkpoint)

@@ -12,7 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+FILE_MANAGERS = "org.apache.spark.sql.execution.streaming.checkpointing"
 
 
 @dataclass(frozen=True)
@@ -58,3 +61,27 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None, available_now: b
     if trigger:
         return writer.trigger(processingTime=trigger)
     return writer
+
+
+def started(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, clean_at_once: bool = True) -> StreamingQuery:
+    """Start a query with settings of its own; those of the session stay as they are.
+
+    On a plain file system, Spark's usual way to write checkpoint files runs a
+    system command for each; with four state files per task and batch, these take
+    most of the time of a small batch. Writing through the file system's own
+    interface avoids that. Without ``clean_at_once``, expired state goes with the next batch that
+    has data, not in a batch of its own; for bounded runs of queries that report nothing when state expires.
+    """
+    settings = {} if clean_at_once else {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    if path.getFileSystem(context._jsc.hadoopConfiguration()).getUri().getScheme() == "file":
+        settings[FILE_MANAGER] = f"{FILE_MANAGERS}.FileSystemBasedCheckpointFileManager"
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -20,7 +20,7 @@ from segwatch.operators.decode import decode_detections
 from segwatch.operators.windows import entry_detections
 from segwatch.schemas import WINDOW_COUNT
 from segwatch.sources.topics import encode_for_topic
-from segwatch.streaming.sinks import TopicSink, with_trigger
+from segwatch.streaming.sinks import TopicSink, started, with_trigger
 
 
 def window_count_stream(
@@ -129,7 +129,7 @@ def start_window_stream(
             .foreachBatch(ChangelogWriter(sink, table))
             .queryName(name)
         )
-    return with_trigger(writer, settings.windows_trigger, available_now).start()
+    return started(messages.sparkSession, with_trigger(writer, settings.windows_trigger, available_now), checkpoint)
 
 
 def read_changelog(spark: SparkSession, folder: str) -> DataFrame:

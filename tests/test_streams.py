@@ -1,5 +1,6 @@
 """Live jobs over small files written by the tests."""
 
+import os
 import threading
 from collections import Counter
 
@@ -35,6 +36,15 @@ def test_stream_equals_batch_without_late_rows(spark, scratch):
     assert got == want
 
 
+def test_pair_stream_runs_no_batch_without_data(spark, scratch):
+    feed, sink = f"{scratch}/feed", TopicSink("all_vehicles", folder=f"{scratch}/out")
+    before = dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    land(golden_messages(spark), feed)
+    start_vehicle_stream(file_stream(spark, feed), sink, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    assert [x for x in os.listdir(f"{scratch}/ckpt/commits") if not x.startswith(".")] == ["0"]
+    assert before == (dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled"))
+
+
 def test_watermarks_drop_late_rows_and_expire_state(spark, scratch):
     # One continuous query; each step lands one file and the query drains before the next.
     feed, sink = f"{scratch}/feed", TopicSink("all_vehicles", folder=f"{scratch}/out")
