@@ -35,9 +35,11 @@ SLACK = 4
 BROADCAST_ROWS = 2_000_000
 #: Texts of a family that begin with the same shingle and are numbered in one task, about.
 ALIKE = 200_000
-#: Bits that stand for the union of a group's shingles, as a power of two, and unions that a task holds.
+#: Bits that stand for the union of a group's shingles, as a power of two.
 UNION_BITS = 20
-UNIONS = 64
+#: Texts and unions that meet in one task. Each text is sent to every so many unions, and each union to every so many texts.
+ASKING = 8192
+UNIONS = 128
 #: Marks that are matched in one task, about.
 PART = 4_000_000
 #: Shingles compared at once.
@@ -294,11 +296,20 @@ def grouped(members: DataFrame) -> DataFrame:
     return rows.drop("rank", "part", "parts", "least")
 
 
+def dealt(texts: DataFrame, unions: DataFrame) -> DataFrame:
+    """Texts (``asking``) and unions of groups, each with the tasks (family, slice, tile) where every text of a family meets every union of it."""
+    unions = unions.withColumns({"tile": F.floor(F.col("group") / UNIONS), "digest": F.lit(0).cast("long"), "asking": F.lit(False)})
+    texts = numbered(texts, ["family"], ["digest"], "rank").withColumns({"slice": F.floor(F.col("rank") / ASKING), "asking": F.lit(True)})
+    names = ["family", "group", "n_shingles", "shingles", "digest", "asking", "slice", "tile"]
+    every = texts.join(unions.select("family", "tile").distinct(), "family").select(names)
+    return every.unionByName(unions.join(texts.select("family", "slice").distinct(), "family").select(names))
+
+
 def qualifying(asking: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The groups of its family, other than its own, that each asking text may have a link in: (family, digest, group).
 
     A group's union is a row of bits, one for each remainder of a shingle; so what a text has in common with it is
-    never counted too low. A task holds up to GROUP texts and UNIONS unions.
+    never counted too low. A task holds up to ASKING texts and UNIONS unions.
     """
     last = np.uint64((1 << UNION_BITS) - 1)
 
@@ -310,29 +321,25 @@ def qualifying(asking: DataFrame, members: DataFrame, percent: int) -> DataFrame
         return pa.table({"family": table["family"][:1], "group": table["group"][:1], "n_shingles": [size], "shingles": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     def bound(table: pa.Table) -> pa.Table:
-        texts, unions = (table.filter(pc.equal(table["asking"], x)) for x in (True, False))
-        size, own = texts["n_shingles"].to_numpy(), texts["group"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) & last for x in texts["shingles"]]
-        starts = np.cumsum([0, *map(len, sets)])[:-1]
-        tokens = np.concatenate([*sets, np.empty(0, np.uint64)])
-        found = []
-        for group, least, union in zip(unions["group"].to_pylist(), unions["n_shingles"].to_pylist(), unions["shingles"]):
-            if len(texts):
+        every, unions = (table.filter(pc.equal(table["asking"], x)) for x in (True, False))
+        found = [every.select(["family", "digest", "group"]).slice(0, 0)]
+        for at in range(0, len(every), GROUP):
+            texts = every.slice(at, GROUP)
+            size, own = texts["n_shingles"].to_numpy(), texts["group"].to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) & last for x in texts["shingles"]]
+            starts = np.cumsum([0, *map(len, sets)])[:-1]
+            tokens = np.concatenate(sets)
+            for group, least, union in zip(unions["group"].to_pylist(), unions["n_shingles"].to_pylist(), unions["shingles"]):
                 bits = np.unpackbits(np.frombuffer(union.as_buffer(), np.uint8))
                 shared = np.add.reduceat(bits[tokens], starts, dtype=np.int64)
                 other = np.maximum(least, -(-percent * size // 100))
                 rows = np.flatnonzero(((100 + percent) * shared >= percent * (size + other)) & (own != group))
                 found.append(texts.select(["family", "digest"]).take(rows).append_column("group", pa.array(np.full(len(rows), group))))
-        return pa.concat_tables(found) if found else texts.select(["family", "digest", "group"]).slice(0, 0)
+        return pa.concat_tables(found)
 
     columns = ["family", "group", "n_shingles", "shingles"]
     unions = members.select(columns).groupBy("family", "group").applyInArrow(unite, "family long, group long, n_shingles long, shingles binary")
-    unions = stored(unions, "unions").withColumns({"tile": F.floor(F.col("group") / UNIONS), "digest": F.lit(0).cast("long"), "asking": F.lit(False)})
-    texts = numbered(asking, ["family"], ["digest"], "rank").withColumns({"slice": F.floor(F.col("rank") / GROUP), "asking": F.lit(True)})
-    names = [*columns, "digest", "asking", "slice", "tile"]
-    every = texts.join(unions.select("family", "tile").distinct(), "family").select(names)
-    every = every.unionByName(unions.join(texts.select("family", "slice").distinct(), "family").select(names))
-    return every.groupBy("family", "slice", "tile").applyInArrow(bound, "family long, digest long, group long")
+    return dealt(asking.select(*columns, "digest"), stored(unions, "unions")).groupBy("family", "slice", "tile").applyInArrow(bound, "family long, digest long, group long")
 
 
 def links_within(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:

@@ -38,3 +38,19 @@ def test_neighbours_pair_all_digests_of_a_mark_with_the_smallest():
 
 def test_neighbours_of_nothing():
     assert [len(x) for x in similar.neighbours(np.empty(0, np.uint64), np.empty(0, np.int64))] == [0, 0, 0, 0]
+
+
+def test_texts_qualify_for_the_groups_they_may_have_links_in(spark):
+    shared = np.arange(1, 101, dtype=np.uint64)
+    rows = []
+    for digest in range(1, 1201):  # every tenth text has 90 of its 100 shingles from one set; the others have shingles of their own
+        own = np.arange(100, dtype=np.uint64) + np.uint64(1000 + 100 * digest)
+        rows.append((7, digest % 3, digest, 100, (np.concatenate([shared[:90], own[:10]]) if digest % 10 == 0 else own).tobytes()))
+    members = spark.createDataFrame(rows, "family long, group long, digest long, n_shingles long, shingles binary")
+    found = {(row["digest"], row["group"]) for row in similar.qualifying(members, members, 80).collect()}
+    assert {(d, g) for d in range(10, 1201, 10) for g in range(3) if g != d % 3} == found
+
+    unions = members.where("digest <= 3").drop("digest")
+    met = similar.dealt(members, unions)
+    assert met.where("asking").count() == 1200
+    assert met.where("not asking").count() == 3  # not once more for every few hundred texts
