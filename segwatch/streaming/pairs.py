@@ -20,8 +20,15 @@ from segwatch.sources.topics import encode_for_topic
 from segwatch.streaming.sinks import TopicSink, started, with_trigger
 
 
-def detection_stream(messages: DataFrame) -> DataFrame:
-    """Decoded detections of a message stream (messages without a plate dropped)."""
+def detection_stream(messages: DataFrame, sensor: str) -> DataFrame:
+    """Decoded detections of a message stream that may come from the sensor (messages without a plate dropped).
+
+    Each side of a join reads the stream for itself. A message that neither holds the
+    sensor's name nor escapes any character isn't from it, and needs no parsing.
+    """
+    if sensor.isalpha():  # a number may be written in several ways
+        value = F.col("value").cast("string")
+        messages = messages.where(value.contains(sensor) | value.contains("\\"))
     return decode_detections(messages)
 
 
@@ -34,9 +41,8 @@ def assessed_pair_stream(
     that was sent again, and only the first is paired. Detections are remembered
     until the watermark has passed them; from then on one sent again is late, and dropped as such.
     """
-    dets = detection_stream(messages)
-    entries = sensor_side(dets, segment.entry_sensor, "a").withWatermark("event_time_a", lateness)
-    exits = sensor_side(dets, segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
+    entries = sensor_side(detection_stream(messages, segment.entry_sensor), segment.entry_sensor, "a").withWatermark("event_time_a", lateness)
+    exits = sensor_side(detection_stream(messages, segment.exit_sensor), segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
     if once:
         entries = entries.dropDuplicates(["plate", "ts_ms_a", "event_time_a"])
         exits = exits.dropDuplicates(["plate", "ts_ms_b", "event_time_b"])
@@ -46,9 +52,8 @@ def assessed_pair_stream(
 def missing_vehicle_stream(messages: DataFrame, segment: Segment = DEFAULT_SEGMENT, lateness: str = StreamSettings.join_lateness) -> DataFrame:
     """Entry messages (partition, offset, plate, ts_ms_a) that no exit has followed in
     time, each as soon as both sensors' watermarks have passed its longest transit."""
-    dets = detection_stream(messages)
-    entries = sensor_side(dets, segment.entry_sensor, "a", ("partition", "offset")).withWatermark("event_time_a", lateness)
-    exits = sensor_side(dets, segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
+    entries = sensor_side(detection_stream(messages, segment.entry_sensor), segment.entry_sensor, "a", ("partition", "offset")).withWatermark("event_time_a", lateness)
+    exits = sensor_side(detection_stream(messages, segment.exit_sensor), segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
     lone = stream_pair_detections(entries, exits, segment, how="leftOuter").where(F.col("ts_ms_b").isNull())
     return lone.select(F.col("partition_a").alias("partition"), F.col("offset_a").alias("offset"), "plate", "ts_ms_a")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+FILE_CHECKSUMS = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
 FILE_MANAGERS = "org.apache.spark.sql.execution.streaming.checkpointing"
 
 
@@ -69,7 +70,8 @@ def started(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, clea
     On a plain file system, Spark's usual way to write checkpoint files runs a
     system command for each; with four state files per task and batch, these take
     most of the time of a small batch. Writing through the file system's own
-    interface avoids that. Without ``clean_at_once``, expired state goes with the next batch that
+    interface avoids that. Such a file system keeps a checksum of each file already;
+    Spark's own would double the number of files. Without ``clean_at_once``, expired state goes with the next batch that
     has data, not in a batch of its own; for bounded runs of queries that report nothing when state expires.
     """
     settings = {} if clean_at_once else {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -77,6 +79,7 @@ def started(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, clea
     path = context._jvm.org.apache.hadoop.fs.Path(checkpoint)
     if path.getFileSystem(context._jsc.hadoopConfiguration()).getUri().getScheme() == "file":
         settings[FILE_MANAGER] = f"{FILE_MANAGERS}.FileSystemBasedCheckpointFileManager"
+        settings[FILE_CHECKSUMS] = "false"
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

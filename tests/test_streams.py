@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segwatch.operators.enforcement import assessed_pairs_from_messages
 from segwatch.schemas import VEHICLE, WINDOW_COUNT
 from segwatch.sources.topics import file_stream
-from segwatch.streaming.pairs import start_vehicle_stream
+from segwatch.streaming.pairs import detection_stream, start_vehicle_stream
 from segwatch.streaming.service import ServiceLayout, dropped_late_rows, start_service, wait_for_first
 from segwatch.streaming.sinks import TopicSink
 from segwatch.streaming.windows import WindowCountTable, read_changelog, start_window_stream
@@ -45,6 +45,21 @@ def test_pair_stream_runs_no_batch_without_data(spark, scratch):
     assert before == (dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled"))
 
 
+def test_pair_stream_writes_no_checksums_beside_those_of_the_file_system(spark, scratch):
+    feed, sink = f"{scratch}/feed", TopicSink("all_vehicles", folder=f"{scratch}/out")
+    land(golden_messages(spark), feed)
+    start_vehicle_stream(file_stream(spark, feed), sink, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    names = [name for _, _, files in os.walk(f"{scratch}/ckpt/state") for name in files]
+    assert any(name.endswith(".delta") for name in names) and not any(name.endswith(".delta.crc") and name[0] != "." for name in names)
+
+
+def test_messages_are_parsed_for_the_side_they_may_belong_to(spark):
+    # Made-up messages: the last two write the sensor's name with an escape, and as part of a plate.
+    values = [detection("X-1", "A", T0), detection("X-1", "B", T0), '{"plate":"X-2","radar_id":"\\u0041","ts_ms":5}', detection("A-3", "B", T0)]
+    told = {sensor: sorted((r.plate, r.radar_id) for r in detection_stream(messages(spark, values), sensor).collect()) for sensor in "AB"}
+    assert told == {"A": [("A-3", "B"), ("X-1", "A"), ("X-2", "A")], "B": [("A-3", "B"), ("X-1", "B"), ("X-2", "A")]}
+
+
 def test_watermarks_drop_late_rows_and_expire_state(spark, scratch):
     # One continuous query; each step lands one file and the query drains before the next.
     feed, sink = f"{scratch}/feed", TopicSink("all_vehicles", folder=f"{scratch}/out")
