@@ -18,6 +18,7 @@ from segwatch.operators.matching import lifo_matches
 from segwatch.operators.pairing import pair_detections, transit_condition
 from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
 from segwatch.schemas import PAIR_COLUMNS, VIOLATION_COLUMNS
+from segwatch.session import stored
 from segwatch.sources.tables import fine_bands, radar_messages
 from segwatch.sources.topics import encode_for_topic
 
@@ -265,7 +266,8 @@ def late_pairs_backfill(spark: SparkSession, base_dir: str, segment: Segment = D
 
     Late entries meet all exits, entries in time meet late exits; the many pairs
     that are in time on both sides are never built."""
-    flagged = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment))
+    dets = stored(paired_sensor_detections(detection_table(spark, base_dir), segment), "detections")
+    flagged = stored(late_detection_flags(dets), "late-detections")
     entries, exits = entries_and_exits(flagged, segment, ("late",))
     late = pair_detections(entries.where("late_a"), exits, segment)
     in_time = pair_detections(entries.where("NOT late_a"), exits.where("late_b"), segment)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for batch runs at scale: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions.
@@ -43,3 +43,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if spark.sparkContext.master.startswith("local[") and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="segwatch-"))
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, worked out once and read from a table in the shared folder by each step that uses them."""
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
