@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segwatch.session import stored
 
 
 def lifo_matches(entries: DataFrame, exits: DataFrame, max_transit_ms: int) -> DataFrame:
@@ -54,6 +55,7 @@ def lifo_matches(entries: DataFrame, exits: DataFrame, max_transit_ms: int) -> D
     leveled = events.withColumn("prev_t", F.lag("t").over(by_level)).withColumn(
         "next_step", F.lead("step").over(by_level)
     )
+    leveled = stored(leveled.select("plate", "chunk", "t", "step", "level", "prev_t", "next_step"), "levels")
 
     local = leveled.where((F.col("step") == -1) & (F.col("level") > 0)).select(
         "plate", F.col("prev_t").alias("ts_ms_a"), F.col("t").alias("ts_ms_b")
