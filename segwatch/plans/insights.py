@@ -15,6 +15,7 @@ from segwatch.operators.scan import most_within
 from segwatch.plans.detections import detection_table, late_detection_flags, paired_sensor_detections
 from segwatch.plans.enforcement import assessed, nearest_exit_pairs, unmatched_entries, unmatched_exits, violation_list
 from segwatch.plans.traffic import week_slot
+from segwatch.session import stored
 
 
 MS_PER_MINUTE = 60_000
@@ -133,7 +134,8 @@ def watermark_tradeoff(spark: SparkSession, base_dir: str, minutes: tuple[int, .
     history is scanned and paired a single time. Columns: delay_minutes,
     late_detections, pairs_at_risk, violations_at_risk, fines_at_risk_eur, entries_held.
     """
-    dets = late_detection_flags(paired_sensor_detections(detection_table(spark, base_dir), segment)).drop("late")
+    dets = stored(paired_sensor_detections(detection_table(spark, base_dir), segment), "detections")
+    dets = stored(late_detection_flags(dets).drop("late"), "late-detections")
     delays = spark.createDataFrame([(m,) for m in minutes], "delay_minutes int")
 
     def late(behind: F.Column) -> F.Column:
