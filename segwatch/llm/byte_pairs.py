@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segwatch.llm.shared import documents
 from segwatch.llm.textbytes import batches_of
-from segwatch.llm.token_ids import ChunkEncoder, tokenizer_file
+from segwatch.llm.token_ids import ChunkEncoder, in_a_row, tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -146,11 +146,11 @@ def merge_encoder(path: str) -> ChunkEncoder:
     replay = MergeReplay(read_ranks(path))
     split = regex.compile(PATTERN).findall
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [[p.encode() for p in split(x)] for x in texts]
         distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
         ids = dict(zip(distinct, chain.from_iterable(replay(distinct[k : k + PIECES]) for k in range(0, len(distinct), PIECES))))
-        return [list(chain.from_iterable(map(ids.__getitem__, row))) for row in pieces]
+        return in_a_row([list(chain.from_iterable(map(ids.__getitem__, row))) for row in pieces])
 
     return ChunkEncoder(encode)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 #: Pieces into which a group is cut for numbering; a piece is sorted in one task.
 NUMBERING_PIECES = 64
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/documents.parquet")
@@ -44,6 +48,18 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """What is written inside this block hands rows to Python in batches of about
+    ``size``. Spark and the worker each hold a whole batch, which by default has 10,000 texts."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def numbered(rows: DataFrame, group: list[str], order: list[str | Column], name: str, pieces: int = NUMBERING_PIECES) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps within each group.
 

@@ -48,8 +48,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def batches_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches to about BATCH_BYTES of text; give each with its text
+def batches_of(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut record batches to about ``size`` bytes of text; give each with its text
     bytes and the n + 1 bounds of its n texts. A null text has no bytes."""
     for batch in batches:
         column = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "").cast(pa.large_string())
@@ -59,7 +59,7 @@ def batches_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterato
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(column):
-            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BATCH_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
             yield batch.slice(at, to - at), data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
             at = to
 

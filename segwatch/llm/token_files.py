@@ -24,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segwatch.llm.shared import documents, shared_folder
-from segwatch.llm.textbytes import batches_of
-from segwatch.llm.token_ids import library_encoder, tokenizer_file
+from segwatch.llm.shared import documents, shared_folder, small_batches
+from segwatch.llm.textbytes import batches_of, ranges
+from segwatch.llm.token_ids import ENCODED_BYTES, library_encoder, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -51,8 +51,11 @@ def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_USES) -> tuple
         at = np.flatnonzero(live)
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         # Equal pairs in a row overlap; every second one counts.
-        begins = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (at[1:] != at[:-1] + 1))[: len(at)])
-        apart = (np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))) % 2 == 0
+        follows = np.append(False, (pairs[1:] == pairs[:-1]) & (at[1:] == at[:-1] + 1))[: len(at)]
+        repeats = np.flatnonzero(follows)
+        begins = np.flatnonzero(np.diff(repeats, prepend=-1) != 1)
+        apart = ~follows
+        apart[repeats] = (np.arange(len(repeats)) - np.repeat(begins, np.diff(np.append(begins, len(repeats))))) % 2 == 1
         bits = len(at).bit_length() + 1  # of a table that counts pairs; some share a slot
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
         often = np.bincount(slots[apart], minlength=1 << bits)[slots] >= least
@@ -65,9 +68,11 @@ def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_USES) -> tuple
         at, which = at[often & apart], which[often & apart]
         if not len(at):
             break
-        rank = np.zeros(len(symbols) + 2, np.int64)
-        rank[at + 1] = count[which] * len(distinct) + which  # pairs of equal use are told apart by their numbers
-        picked = (rank[at + 1] > rank[at]) & (rank[at + 1] > rank[at + 2])
+        rank = count[which] * len(distinct) + which  # pairs of equal use are told apart by their numbers
+        picked = np.ones(len(at), bool)
+        overlap = at[1:] == at[:-1] + 1
+        picked[1:] &= ~overlap | (rank[1:] > rank[:-1])
+        picked[:-1] &= ~overlap | (rank[:-1] > rank[1:])
         at, which = at[picked], which[picked]
         good = np.bincount(which, minlength=len(distinct)) >= least  # the most frequent pair always is
         at, which = at[good[which]], which[good[which]]
@@ -117,7 +122,16 @@ class Shard:
         self.symbols = np.frombuffer(row["symbols"], "<u4")
 
     def ids(self) -> np.ndarray:
-        return expand(self.symbols, self.rules, self.first_rule)
+        """All ids. Each rule is expanded once, and copied to every place that has it."""
+        meant = expand(np.arange(self.first_rule, self.first_rule + len(self.rules), dtype=np.uint32), self.rules, self.first_rule)
+        begins = np.cumsum(self.spans, dtype=np.int64) - self.spans
+        rule = self.symbols >= self.first_rule
+        used = self.symbols[rule] - self.first_rule
+        widths = np.ones(len(rule), np.int64)
+        widths[rule] = self.spans[used]
+        ids = np.repeat(self.symbols, widths)
+        ids[np.repeat(rule, widths)] = meant[ranges(begins[used], widths[rule])]
+        return ids
 
     def read(self, start: int, length: int) -> np.ndarray:
         """``length`` ids from position ``start``; only the symbols that cover them are expanded."""
@@ -146,7 +160,7 @@ def write_token_files(texts: DataFrame, key: str, tokenizer: str, end_id: int, p
             return pa.record_batch([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
 
         names = ["part", "number", "keys", "counts", "first_rule", "rules", "spans", "symbols"]
-        for batch, data, bounds in batches_of(batches):
+        for batch, data, bounds in batches_of(batches, size=ENCODED_BYTES):
             ids, cuts = encoder(data, bounds)
             kinds = [pa.int32(), pa.int32(), pa.list_(batch.schema[0].type), pa.list_(pa.int64()), pa.int64(), *[pa.binary()] * 3]
             keys.append(batch.column(0))
@@ -161,7 +175,8 @@ def write_token_files(texts: DataFrame, key: str, tokenizer: str, end_id: int, p
     rows = texts.select(key, "text")
     kind = rows.schema[0].dataType.simpleString()
     schema = f"part int, number int, keys array<{kind}>, counts array<long>, first_rule long, rules binary, spans binary, symbols binary"
-    rows.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(shards, schema).write.parquet(path)
+    with small_batches(texts.sparkSession):
+        rows.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(shards, schema).write.parquet(path)
 
 
 def placed_shards(spark: SparkSession, path: str) -> DataFrame:

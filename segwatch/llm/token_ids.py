@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding every distinct chunk once for each worker process.
+"""Token ids of whole texts, encoding every distinct chunk about once for each worker process.
 
 A chunk is a word with the blanks before it, or the signs that follow a letter in it.
 Tokenizers that split texts into words and signs before they merge give the same ids
@@ -17,12 +17,18 @@ import numpy as np
 
 from segwatch.llm.textbytes import BLANKS, LOWER, hashes, ranges, spans
 
-#: Distinct chunks that a worker remembers (about 40 bytes each); beyond it, the memory starts anew.
+#: Distinct chunks that a worker remembers (about 40 bytes each); beyond it, those that never came back are forgotten.
 REMEMBERED = 1 << 19
 
 #: Chunks that the library encodes at once.
 AT_ONCE = 1024
 
+#: Text bytes to encode at once. All steps take arrays with eight bytes for each of them, and a worker keeps that room.
+ENCODED_BYTES = 1 << 19
+
+#: A chunk that stands between words when the library encodes them as one text.
+MARK = " 0"
+
 # UTF-8 endings of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_BLANKS = ["\x85", "\xa0", " ", *map(chr, range(0x2000, 0x200B)), " ", " ", " ", " ", "　"]
 
@@ -57,28 +63,44 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
+def in_a_row(found: list[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each string has."""
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+
 class ChunkEncoder:
-    """Encode batches of texts; ``encode`` gives the ids of each string of a list.
+    """Encode batches of texts; ``encode`` gives the ids of a list of strings in a row, and how many each has.
 
     With ``any_case``, the ids don't depend on case, and chunks that differ in it are one.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], any_case: bool = False, remembered: int = REMEMBERED):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], any_case: bool = False, remembered: int = REMEMBERED):
         self.encode, self.any_case, self.remembered = encode, any_case, remembered
         self.forget()
 
     def forget(self) -> None:
         self.keys = np.empty(0, np.uint64)  # sorted hashes, each with its place in pool
         self.starts = self.lengths = np.empty(0, np.int64)
+        self.again = np.empty(0, bool)  # came back in a later batch
         self.pool = np.empty(0, np.uint32)
 
+    def forget_rare(self) -> None:
+        """Keep the chunks that came back since the last time, unless they alone take most of the room."""
+        kept = self.again
+        if 2 * np.count_nonzero(kept) > self.remembered:
+            return self.forget()
+        self.keys, self.lengths = self.keys[kept], self.lengths[kept]
+        self.pool = self.pool[ranges(self.starts[kept], self.lengths)]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.again = np.zeros(len(self.keys), bool)
+
     def learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = self.encode(texts)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+        ids, lengths = self.encode(texts)
         at = np.searchsorted(self.keys, keys)
         self.starts = np.insert(self.starts, at, len(self.pool) + np.cumsum(lengths) - lengths)
         self.lengths = np.insert(self.lengths, at, lengths)
+        self.again = np.insert(self.again, at, False)
         self.keys = np.insert(self.keys, at, keys)
         self.pool = np.concatenate([self.pool, ids])
 
@@ -92,11 +114,12 @@ class ChunkEncoder:
             data = np.where(np.repeat(plain, ends - starts), LOWER[data], data)
         keys, first, place = np.unique(hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > self.remembered:
-            self.forget()
+            self.forget_rare()
         at = np.searchsorted(self.keys, keys)
         new = np.ones(len(keys), bool)
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
+        self.again[at[~new]] = True
         if new.any():
             raw = data.tobytes()
             self.learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]], ends[first[new]])])
@@ -119,9 +142,29 @@ def library_encoder(path: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
     any_case = '"Lowercase"' in str(json.loads(tokenizer.to_str())["normalizer"]).replace("'", '"')
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def each(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    mark = each([MARK])[0]
+
+    def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One text with marks between the words takes the library far less time than many short ones."""
+        ids = np.array(each([MARK.join(texts)])[0], np.uint32)
+        ends = np.flatnonzero(ids == mark[0])
+        if len(mark) != 1 or len(ends) != len(texts) - 1:
+            return in_a_row(each(texts))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1, append=len(ids)) - 1
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Letters behind one space never make up a mark, nor join with what stands beside them.
+        word = np.fromiter((x[:1] == " " and x[1:].isalpha() for x in texts), bool, len(texts))
+        order = np.argsort(~word, kind="stable")
+        plain = np.count_nonzero(word)
         # The library's results take far more room than their ids, so only a few are held at a time.
-        parts = (texts[k : k + AT_ONCE] for k in range(0, len(texts), AT_ONCE))
-        return [found.ids for part in parts for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        found = [words([texts[i] for i in order[k : min(k + AT_ONCE, plain)]]) for k in range(0, plain, AT_ONCE)]
+        found += [in_a_row(each([texts[i] for i in order[k : k + AT_ONCE]])) for k in range(plain, len(texts), AT_ONCE)]
+        ids, counts = map(np.concatenate, zip(*found))
+        back = np.argsort(order)
+        return ids[ranges((np.cumsum(counts) - counts)[back], counts[back])], counts[back]
 
     return ChunkEncoder(encode, any_case)
