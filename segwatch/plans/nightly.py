@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segwatch.config import DEFAULT_SEGMENT, Segment
 from segwatch.functions.time import utc_day
-from segwatch.operators.decode import decode_detections, detections, distinct_messages
+from segwatch.operators.decode import decode_detections, distinct_messages
 from segwatch.operators.enforcement import assess
 from segwatch.operators.matching import lifo_matches
 from segwatch.operators.pairing import pair_detections
@@ -99,13 +99,15 @@ NOTICE_COLUMNS = [*(c for c in PAIR_COLUMNS if c != "violation"), "entry_partiti
 def notices_of(dets: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """One row per speeding trip, with the first message that reported each of its two detections.
 
+    ``dets`` may hold copies of a message: they are one detection, and have the same first message.
     ``issued`` is false where no owner can be looked up, since the plate as sent is not in the standard form.
     """
-    told = paired_sensor_detections(dets, segment).groupBy("plate", "radar_id", "ts_ms").agg(F.min(F.struct("partition", "offset")).alias("m"))
+    seen = paired_sensor_detections(dets, segment)
 
     def side(sensor: str, ts: str, name: str) -> DataFrame:
-        own = told.where(F.col("radar_id") == sensor)
-        return own.select("plate", F.col("ts_ms").alias(ts), F.col("m.partition").alias(f"{name}_partition"), F.col("m.offset").alias(f"{name}_offset"))
+        # Grouped by what trips are joined on, so that no row moves again for the join.
+        told = seen.where(F.col("radar_id") == sensor).groupBy("plate", F.col("ts_ms").alias(ts)).agg(F.min(F.struct("partition", "offset")).alias("m"))
+        return told.select("plate", ts, F.col("m.partition").alias(f"{name}_partition"), F.col("m.offset").alias(f"{name}_offset"))
 
     entries, exits = side(segment.entry_sensor, "ts_ms_a", "entry"), side(segment.exit_sensor, "ts_ms_b", "exit")
     trips = assess(lifo_matches(entries.select("plate", "ts_ms_a"), exits.select("plate", "ts_ms_b"), segment.max_transit_ms), segment).where("violation")
@@ -119,7 +121,7 @@ def write_notices(messages: DataFrame, folder: str, segment: Segment = DEFAULT_S
     become readable at once, so no notice is ever without its proof."""
     tables = RunTables(messages.sparkSession, folder)
     run = tables.start()
-    notices = run.add("decided", notices_of(detections(messages), segment))
+    notices = run.add("decided", notices_of(decode_detections(messages), segment))
     for name, chosen in (("issued", notices.where("issued")), ("set_aside", notices.where("NOT issued"))):
         run.add(name, chosen)
     named = [notices.select(F.col(f"{side}_partition").alias("partition"), F.col(f"{side}_offset").alias("offset")) for side in ("entry", "exit")]

@@ -1,10 +1,12 @@
 """Stored pairs that grow day by day, and notices with their proof."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from segwatch.operators.decode import decode_detections
 from segwatch.plans import enforcement
 from segwatch.plans.detections import detection_ingest
 from segwatch.plans.nightly import PairTable, notices_of, penalty_notices, write_notices
@@ -74,3 +76,12 @@ def test_notices_have_their_proof(spark, scratch, data_root):
 def test_no_detections_no_notices(spark):
     nothing = spark.createDataFrame([], "partition int, offset long, plate string, radar_id string, ts_ms long, event_time timestamp")
     assert notices_of(nothing).count() == 0
+
+
+def test_proof_is_found_in_copied_messages_with_one_shuffle_a_side(spark):
+    msgs = messages(spark, [detection("A", "A", T0), detection("A", "B", T0 + 60_000), detection("A", "A", T0)])
+    got = notices_of(decode_detections(msgs.union(msgs)))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert shuffled and not any("radar_id" in keys for keys in shuffled)
+    assert got.collect() == notices_of(decode_detections(msgs)).collect() and got.count() == 1
