@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segwatch.llm.shared import documents, numbered, settled, stored
+from segwatch.llm.shared import documents, numbered, settled, small_batches, stored
 from segwatch.llm.textbytes import batches_of
-from segwatch.llm.token_ids import library_encoder, tokenizer_file
+from segwatch.llm.token_ids import ENCODED_BYTES, library_encoder, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -159,7 +159,7 @@ def token_pieces(texts: DataFrame, key: str, tokenizer: str, end_id: int, window
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer)
-        for batch, data, bounds in batches_of(batches):
+        for batch, data, bounds in batches_of(batches, size=ENCODED_BYTES):
             ids, cuts = encoder(data, bounds)
             raw = memoryview(np.insert(ids, cuts[1:], end_id).astype("<u4").tobytes())
             rows, held = [], []
@@ -183,7 +183,8 @@ def packed(texts: DataFrame, key: str, tokenizer: str) -> DataFrame:
     The ids of a sequence are those of its pieces, by ascending offset. Places
     are worked out without the ids, which join them at the end and so move once.
     """
-    pieces = stored(token_pieces(texts, key, tokenizer, END_ID).withColumn("_piece_id", F.monotonically_increasing_id()), "pieces")
+    with small_batches(texts.sparkSession):
+        pieces = stored(token_pieces(texts, key, tokenizer, END_ID).withColumn("_piece_id", F.monotonically_increasing_id()), "pieces")
     places = placed(pieces.drop("ids"), [key, "start", "doc_tokens", "_piece_id"])
     rows = places.join(pieces.select("_piece_id", F.col("start").alias("_from"), "ids"), "_piece_id")
     own = F.substr("ids", (4 * (F.col("start") - F.col("_from")) + 1).cast("int"), (4 * F.col("length")).cast("int"))
