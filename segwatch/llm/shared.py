@@ -42,9 +42,9 @@ def settled(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Like ``settled``, as a compressed Parquet table: for wide rows."""
+    """Like ``settled``, as a Parquet table with Zstandard compression: for wide rows."""
     path = f"{shared_folder(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

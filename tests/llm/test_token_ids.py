@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from segwatch.llm import packing, token_files
-from segwatch.llm.shared import BATCH_SETTING, small_batches
+from segwatch.llm.shared import BATCH_SETTING, small_batches, stored
 from segwatch.llm.textbytes import batches_of
 from segwatch.llm.token_ids import ChunkEncoder, in_a_row, library_encoder, tokenizer_file
 from tests.llm.conftest import ODD
@@ -59,3 +59,8 @@ def test_python_gets_texts_in_small_batches(spark):
         found = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
     assert sum(found) > 19e6 and max(found) < 2e6
     assert spark.conf.get(BATCH_SETTING) == before
+
+
+def test_stored_rows_take_little_room(spark):
+    files = stored(spark.range(1000), "numbers").inputFiles()
+    assert files and all(".zstd." in name for name in files)
