@@ -10,7 +10,7 @@ before it, so each pair meets in exactly one bucket. Buckets span several ``W``,
 most exits have a single one and are shuffled and kept once. Plates listed as hot (the
 unreadable plate) are further split by a salt taken from the entry time; their
 exits are copied to every salt, and their buckets span one ``W``. The same keys serve the batch join and the
-stream-stream join, where they also spread the join state.
+streams, where they also spread the state.
 """
 
 from __future__ import annotations
@@ -42,14 +42,15 @@ def _is_hot(plate: Column, segment: Segment) -> Column:
     return plate.isin(*segment.hot_plates)
 
 
-def _bucket_span(segment: Segment) -> Column:
+def bucket_span(segment: Segment) -> Column:
+    """Milliseconds that a bucket of the row's plate spans."""
     return F.when(_is_hot(F.col("plate"), segment), segment.max_transit_ms).otherwise(BUCKET_TRANSITS * segment.max_transit_ms)
 
 
 def entry_keys(entries: DataFrame, segment: Segment = DEFAULT_SEGMENT, ts: str = "ts_ms_a") -> DataFrame:
     """Entries with their single join bucket and salt."""
     salts = max(1, segment.hot_plate_salts)
-    return entries.withColumn("_bucket", F.floor(F.col(ts) / _bucket_span(segment))).withColumn(
+    return entries.withColumn("_bucket", F.floor(F.col(ts) / bucket_span(segment))).withColumn(
         "_salt",
         F.when(_is_hot(F.col("plate"), segment), F.pmod(F.xxhash64(F.col(ts)), F.lit(salts))).otherwise(
             F.lit(0).cast("long")
@@ -61,7 +62,7 @@ def exit_keys(exits: DataFrame, segment: Segment = DEFAULT_SEGMENT, ts: str = "t
     """Exits listed under each bucket in which an entry may precede them, and for hot
     plates under every salt."""
     salts = max(1, segment.hot_plate_salts)
-    buckets = [F.floor(time / _bucket_span(segment)) for time in (F.col(ts), F.col(ts) - segment.max_transit_ms)]
+    buckets = [F.floor(time / bucket_span(segment)) for time in (F.col(ts), F.col(ts) - segment.max_transit_ms)]
     salt_list = F.when(
         _is_hot(F.col("plate"), segment), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
     ).otherwise(F.array(F.lit(0).cast("long")))
@@ -103,26 +104,6 @@ def pair_detections(
     return joined.select(*left, *right)
 
 
-def stream_pair_detections(entries: DataFrame, exits: DataFrame, segment: Segment = DEFAULT_SEGMENT, how: str = "inner") -> DataFrame:
-    """Stream-stream join. Both sides must carry watermarks on
-    event_time_a / event_time_b; the time range is stated on those columns so
-    that Spark can expire join state. With ``how`` = ``leftOuter``, an entry that no
-    exit has matched comes out when it expires, with nulls for the exit."""
-    e = entry_keys(entries, segment).alias("e")
-    x = exit_keys(exits, segment).alias("x")
-    max_transit = F.expr(f"INTERVAL {int(segment.max_transit_ms)} MILLISECONDS")
-    cond = (
-        (F.col("e.plate") == F.col("x.plate"))
-        & (F.col("e._bucket") == F.col("x._bucket"))
-        & (F.col("e._salt") == F.col("x._salt"))
-        & (F.col("x.event_time_b") > F.col("e.event_time_a"))
-        & (F.col("x.event_time_b") <= F.col("e.event_time_a") + max_transit)
-    )
-    left = [F.col(f"e.{c}") for c in entries.columns]
-    right = [F.col(f"x.{c}") for c in exits.columns if c != "plate"]
-    return e.join(x, cond, how).select(*left, *right)
-
-
 def pair_messages(
     decoded: DataFrame,
     segment: Segment = DEFAULT_SEGMENT,

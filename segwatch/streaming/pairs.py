@@ -1,8 +1,8 @@
 """The pair and violation streams.
 
 Each sensor side carries its own event-time watermark, set after the sensor
-filter; the join keeps entries and exits in state only while a later row could
-still match them, and emits each pair once, in append mode.
+filter; entries and exits stay in state only while a later row could
+still match them, and each pair is emitted once, in append mode.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from segwatch.config import DEFAULT_SEGMENT, Segment, StreamSettings
 from segwatch.operators.decode import decode_detections
 from segwatch.operators.enforcement import assess, violations
-from segwatch.operators.pairing import sensor_side, stream_pair_detections
+from segwatch.operators.pairing import sensor_side
 from segwatch.schemas import PAIR_COLUMNS, VEHICLE, VIOLATION_COLUMNS
 from segwatch.sources.topics import encode_for_topic
+from segwatch.streaming.held import stream_lone_entries, stream_pairs
 from segwatch.streaming.sinks import TopicSink, started, with_trigger
 
 
@@ -41,21 +42,21 @@ def assessed_pair_stream(
     that was sent again, and only the first is paired. Detections are remembered
     until the watermark has passed them; from then on one sent again is late, and dropped as such.
     """
-    entries = sensor_side(detection_stream(messages, segment.entry_sensor), segment.entry_sensor, "a").withWatermark("event_time_a", lateness)
-    exits = sensor_side(detection_stream(messages, segment.exit_sensor), segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
-    if once:
-        entries = entries.dropDuplicates(["plate", "ts_ms_a", "event_time_a"])
-        exits = exits.dropDuplicates(["plate", "ts_ms_b", "event_time_b"])
-    return assess(stream_pair_detections(entries, exits, segment), segment)
+    entries = sensor_side(detection_stream(messages, segment.entry_sensor), segment.entry_sensor, "a")
+    exits = sensor_side(detection_stream(messages, segment.exit_sensor), segment.exit_sensor, "b")
+    return assess(stream_pairs(entries, exits, lateness, segment, once), segment)
 
 
 def missing_vehicle_stream(messages: DataFrame, segment: Segment = DEFAULT_SEGMENT, lateness: str = StreamSettings.join_lateness) -> DataFrame:
     """Entry messages (partition, offset, plate, ts_ms_a) that no exit has followed in
     time, each as soon as both sensors' watermarks have passed its longest transit."""
-    entries = sensor_side(detection_stream(messages, segment.entry_sensor), segment.entry_sensor, "a", ("partition", "offset")).withWatermark("event_time_a", lateness)
-    exits = sensor_side(detection_stream(messages, segment.exit_sensor), segment.exit_sensor, "b").withWatermark("event_time_b", lateness)
-    lone = stream_pair_detections(entries, exits, segment, how="leftOuter").where(F.col("ts_ms_b").isNull())
-    return lone.select(F.col("partition_a").alias("partition"), F.col("offset_a").alias("offset"), "plate", "ts_ms_a")
+    sides = ((segment.entry_sensor, "a"), (segment.exit_sensor, "b"))
+    entries, exits = (
+        sensor_side(detection_stream(messages, sensor).withColumn("message", F.to_json(F.struct("partition", "offset"))), sensor, suffix, ("message",))
+        for sensor, suffix in sides
+    )
+    message = F.from_json("message_a", "partition int, offset long")
+    return stream_lone_entries(entries, exits, lateness, segment).select(message["partition"].alias("partition"), message["offset"].alias("offset"), "plate", "ts_ms_a")
 
 
 def start_missing_vehicle_alerts(
